@@ -5,8 +5,10 @@ from riskloom.schema import SHEET_TYPES
 
 def without_nan(types: dict[str, str]) -> str:
     """A select list of all columns, with null for NaN in the doubles among ``types``."""
+    # By its text, because DuckDB answers isnan() from Parquet statistics, which leave NaN out.
     doubles = [name for name, kind in types.items() if kind == "double"]
-    return f"* REPLACE ({', '.join(f'IF(isnan({name}), NULL, {name}) AS {name}' for name in doubles)})"
+    replacements = ", ".join(f"IF({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in doubles)
+    return f"* REPLACE ({replacements})"
 
 
 SHEET = f"SELECT {without_nan(SHEET_TYPES)} FROM raw_applications"

@@ -1,5 +1,6 @@
 """Label weights and input encodings in DuckDB SQL."""
 
+from riskloom.plans.scoring_sql import CHECKED_FORMS
 from riskloom.plans.views_sql import LABELLED_ROWS
 from riskloom.schema import FORM_FIELDS
 
@@ -17,14 +18,14 @@ CLASS_WEIGHTS = f"""
 
 _SCALED = ", ".join(
     f"""
-    coalesce((IF(isnan({name}), NULL, {name}) - (SELECT avg({name}) FROM training))
+    coalesce(({name} - (SELECT avg({name}) FROM training))
              / (SELECT coalesce(nullif(stddev_pop({name}), 0), 1) FROM training), 0) AS {name}
     """
     for name in _NUMERIC
 )
 STANDARDIZE_FEATURES = f"""
     WITH training AS MATERIALIZED ({LABELLED_ROWS})
-    SELECT form_id, {_SCALED} FROM (SELECT DISTINCT * FROM application_forms)
+    SELECT form_id, {_SCALED} FROM ({CHECKED_FORMS})
 """
 
 _CELLS = f"UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(_CATEGORICAL)}))"

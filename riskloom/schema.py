@@ -187,7 +187,7 @@ FORM_FIELDS = (
     FormField("open_accounts", "int", limits=(0, 20)),
 )
 
-_COLUMN_TYPES = {
+COLUMN_TYPES = {
     **{table: {name: field.type for name, field in fields.items()} for table, fields in BOOK.items()},
     "raw_applications": {"source_row": "bigint", **SHEET_TYPES},
     "export_lines": {"file_name": "string", "line_no": "bigint", "line": "string"},
@@ -246,5 +246,5 @@ _COLUMN_TYPES = {
 
 # The declared schema of every table that can be delivered as Parquet. Nothing is ever inferred.
 TABLE_DDL = {
-    table: ", ".join(f"{name} {kind}" for name, kind in columns.items()) for table, columns in _COLUMN_TYPES.items()
+    table: ", ".join(f"{name} {kind}" for name, kind in columns.items()) for table, columns in COLUMN_TYPES.items()
 }
