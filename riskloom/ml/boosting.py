@@ -37,19 +37,21 @@ class BoostedModel:
 
     def contributions(self) -> Column:
         """Each input's share of the margin, in the order of the encoder's inputs."""
-        return trees.contributions(self.trees, self.encoder.vector())
+        return trees.contributions(self.trees, self.encoder.vector(), range(len(self.encoder.inputs)))
 
-    def strongest_features(self, contributions: str, n_features: int) -> Column:
-        """From a column of :meth:`contributions`: the ``(feature, contribution)`` that weigh most.
+    def strongest_features(self, n_features: int) -> Column:
+        """The ``(feature, contribution)`` of largest absolute contribution, earlier inputs first on ties.
 
         A feature's one-hot inputs are summed first, so it cannot appear twice or be underrated.
         """
-        entries = []
-        for feature, positions in self.encoder.positions_by_feature().items():
-            total = F.expr(" + ".join(f"{contributions}[{position}]" for position in positions))
-            order = [(-F.abs(total)).alias("weight"), F.lit(positions[0]).alias("position")]
-            entries.append(F.struct(*order, F.lit(feature).alias("feature"), total.alias("contribution")))
-        return F.slice(F.sort_array(F.array(*entries)), 1, n_features)
+        features = list(self.encoder.positions_by_feature())
+        slots = [features.index(item.feature) for item in self.encoder.inputs]
+
+        def sortable(total: Column, slot: Column) -> Column:
+            return F.struct(-F.abs(total), slot, F.lit(features)[slot].alias("feature"), total.alias("contribution"))
+
+        totals = trees.contributions(self.trees, self.encoder.vector(), slots)
+        return F.slice(F.sort_array(F.transform(totals, sortable)), 1, n_features)
 
 
 @dataclass(frozen=True)

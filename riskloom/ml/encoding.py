@@ -20,7 +20,7 @@ ONE_HOT = "one_hot"
 MAX_INPUTS = 10_000
 
 
-def double_literal(value: float) -> str:
+def _double_literal(value: float) -> str:
     """``value`` in SQL, to the last bit."""
     return f"({float(value)!r}D)"
 
@@ -43,7 +43,7 @@ class ModelInput:
             # In hexadecimal, no character of the category needs escaping.
             return f"double(string(`{self.feature}`) <=> string(X'{self.category.encode().hex()}'))"
         value = f"nanvl(double(`{self.feature}`), NULL)"
-        return f"coalesce(({value} - {double_literal(self.center)}) / {double_literal(self.spread)}, 0D)"
+        return f"coalesce(({value} - {_double_literal(self.center)}) / {_double_literal(self.spread)}, 0D)"
 
 
 def categories_seen(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:

@@ -94,9 +94,11 @@ def _shapley_tables(leaves: Sequence[tuple[Tree, int]], depth: int) -> np.ndarra
     return worth[:, None, None] * (present - absent) * others
 
 
-def contributions(trees: Sequence[Tree], vector: Column) -> Column:
+def contributions(trees: Sequence[Tree], vector: Column, slots: Sequence[int]) -> Column:
     """Every input's exact Shapley value for the margin; with the expected margin they add up to it.
 
+    ``slots`` gives each input's place in the resulting array. Inputs that share one are summed.
+
     All that matters to a leaf is which way a row turns at the few splits on its path. The values
     for every such pattern are tabulated once, so a row costs one lookup per split and path.
     """
@@ -113,12 +115,12 @@ def contributions(trees: Sequence[Tree], vector: Column) -> Column:
         turns_right = {
             (position, value): (inputs[position] >= value).view(np.uint8) for position, value in set().union(*tables)
         }
-        totals = np.zeros_like(inputs)
+        totals = np.zeros((max(slots) + 1, len(vectors)))
         for splits, table in tables.items():
             pattern = sum(turns_right[split] * np.uint8(2**step) for step, split in enumerate(splits)).astype(np.intp)
             for (position, _), values in zip(splits, table):
-                totals[position] += values.take(pattern)
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(inputs)
+                totals[slots[position]] += values.take(pattern)
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(totals)
         return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
     return tree_contributions(vector)

@@ -51,11 +51,11 @@ def prepare_upsert(book: Warehouse, applications: DataFrame, order: str) -> Upse
     the next ids, in ``order``. Only the months that hold a replaced loan are rewritten.
     """
     stored = book.read("loans").select(REF, F.struct("loan_id", "created_at", "loan_date").alias("prior"))
-    matches = stored.join(broadcast_if_small(applications.select(REF)), REF, "left_semi")
-    matched = applications.join(matches, REF, "left").withColumn("is_new", F.col("prior").isNull())
+    replaced = stage(stored.join(broadcast_if_small(applications.select(REF)), REF, "left_semi"))
+    matched = applications.join(broadcast_if_small(replaced), REF, "left").withColumn("is_new", F.isnull("prior"))
     numbered, n_upserted = number_rows(matched, [F.desc("is_new"), order], "row_no")
 
-    last_id, n_inserted = last_loan_id(book), numbered.where("is_new").count()
+    last_id, n_inserted = last_loan_id(book), n_upserted - replaced.count()
     loans = numbered.withColumns(
         {
             "loan_id": F.coalesce("prior.loan_id", F.col("row_no") + last_id),
@@ -64,9 +64,8 @@ def prepare_upsert(book: Warehouse, applications: DataFrame, order: str) -> Upse
             LABEL: F.lit(None).cast(LOAN_FIELDS[LABEL].type),
         }
     )
-    months = LOANS.partitions_of(numbered.where("NOT is_new").select("prior.loan_date"))
-    log.info("upserting %d loans: %d new, the others in %d stored months", n_upserted, n_inserted, len(months))
-    change = LOANS.upsert(book, as_table(loans, "loans"), stored_in=months)
+    log.info("upserting %d loans, of which %d are new", n_upserted, n_inserted)
+    change = LOANS.upsert(book, as_table(loans, "loans"), replaced.select(REF, "prior.loan_date"))
     return Upsert(loans.drop("prior", "row_no"), {LOANS.name: change}, {LAST_LOAN_ID_NOTE: last_id + n_inserted})
 
 

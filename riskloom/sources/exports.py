@@ -13,12 +13,14 @@ FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 
 _HEADER_START = "client_id,"
-_CSV_OPTIONS = {"quote": '"', "escape": '"'}
-_QUOTED_RUN_OR_FIELD_TEXT = '"[^"]*"|[^,"]+|"'
-_NUMBER_PATTERNS = {
-    "double": r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,2})?\z",
-    "int": r"\A[+-]?\d++\z",
-}
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "unparsed"}
+_ALL_BUT_SEPARATORS = '"[^"]*"|[^,"]+|"'
+
+# Spark's parser also takes spellings such as NaN, Inf and 12d for numbers, which the sheet must not hold.
+_DECIMAL = r"([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d\d?)?)?"
+_INTEGER = r"([+-]?\d++)?"
+_FIELD = {"string": '("[^"]*+")++|(?!")[^,]*+', "double": f'{_DECIMAL}|"{_DECIMAL}"', "int": f'{_INTEGER}|"{_INTEGER}"'}
+_WELL_FORMED = r"\A" + ",".join(f"({_FIELD[kind]})" for kind in SHEET_TYPES.values()) + r"\z"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -50,24 +52,18 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped wherever they stand, since exports get concatenated.
     """
     line = F.col("line")
-    as_text = ", ".join(f"{name} string" for name in SHEET_TYPES)
-    split = lines.where((line != "") & ~line.startswith(_HEADER_START)).withColumns(
-        {
-            "fields": F.from_csv(line, as_text, _CSV_OPTIONS),
-            "n_fields": F.length(F.regexp_replace(line, _QUOTED_RUN_OR_FIELD_TEXT, "")) + 1,
-        }
+    schema = ", ".join(f"{name} {kind}" for name, kind in SHEET_TYPES.items())
+    parsed = F.from_csv(line, f"{schema}, unparsed string", _CSV_OPTIONS)
+    n_fields = F.length(F.regexp_replace(line, _ALL_BUT_SEPARATORS, "")) + 1
+    status = (
+        F.when(line.rlike(_WELL_FORMED) & F.col("parsed.unparsed").isNull(), OK)
+        .when(n_fields != len(SHEET_TYPES), FIELD_COUNT)
+        .otherwise(BAD_NUMBER)
     )
-
-    text = {name: F.expr(f"nullif(fields.{name}, '')") for name in SHEET_TYPES}
-    numbers = {
-        name: F.when(text[name].rlike(_NUMBER_PATTERNS[kind]), text[name].try_cast(kind))
-        for name, kind in SHEET_TYPES.items()
-        if kind in _NUMBER_PATTERNS
-    }
-    unreadable = F.expr(" OR ".join(f"({name} IS NULL AND fields.{name} != '')" for name in numbers))
-    status = F.when(F.col("n_fields") != len(SHEET_TYPES), FIELD_COUNT).when(unreadable, BAD_NUMBER).otherwise(OK)
     return (
-        split.withColumns({**text, **numbers})
+        lines.where((line != "") & ~line.startswith(_HEADER_START))
+        .withColumn("parsed", parsed)
         .withColumn("status", status)
-        .selectExpr(*lines.columns, "status", *[f"IF(status = '{OK}', {name}, NULL) AS {name}" for name in SHEET_TYPES])
+        .withColumn("parsed", F.when(F.col("status") == OK, F.col("parsed")))
+        .select(*lines.columns, "status", *[f"parsed.{name}" for name in SHEET_TYPES])
     )

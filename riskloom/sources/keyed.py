@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,15 +42,15 @@ class KeyedTable:
         known = stored.join(broadcast_if_small(rows.select(self.key)), self.key, "left_semi")
         return Partitioned(rows.join(known, self.key, "left_anti").select(*rows.columns), self.partition_by, ())
 
-    def upsert(self, warehouse: Warehouse, rows: DataFrame, stored_in: Collection[str] | None = None) -> Partitioned:
+    def upsert(self, warehouse: Warehouse, rows: DataFrame, replaced: DataFrame | None = None) -> Partitioned:
         """The change that puts ``rows`` in place of the stored rows with their keys.
 
-        ``stored_in`` names the partitions holding those, if a row can move between partitions.
+        If a row can move between partitions, pass those stored rows as ``replaced``.
         """
         if not warehouse.has(self.name):
             return self.replace(rows)
-        touched = self.partitions_of(rows) if stored_in is None else stored_in
-        keys = broadcast_if_small(rows.select(self.key))
+        replaced = rows if replaced is None else replaced
+        touched, keys = self.partitions_of(replaced), broadcast_if_small(replaced.select(self.key))
         others = warehouse.read(self.name, touched).join(keys, self.key, "left_anti")
         return Partitioned(rows.unionByName(others), self.partition_by, touched)
 

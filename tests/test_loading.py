@@ -82,8 +82,8 @@ def test_the_load_rounds_numbers_rows_and_quarantines_the_rest(spark, source, tm
     book = Warehouse(spark, tmp_path / "book")
     assert {table: dict(book.read(table).dtypes) for table in BOOK} == {table: COLUMN_TYPES[table] for table in BOOK}
     assert rows_of(book.read("rejected_source_rows"), "source_row", "person_age", "reasons") == [
-        (1, 144, [("loan_amnt", "invalid")]),
-        (3, 40, [("client_id", "duplicate")]),
+        (1, 144, "loan_amnt:invalid"),
+        (3, 40, "client_id:duplicate"),
     ]
     assert views.ml_features(spark, book.root).count() == 3
 
