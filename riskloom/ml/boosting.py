@@ -1,10 +1,11 @@
-"""Boosted trees: fitted by Spark ML, then held as plain node tables for scoring and explaining."""
+"""The boosted model, and how it is fitted. Whichever learner grew them, trees are held as plain nodes."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +15,27 @@ from riskloom.features import LABEL, FeatureKinds
 from riskloom.functions.randomness import DEFAULT_SEED
 from riskloom.ml import oversampling, trees
 from riskloom.ml.encoding import Encoder
+from riskloom.ml.growing import grow_trees
 from riskloom.ml.splits import LabelCounts, by_label
-from riskloom.ml.trees import LEAF, MAX_DEPTH, Node, Tree
+from riskloom.ml.trees import LEAF
 from riskloom.session import collect_bounded, new_folder, stage
 
 N_TREES = 300
 MAX_NODES = 250_000
-# Every tree level is a Spark job, so a task must hold enough rows to be worth launching 1,200 times.
-MIN_ROWS_PER_TASK = 25_000
+# Training passes over the rows many times, so a task must hold enough of them to be worth launching.
+MIN_ROWS_PER_TASK = 15_000
+
+# Second-order boosting in few passes (see growing.py), or Spark ML's first-order GBTClassifier.
+COHORTS = "cohorts"
+SPARK_ML = "spark_ml"
+# Spark ML's trees have no penalty on leaf values; a minimum leaf size does that job.
+SPARK_ML_MIN_LEAF_ROWS = 20
 
 
 @dataclass(frozen=True)
 class BoostedModel:
     encoder: Encoder
-    trees: tuple[Tree, ...]
+    trees: np.ndarray
     n_fit: int | None = None
     positive_weight: float | None = None
 
@@ -60,15 +68,13 @@ class Booster:
 
     n_trees: int = N_TREES
     seed: int = DEFAULT_SEED
+    learner: str = COHORTS
     depth: int = 4
     learning_rate: float = 0.05
-    # Spark's trees have no penalty on leaf values; a minimum leaf size does that job.
-    min_leaf_rows: int = 20
-    n_bins: int = 64
 
     def __post_init__(self) -> None:
-        if self.depth > MAX_DEPTH:
-            raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be explained")
+        if self.learner not in (COHORTS, SPARK_ML):
+            raise ValueError(f"unknown learner {self.learner!r}; choose {COHORTS} or {SPARK_ML}")
 
     def fit_weighted(self, rows: DataFrame, kinds: FeatureKinds) -> BoostedModel:
         """Weight defaults by the ratio of repaid to defaulted training rows."""
@@ -85,44 +91,46 @@ class Booster:
         return self._fit(encoder, balanced.select(LABEL, "vector"), positive_weight=1.0)
 
     def _fit(self, encoder: Encoder, encoded: DataFrame, positive_weight: float) -> BoostedModel:
-        encoded = stage(encoded)
-        n_rows = encoded.count()
-        training = encoded.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)).select(
-            F.col(LABEL).cast("double").alias("label"),
-            by_label(1.0, positive_weight).alias("weight"),
-            array_to_vector("vector").alias("features"),
-        )
-        # Spark ML checkpoints its running predictions to the shared folder every ten trees.
-        fitted = GBTClassifier(
-            weightCol="weight",
-            maxIter=self.n_trees,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.n_bins,
-            seed=self.seed,
-        ).fit(training)
-        return BoostedModel(encoder, export_trees(encoded.sparkSession, fitted), n_rows, positive_weight)
-
-
-def export_trees(spark: SparkSession, fitted: GBTClassificationModel) -> tuple[Tree, ...]:
+        label, weight = F.col(LABEL).cast("double"), by_label(1.0, positive_weight)
+        training = stage(encoded.select(label.alias("label"), weight.alias("weight"), "vector"))
+        n_rows = training.count()
+        training = training.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
+        learn = grow_trees if self.learner == COHORTS else _spark_ml_trees
+        grown = learn(training, self.n_trees, self.depth, self.learning_rate, self.seed)
+        return BoostedModel(encoder, grown, n_rows, positive_weight)
+
+
+def _spark_ml_trees(training: DataFrame, n_trees: int, depth: int, learning_rate: float, seed: int) -> np.ndarray:
+    # Spark ML checkpoints its running predictions to the shared folder every ten trees.
+    fitted = GBTClassifier(
+        weightCol="weight",
+        maxIter=n_trees,
+        maxDepth=depth,
+        stepSize=learning_rate,
+        minInstancesPerNode=SPARK_ML_MIN_LEAF_ROWS,
+        seed=seed,
+    ).fit(training.withColumn("features", array_to_vector("vector")))
+    return export_trees(training.sparkSession, fitted)
+
+
+def export_trees(spark: SparkSession, fitted: GBTClassificationModel) -> np.ndarray:
     """Read the trees from the model's saved form, the only one that shows each node's cover."""
     folder = new_folder(spark, "trees")
     fitted.write().save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     saved = {(node["treeID"], node["id"]): node for node in collect_bounded(nodes, MAX_NODES, "tree nodes")}
 
-    def subtree(tree_no: int, weight: float, saved_id: int = 0, node_no: int = 1) -> dict[int, Node]:
+    weights, exported = fitted.treeWeights, {}
+    waiting = [(tree_no, 1, 0) for tree_no in range(len(weights))]
+    while waiting:
+        tree_no, node_no, saved_id = waiting.pop()
         node = saved[tree_no, saved_id]
         if node["leftChild"] < 0:
             # Spark's raw prediction is half the log-odds.
-            return {node_no: Node(LEAF, 0.0, 2 * weight * node["prediction"], node["rawCount"])}
-        # Spark sends a value equal to its threshold left, which "below the next double" does too.
-        split_value = math.nextafter(node["split"]["leftCategoriesOrThreshold"][0], math.inf)
-        return {
-            node_no: Node(node["split"]["featureIndex"], split_value, 0.0, node["rawCount"]),
-            **subtree(tree_no, weight, node["leftChild"], 2 * node_no),
-            **subtree(tree_no, weight, node["rightChild"], 2 * node_no + 1),
-        }
-
-    return tuple(subtree(tree_no, weight) for tree_no, weight in enumerate(fitted.treeWeights))
+            exported[tree_no, node_no] = LEAF, 0.0, 2 * weights[tree_no] * node["prediction"], node["rawCount"]
+        else:
+            # Spark sends a value equal to its threshold left, which "below the next double" does too.
+            split_value = math.nextafter(node["split"]["leftCategoriesOrThreshold"][0], math.inf)
+            exported[tree_no, node_no] = node["split"]["featureIndex"], split_value, 0.0, node["rawCount"]
+            waiting += [(tree_no, 2 * node_no, node["leftChild"]), (tree_no, 2 * node_no + 1, node["rightChild"])]
+    return trees.trees_from(exported)

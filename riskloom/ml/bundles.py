@@ -8,12 +8,13 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskloom.features import AT_APPLICATION, PORTFOLIO, features_of
 from riskloom.ml.boosting import MAX_NODES, BoostedModel
 from riskloom.ml.encoding import MAX_INPUTS, Encoder, ModelInput
-from riskloom.ml.trees import LEAF, MAX_DEPTH, Node
+from riskloom.ml.trees import LEAF, NODE, UNUSED, trees_from
 from riskloom.schema import TABLE_DDL
 from riskloom.session import collect_bounded, small_frame
 from riskloom.sources.warehouse import Partitioned, Warehouse
@@ -49,7 +50,7 @@ class Bundle:
         """The parts that every bundle must have and this one lacks."""
         metrics = [(self.metrics or {}).get(name) for name in REQUIRED_METRICS]
         present = {
-            "model": self.model.trees,
+            "model": len(self.model.trees),
             "preprocessor": self.model.encoder.inputs,
             "feature_names": self.feature_names,
             "trained_at": self.trained_at,
@@ -80,16 +81,13 @@ def _rows_of(warehouse: Warehouse, table: str, name: str, limit: int) -> list[di
 def _read_model(warehouse: Warehouse, name: str) -> BoostedModel:
     inputs = sorted(_rows_of(warehouse, "model_inputs", name, MAX_INPUTS), key=lambda row: row["input_no"])
     positions = {LEAF: LEAF} | {row["input_no"]: position for position, row in enumerate(inputs)}
-    nodes = sorted(_rows_of(warehouse, "model_nodes", name, MAX_NODES), key=lambda row: (row["tree_no"], row["node_no"]))
-    trees: dict[int, dict[int, Node]] = {}
-    for row in nodes:
+    nodes = {}
+    for row in _rows_of(warehouse, "model_nodes", name, MAX_NODES):
         if row["input_no"] not in positions:
             raise BundleError(f"the preprocessor of bundle {name!r} lacks input {row['input_no']}")
-        if row["node_no"].bit_length() - 1 > MAX_DEPTH:
-            raise BundleError(f"bundle {name!r} has trees deeper than {MAX_DEPTH}")
-        node = Node(positions[row["input_no"]], row["split_value"], row["leaf_value"], row["cover"])
-        trees.setdefault(row["tree_no"], {})[row["node_no"]] = node
-    return BoostedModel(Encoder(tuple(ModelInput(**row) for row in inputs)), tuple(trees.values()))
+        row["position"] = positions[row["input_no"]]
+        nodes[row["tree_no"], row["node_no"]] = tuple(row[field] for field in NODE.names)
+    return BoostedModel(Encoder(tuple(ModelInput(**row) for row in inputs)), trees_from(nodes))
 
 
 def load_model(warehouse: Warehouse, name: str) -> BoostedModel:
@@ -116,11 +114,10 @@ def bundle_tables(warehouse: Warehouse, bundles: Sequence[Bundle]) -> dict[str,
         inputs, named = bundle.model.encoder.inputs, {"bundle_name": bundle.bundle_name}
         tables["model_bundles"].append(vars(bundle))
         tables["model_inputs"] += [named | asdict(item) for item in inputs]
-        for tree_no, tree in enumerate(bundle.model.trees):
-            for node_no, node in tree.items():
-                input_no = LEAF if node.position == LEAF else inputs[node.position].input_no
-                place = {"tree_no": tree_no, "node_no": node_no, "input_no": input_no}
-                tables["model_nodes"].append(named | place | node._asdict())
+        for tree_no, node_no in np.argwhere(bundle.model.trees["position"] != UNUSED).tolist():
+            node = dict(zip(NODE.names, bundle.model.trees[tree_no, node_no].item()))
+            input_no = LEAF if node["position"] == LEAF else inputs[node["position"]].input_no
+            tables["model_nodes"].append(named | node | {"tree_no": tree_no, "node_no": node_no, "input_no": input_no})
 
     names = [bundle.bundle_name for bundle in bundles]
     changes = {}

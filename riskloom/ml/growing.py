@@ -1,0 +1,132 @@
+"""Second-order gradient boosting (Chen and Guestrin, 2016) as a short series of Spark aggregations.
+
+Growing one tree after another takes a pass over the data per level: 1,200 passes for 300 trees of
+depth 4. Here every pass starts a cohort of ten trees and deepens the unfinished ones by a level,
+which takes 34. Every pass sums the gradients of all training rows.
+
+The price is that a tree's splits are chosen before the trees just ahead of it are finished. Its
+leaf values are not: they are fitted last, tree by tree, to what all earlier trees have left over.
+Each node picks from a random half of the inputs, or the trees of a cohort would all be the same.
+
+A pass depends only on the stored rows and the trees so far. There is no running state to cache or
+checkpoint, and a lost executor costs no more than its tasks.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.ml.trees import LEAF, bare_trees, by_input, leaf_reached, sum_of_leaves
+from riskloom.operators.summing import sum_over_batches
+
+COHORT_SIZE = 10
+INPUT_SHARE = 0.5
+N_QUANTILES = 32
+LEAF_PENALTY = 1.0
+MIN_CHILD_HESSIAN = 1.0
+
+_ROWS_IN_CACHE = 1024
+
+
+class Cuts(NamedTuple):
+    """The splits that a node can choose from. The first sends every row right, and so yields totals."""
+
+    positions: np.ndarray
+    values: np.ndarray
+
+
+def _candidate_cuts(training: DataFrame) -> Cuts:
+    fractions = np.linspace(0, 1, N_QUANTILES + 1).tolist()
+    per_input = (
+        training.select(F.posexplode("vector").alias("position", "value"))
+        .groupBy("position")
+        .agg(F.array_distinct(F.percentile_approx("value", fractions)))
+    )
+    cuts = [(position, value) for position, quantiles in sorted(per_input.collect()) for value in quantiles[1:]]
+    return Cuts(*map(np.array, zip((0, -math.inf), *cuts)))
+
+
+def _sum_gradients(
+    training: DataFrame, trees: np.ndarray, splitting: np.ndarray, finishing: np.ndarray, cuts: Cuts
+) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over the rows, with sums for each splitting and each finishing ``(tree, node)``.
+
+    A splitting node gets the gradients, and the hessians, to the right of every cut. A finishing
+    node gets its row count, its gradient, and the hessian that it shares with each finishing node.
+    """
+    positions, values = cuts
+    nodes = np.vstack([splitting, finishing])
+
+    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
+        inputs, weight = by_input(batch["vector"]), batch["weight"].to_numpy()
+        score = 1 / (1 + np.exp(-sum_of_leaves(trees[: nodes[:, 0].min()], inputs)))
+        gradient = np.float32(weight * (score - batch["label"].to_numpy()))
+        hessian = np.float32(weight * score * (1 - score))
+        reached = {tree_no: leaf_reached(trees[tree_no], inputs) for tree_no in set(nodes[:, 0])}
+        members = np.array([reached[tree_no] == node_no for tree_no, node_no in nodes.tolist()])
+
+        for_splits = np.zeros((len(splitting), 2, len(values)))
+        for_leaves = np.zeros((len(finishing), 2 + len(finishing)))
+        for start in range(0, len(batch), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            in_node, in_leaf = np.split(np.float32(members[:, rows]), [len(splitting)])
+            right = np.float32(inputs[positions, rows] >= values[:, None]).T
+            for_splits[:, 0] += in_node * gradient[rows] @ right
+            for_splits[:, 1] += in_node * hessian[rows] @ right
+            shared = in_leaf * hessian[rows] @ in_leaf.T
+            for_leaves += np.column_stack([in_leaf.sum(axis=1), in_leaf @ gradient[rows], shared])
+        return np.append(for_splits, for_leaves)
+
+    for_splits, for_leaves = np.split(sum_over_batches(training, sums_of), [len(splitting) * 2 * len(values)])
+    return for_splits.reshape(-1, 2, len(values)), for_leaves.reshape(-1, 2 + len(finishing))
+
+
+def _split(trees: np.ndarray, nodes: np.ndarray, right: np.ndarray, cuts: Cuts, rng: np.random.Generator) -> None:
+    """Split each node where that lowers the penalized loss most, preferably on one of its drawn inputs."""
+    total = right[:, :, :1]
+    left = total - right
+
+    def worth(side: np.ndarray) -> np.ndarray:
+        return side[:, 0] ** 2 / (np.abs(side[:, 1]) + LEAF_PENALTY)
+
+    # The relative floor keeps the rounding error of a huge node from passing for a child.
+    has_two_sides = np.minimum(left[:, 1], right[:, 1]) >= np.maximum(MIN_CHILD_HESSIAN, 1e-5 * total[:, 1])
+    gains = np.where(has_two_sides, worth(left) + worth(right) - worth(total), 0)
+    drawn = gains * (rng.random((len(nodes), cuts.positions.max() + 1)) < INPUT_SHARE)[:, cuts.positions]
+    for (tree_no, node_no), choices in zip(nodes, np.where(drawn.max(axis=1, keepdims=True) > 0, drawn, gains)):
+        if choices[cut := choices.argmax()] > 0:
+            trees[tree_no, node_no] = cuts.positions[cut], cuts.values[cut], 0, 0
+            trees["position"][tree_no, [2 * node_no, 2 * node_no + 1]] = LEAF
+
+
+def _fit_leaves(trees: np.ndarray, leaves: np.ndarray, sums: np.ndarray, learning_rate: float) -> None:
+    """A Newton step per leaf. The shared hessians carry each step into the gradients of later trees."""
+    n_rows, gradients, shared = sums[:, 0], sums[:, 1], sums[:, 2:]
+    steps = np.zeros(len(leaves))
+    for leaf in range(len(leaves)):
+        steps[leaf] = -learning_rate * (gradients[leaf] + shared[leaf] @ steps) / (shared[leaf, leaf] + LEAF_PENALTY)
+    trees["leaf_value"][*leaves.T] = steps
+    trees["cover"][*leaves.T] = n_rows
+
+
+def grow_trees(training: DataFrame, n_trees: int, depth: int, learning_rate: float, seed: int) -> np.ndarray:
+    """Minimize the weighted log loss of stored rows ``(label, weight, vector)``."""
+    trees, cuts, rng = bare_trees(n_trees, depth), _candidate_cuts(training), np.random.default_rng(abs(seed))
+    tree_no, node_no = np.indices(trees.shape)
+    for pass_no in range(math.ceil(n_trees / COHORT_SIZE) + depth):
+        level, is_leaf = pass_no - tree_no // COHORT_SIZE, trees["position"] == LEAF
+        splitting = np.argwhere(is_leaf & (0 <= level) & (level < depth) & (node_no >= 2.0**level))
+        finishing = np.argwhere(is_leaf & (level == depth))
+        if len(splitting) or len(finishing):
+            split_sums, leaf_sums = _sum_gradients(training, trees, splitting, finishing, cuts)
+            _fit_leaves(trees, finishing, leaf_sums, learning_rate)
+            _split(trees, splitting, split_sums, cuts, rng)
+    for child_no in range(trees.shape[1] - 1, 1, -1):
+        trees["cover"][:, child_no // 2] += trees["cover"][:, child_no]
+    return trees

@@ -1,13 +1,12 @@
 """Margins and Shapley contributions of boosted trees, as Arrow functions over a column of inputs.
 
-A tree maps node numbers to nodes. The root is 1, and from node ``n`` a row goes to ``2n`` if its
-input is below the split, else to ``2n + 1``. Thousands of nodes are too many for one generated
-expression, so each batch of rows is handled with array operations instead.
+Trees are an array of ``NODE`` indexed by tree and node number. The root is 1, and from node ``n`` a
+row goes to ``2n`` if its input is below the split, else to ``2n + 1``. Thousands of nodes are too
+many for one generated expression, so each batch of rows is handled with array operations instead.
 """
 
 import sys
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,83 +17,101 @@ from pyspark.sql import functions as F
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_DEPTH = 6
+# A node's position is where its input stands in the vector, or one of the two marks below.
+NODE = np.dtype([("position", "i4"), ("split_value", "f8"), ("leaf_value", "f8"), ("cover", "i8")])
 LEAF = -1
+UNUSED = -2
+
+MAX_DEPTH = 6
 
 
-class Node(NamedTuple):
-    position: int
-    """Where the node's input stands in the vector, or ``LEAF``."""
-    split_value: float
-    leaf_value: float
-    cover: int
+def bare_trees(n_trees: int, depth: int) -> np.ndarray:
+    """Trees that are a single leaf of value 0, with room to grow to ``depth``."""
+    if depth > MAX_DEPTH:
+        raise ValueError(f"trees may be at most {MAX_DEPTH} deep, not {depth}")
+    trees = np.zeros((n_trees, 2 ** (depth + 1)), NODE)
+    trees["position"] = UNUSED
+    trees["position"][:, 1] = LEAF
+    return trees
 
 
-Tree = Mapping[int, Node]
+def trees_from(nodes: Mapping[tuple[int, int], tuple[int, float, float, int]]) -> np.ndarray:
+    """Trees from the fields of ``NODE`` by tree and node number."""
+    row_of = {tree_no: row for row, tree_no in enumerate(sorted({tree_no for tree_no, _ in nodes}))}
+    trees = bare_trees(len(row_of), max((node_no.bit_length() - 1 for _, node_no in nodes), default=0))
+    for (tree_no, node_no), node in nodes.items():
+        trees[row_of[tree_no], node_no] = node
+    return trees
 
 
-def _by_input(vectors: pa.Array) -> np.ndarray:
+def by_input(vectors: pa.Array) -> np.ndarray:
+    """A batch of vectors as a matrix with one contiguous row per input."""
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
 
 
-def _leaf_reached(tree: Tree, inputs: np.ndarray, node_no: int = 1) -> np.ndarray:
-    node = tree[node_no]
-    if node.position == LEAF:
-        return np.int8(node_no)
-    left, right = _leaf_reached(tree, inputs, 2 * node_no), _leaf_reached(tree, inputs, 2 * node_no + 1)
-    return left + (inputs[node.position] >= node.split_value).view(np.int8) * (right - left)
+def leaf_reached(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The number of the leaf that each row of a batch ends in."""
+    positions, split_values = tree["position"].tolist(), tree["split_value"].tolist()
+    reached = {}
+    for no in range(len(tree) - 1, 0, -1):
+        if positions[no] == LEAF:
+            reached[no] = np.int8(no)
+        elif positions[no] != UNUSED:
+            left, right = reached[2 * no], reached[2 * no + 1]
+            reached[no] = left + (inputs[positions[no]] >= split_values[no]).view(np.int8) * (right - left)
+    return np.broadcast_to(reached[1], inputs.shape[1])
 
 
-def margin(trees: Sequence[Tree], vector: Column) -> Column:
+def sum_of_leaves(trees: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    total = np.zeros(inputs.shape[1])
+    for tree in trees:
+        total += tree["leaf_value"].take(leaf_reached(tree, inputs))
+    return total
+
+
+def margin(trees: np.ndarray, vector: Column) -> Column:
     """The sum of the leaves that a row reaches."""
-    values = [np.array([tree[no].leaf_value if no in tree else 0.0 for no in range(max(tree) + 1)]) for tree in trees]
 
     @F.arrow_udf("double")
     def tree_margin(vectors: pa.Array) -> pa.Array:
-        inputs, total = _by_input(vectors), np.zeros(len(vectors))
-        for tree, leaf_values in zip(trees, values):
-            total += leaf_values.take(_leaf_reached(tree, inputs))
-        return pa.array(total)
+        return pa.array(sum_of_leaves(trees, by_input(vectors)))
 
     return tree_margin(vector)
 
 
-def expected_margin(trees: Sequence[Tree]) -> float:
+def expected_margin(trees: np.ndarray) -> float:
     """The margin with every input absent: each tree's leaves, averaged by cover."""
-    leaves = ((tree, node) for tree in trees for node in tree.values() if node.position == LEAF)
-    return sum(node.leaf_value * node.cover / tree[1].cover for tree, node in leaves)
+    return float((trees["leaf_value"] * trees["cover"] / trees["cover"][:, 1:2])[trees["position"] == LEAF].sum())
 
 
-def _shapley_tables(leaves: Sequence[tuple[Tree, int]], depth: int) -> np.ndarray:
-    """Shapley values ``[leaf, step, pattern]`` of the inputs on the paths to leaves of one depth.
+def _shapley_tables(trees: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the leaves at one depth: the nodes ``[leaf, step]`` on their paths, and the Shapley values
+    ``[leaf, step, pattern]`` of those nodes' inputs. Bit ``step`` of a pattern means a right turn.
 
-    Bit ``step`` of a pattern says that a row turns right at that step of the path. The leaf's worth
-    is a product with one factor per input: whether the row follows the path if the input is
-    present, or the share of the cover that does if it is absent. The Shapley value of a product is
-    its derivative integrated from all absent to all present (Owen, 1972), and Gauss-Legendre
-    quadrature is exact for that polynomial. An input met twice is credited at its first step.
+    A leaf's worth is a product with one factor per input: whether the row follows the path if the
+    input is present, or the share of the cover that does if it is absent. The Shapley value of a
+    product is its derivative integrated from all absent to all present (Owen, 1972), for which
+    Gauss-Legendre quadrature is exact. An input met twice is credited at its first step.
     """
-    turns = (np.arange(2**depth) >> np.arange(depth)[:, None]) & 1
-    absent, present = np.ones((len(leaves), depth, 1)), np.ones((len(leaves), depth, 2**depth))
-    for index, (tree, leaf_no) in enumerate(leaves):
-        first_step: dict[int, int] = {}
-        for step in range(depth):
-            child_no = leaf_no >> (depth - 1 - step)
-            parent = tree[child_no >> 1]
-            credited = first_step.setdefault(parent.position, step)
-            absent[index, credited, 0] *= tree[child_no].cover / parent.cover
-            present[index, credited] *= turns[step] == child_no & 1
+    tree_no, leaf_no = np.nonzero((trees["position"] == LEAF) & (np.arange(trees.shape[1]) >> depth == 1))
+    child_no = leaf_no[:, None] >> np.arange(depth)[::-1]
+    children, path = trees[tree_no[:, None], child_no], trees[tree_no[:, None], child_no >> 1]
+
+    absent, present = np.ones((len(path), depth, 1)), np.ones((len(path), depth, 2**depth))
+    for step in range(depth):
+        credited = np.arange(len(path)), (path["position"] == path["position"][:, [step]]).argmax(axis=1)
+        absent[credited] *= children["cover"][:, [step]] / path["cover"][:, [step]]
+        present[credited] *= (np.arange(2**depth) >> step) % 2 == child_no[:, [step]] % 2
 
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     others = np.zeros_like(present)
     for point, weight in zip((points + 1) / 2, weights / 2):
         factors = absent + point * (present - absent)
         others += weight * factors.prod(axis=1, keepdims=True) / factors
-    worth = np.array([tree[leaf_no].leaf_value for tree, leaf_no in leaves])
-    return worth[:, None, None] * (present - absent) * others
+    return path, trees["leaf_value"][tree_no, leaf_no, None, None] * (present - absent) * others
 
 
-def contributions(trees: Sequence[Tree], vector: Column, slots: Sequence[int]) -> Column:
+def contributions(trees: np.ndarray, vector: Column, slots: Sequence[int]) -> Column:
     """Every input's exact Shapley value for the margin; with the expected margin they add up to it.
 
     ``slots`` gives each input's place in the resulting array. Inputs that share one are summed.
@@ -102,21 +119,20 @@ def contributions(trees: Sequence[Tree], vector: Column, slots: Sequence[int]) -
     All that matters to a leaf is which way a row turns at the few splits on its path. The values
     for every such pattern are tabulated once, so a row costs one lookup per split and path.
     """
-    tables: dict[tuple[tuple[int, float], ...], np.ndarray] = {}
+    by_path: dict[tuple[tuple[int, float], ...], np.ndarray] = {}
     for depth in range(1, MAX_DEPTH + 1):
-        leaves = [(tree, no) for tree in trees for no in tree if no >> depth == 1 and tree[no].position == LEAF]
-        for (tree, leaf_no), table in zip(leaves, _shapley_tables(leaves, depth)):
-            splits = tuple(tree[leaf_no >> up][:2] for up in range(depth, 0, -1))
-            tables[splits] = tables.get(splits, 0) + table
+        paths, tables = _shapley_tables(trees, depth)
+        for splits, table in zip(map(tuple, paths[["position", "split_value"]].tolist()), tables):
+            by_path[splits] = by_path.get(splits, 0) + table
 
     @F.arrow_udf("array<double>")
     def tree_contributions(vectors: pa.Array) -> pa.Array:
-        inputs = _by_input(vectors)
+        inputs = by_input(vectors)
         turns_right = {
-            (position, value): (inputs[position] >= value).view(np.uint8) for position, value in set().union(*tables)
+            (position, value): (inputs[position] >= value).view(np.uint8) for position, value in set().union(*by_path)
         }
         totals = np.zeros((max(slots) + 1, len(vectors)))
-        for splits, table in tables.items():
+        for splits, table in by_path.items():
             pattern = sum(turns_right[split] * np.uint8(2**step) for step, split in enumerate(splits)).astype(np.intp)
             for (position, _), values in zip(splits, table):
                 totals[slots[position]] += values.take(pattern)

@@ -1,0 +1,41 @@
+"""Aggregating a whole matrix of statistics, which would be too wide for one column per sum."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FAN_IN = 32
+
+
+def sum_over_batches(
+    frame: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], fan_in: int = FAN_IN
+) -> np.ndarray:
+    """Add up ``statistics``, a vector of doubles of a fixed length, over all batches of a stored frame.
+
+    Each task adds up its own batches. Those totals are then merged by shuffles in groups of
+    ``fan_in``, so that no process has to take more than that many, however large the frame is.
+    """
+
+    def merged(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return sum(np.frombuffer(total.as_buffer()) for total in totals["total"])
+
+    def total_per_task(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(map(of_batch, batches))
+            if np.ndim(total):
+                yield pa.record_batch([[total.tobytes()]], names=["total"])
+
+        return rows.mapInArrow(add_up, "total binary")
+
+    totals, n_tasks = total_per_task(frame, statistics), frame.rdd.getNumPartitions()
+    while n_tasks > fan_in:
+        n_tasks = math.ceil(n_tasks / fan_in)
+        grouped = totals.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+        totals = total_per_task(grouped, merged)
+    return merged(totals.toArrow())

@@ -190,5 +190,7 @@ def test_saving_a_bundle_keeps_the_others(spark, odd_book, tmp_path, bundle):
     for threshold in (0.4, 0.6):
         saved = replace(bundle, threshold=threshold)
         warehouse.publish(bundle_tables(warehouse, [saved]))
-        assert load_bundle(Warehouse(spark, tmp_path), APPLICATION_BUNDLE, AT_APPLICATION) == saved
+        loaded = load_bundle(Warehouse(spark, tmp_path), APPLICATION_BUNDLE, AT_APPLICATION)
+        assert loaded.model.encoder == saved.model.encoder and np.array_equal(loaded.model.trees, saved.model.trees)
+        assert replace(loaded, model=None) == replace(saved, model=None)
     assert load_bundle(Warehouse(spark, tmp_path), PORTFOLIO_BUNDLE, PORTFOLIO).threshold is None
