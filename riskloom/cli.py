@@ -17,6 +17,7 @@ from riskloom.plans import (
     cleaning,
     dashboard,
     explaining,
+    importing,
     ingest,
     leakage,
     loading,
@@ -33,7 +34,8 @@ from riskloom.plans import (
 from riskloom.session import build_session
 from riskloom.streaming import feed, forms
 
-_BOOK_MODULES = (cleaning, loading, ingest, sampling, feed, views, dashboard, adhoc, quality, profiling, leakage)
+_BOOK_MODULES = (cleaning, loading, importing, ingest, sampling, feed)
+_REPORT_MODULES = (views, dashboard, adhoc, quality, profiling, leakage)
 _MODEL_MODULES = (preparation, training, releasing, backtests, scoring, forms, explaining, workflows)
 
 
@@ -41,7 +43,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir, ...)``, by name."""
     return {
         name: member
-        for module in _BOOK_MODULES + _MODEL_MODULES
+        for module in _BOOK_MODULES + _REPORT_MODULES + _MODEL_MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and not name.startswith("_")

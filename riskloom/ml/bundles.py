@@ -93,7 +93,7 @@ def _read_model(warehouse: Warehouse, name: str) -> BoostedModel:
 def load_model(warehouse: Warehouse, name: str) -> BoostedModel:
     """Only a bundle's preprocessor and trees, which is enough to explain it."""
     model = _read_model(warehouse, name)
-    if not model.trees or not model.encoder.inputs:
+    if not len(model.trees) or not model.encoder.inputs:
         raise BundleError(f"bundle {name!r} has no usable model")
     return model
 

@@ -52,3 +52,11 @@ def assign_splits(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     holdout_size = by_label(*(math.ceil(count * HOLDOUT_SHARE) for count in counts))
     splits = {"in_holdout": place_in_label < holdout_size, "fold": (F.col("_row_no") % N_FOLDS).cast("int")}
     return shuffled.withColumns(splits).drop("_row_no")
+
+
+def with_load_blocks(rows: DataFrame, name: str, n_blocks: int = N_FOLDS) -> DataFrame:
+    """Cut the load order into blocks of equal size, numbered from 0; earlier blocks take the extra rows."""
+    numbered, n_rows = number_rows(rows, ["loan_id"], name)
+    size, n_extra = divmod(n_rows, n_blocks)
+    ends = [block * size + min(block, n_extra) for block in range(1, n_blocks)]
+    return numbered.withColumn(name, sum(((F.col(name) > end).cast("int") for end in ends), F.lit(0)))

@@ -8,14 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.features import LABEL, FeatureKinds
-from riskloom.operators.ordering import (
-    number_rows,
-    quantile,
-    quantile_parts,
-    quantile_position,
-    ranked_values,
-    running_totals,
-)
+from riskloom.ml.splits import with_load_blocks
+from riskloom.operators.ordering import quantile, quantile_parts, quantile_position, ranked_values, running_totals
 from riskloom.operators.reshaping import stack_columns, with_column_share
 from riskloom.operators.scans import column_agreement
 from riskloom.plans.cleaning import EMPLOYMENT, RATE, clean_sheet, original, read_sheet
@@ -33,7 +27,6 @@ QUANTILE_ACCURACY = 20_000
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
-N_BLOCKS = 5
 HIGH_INCOME = 1_000_000
 
 
@@ -217,14 +210,6 @@ def income_tail_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_totals(incomes, [], "income", ["n"]).agg(described.alias("segments")).select(F.inline("segments"))
 
 
-def with_load_blocks(rows: DataFrame, name: str, n_blocks: int = N_BLOCKS) -> DataFrame:
-    """Cut the load order into blocks of equal size, numbered from 0; earlier blocks take the extra rows."""
-    numbered, n_rows = number_rows(rows, ["loan_id"], name)
-    size, n_extra = divmod(n_rows, n_blocks)
-    ends = [block * size + min(block, n_extra) for block in range(1, n_blocks)]
-    return numbered.withColumn(name, sum(((F.col(name) > end).cast("int") for end in ends), F.lit(0)))
-
-
 def block_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate in five blocks of the load order. If it drifts, folds have to be shuffled."""
     rows = labelled_rows(Warehouse(spark, data_dir), country=False).select("loan_id", LABEL)

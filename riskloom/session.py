@@ -85,10 +85,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def use_all_cores(table: DataFrame, row_id: str) -> DataFrame:
+def use_all_cores(table: DataFrame, *row_id: str) -> DataFrame:
     """Spread a table with fewer row groups than the cluster has cores, ahead of heavy row work."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, row_id) if estimated_bytes(table) < cores * ROW_GROUP_BYTES else table
+    return table.repartition(cores, *row_id) if estimated_bytes(table) < cores * ROW_GROUP_BYTES else table
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[dict[str, Any]]:

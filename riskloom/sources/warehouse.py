@@ -63,8 +63,13 @@ class Warehouse:
         """What a job recorded together with its tables, or ``None``."""
         return self._commit["notes"].get(key)
 
+    def holds(self, name: str) -> bool:
+        """Whether the table lies in this very folder, published or delivered."""
+        return name in self._commit["tables"] or self._is_delivered(name)
+
     def has(self, name: str) -> bool:
-        return self._entry(name) is not None or self.delivered_path(name) is not None
+        """Whether the table can be read, from here or from the inputs."""
+        return self.holds(name) or (self._inputs is not None and self._inputs.has(name))
 
     def partitions(self, name: str) -> dict[str, list[str]] | None:
         """The folders of a published table by partition, or ``None`` for any other table."""
@@ -72,9 +77,8 @@ class Warehouse:
         return entry["partitions"] if entry else None
 
     def delivered_path(self, name: str) -> str | None:
-        path = f"{self.root}/{name}.parquet"
-        if name in TABLE_DDL and self.files.exists(path):
-            return path
+        if self._is_delivered(name):
+            return f"{self.root}/{name}.parquet"
         return self._inputs.delivered_path(name) if self._inputs else None
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
@@ -108,6 +112,9 @@ class Warehouse:
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 
+    def _is_delivered(self, name: str) -> bool:
+        return name in TABLE_DDL and self.files.exists(f"{self.root}/{name}.parquet")
+
     def _entry(self, name: str) -> dict[str, Any] | None:
         return self._commit["tables"].get(name) or (self._inputs._entry(name) if self._inputs else None)
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from riskloom.plans import cleaning, cleaning_sql, loading, views, workflows
+from riskloom.plans import cleaning, cleaning_sql, importing, loading, views, workflows
 from riskloom.schema import BOOK, COLUMN_TYPES, SHEET_TYPES
 from riskloom.sources.exports import read_export_files
 from riskloom.sources.warehouse import Warehouse
@@ -144,7 +144,7 @@ def test_malformed_export_lines_are_set_aside(spark, tmp_path):
         _line(open_accounts=2**31): ("bad_number", None, None, None),
     }
     folder = deliver(tmp_path / "in", export_lines=[{"line_no": no, "line": line} for no, line in enumerate(lines)])
-    parsed = loading.read_source_export(spark, folder, str(tmp_path / "out"))
+    parsed = importing.read_source_export(spark, folder, str(tmp_path / "out"))
     expected = [(no, *outcome) for no, outcome in enumerate(lines.values()) if outcome]
     assert rows_of(parsed, "line_no", "status", "client_id", "city", "person_age") == expected
 
@@ -166,7 +166,7 @@ def test_the_supplied_export_reads_as_with_the_csv_module(spark, medium_book):
             return {"status": "bad_number"}
         return {"status": "ok", **dict(zip(SHEET_TYPES, values))}
 
-    parsed = loading.read_source_export(spark, medium_book)
+    parsed = importing.read_source_export(spark, medium_book)
     _, lines = run_sql(medium_book, "FROM export_lines WHERE line != '' AND line NOT LIKE 'client_id,%' ORDER BY ALL")
     assert rows_of(parsed) == [(name, no, *map(parse(line).get, parsed.columns[2:])) for name, no, line in lines]
 
@@ -177,3 +177,14 @@ def test_text_files_keep_their_line_numbers_when_read_in_blocks(spark, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         lines = read_export_files(spark, str(tmp_path)).collect()
     assert len(lines) == 1000 and all(row.line == str(row.line_no) for row in lines)
+
+
+def test_a_book_can_be_loaded_straight_from_text_files(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text("\r\n".join([",".join(SHEET_TYPES), _line(client_id="Z"), "oops", _line()]))
+    (tmp_path / "csv" / "b.csv").write_text("\n".join([_line(), _line(client_id="B", person_age=""), _line(city="")]))
+    for _ in range(2):
+        report = importing.load_source_export(spark, str(tmp_path), str(tmp_path / "book"), files=str(tmp_path / "csv"))
+        assert [row[1:] for row in rows_of(report)] == [(3, 1, 0, 2), (3, 0, 2, 1)]
+    loaded = views.ml_features(spark, str(tmp_path / "book"))
+    assert rows_of(loaded, "loan_id", "client_id", "age") == [(1, "Z", 40), (2, "A", 40), (3, "B", 40)]

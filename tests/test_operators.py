@@ -12,8 +12,9 @@ from riskloom.operators import ranking
 from riskloom.operators.joins import hot_keys, look_up
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows, quantile, ranked_values, running_totals
+from riskloom.operators.summing import sum_over_batches
 from riskloom.session import collect_bounded, small_frame, stage
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from tests.helpers import WITHOUT_SHORTCUTS, assert_same_rows, physical_plan, rows_of, settings
 
 N_FACTS = 30_000
 
@@ -150,6 +151,17 @@ def test_many_points_reach_the_recall_although_a_third_are_copies(spark):
     assert len({(no, other) for no, _, other, _ in pairs}) == len(pairs)
     assert [distance for *_, distance in pairs] == pytest.approx([distances[no, other] for no, _, other, _ in pairs])
     assert np.mean([distance <= fifth[no] + 1e-12 for no, _, _, distance in pairs]) >= 0.9
+    with settings(spark, WITHOUT_SHORTCUTS | {"spark.sql.shuffle.partitions": "3"}):
+        assert _search(spark, vectors, block_rows=64) == pairs
+
+
+@pytest.mark.parametrize("n_rows", [3, 25_000])
+def test_batch_sums_are_merged_in_stages(spark, n_rows):
+    def count_and_sum(batch):
+        return np.array([len(batch), batch["id"].to_numpy().sum()], dtype=float)
+
+    totals = sum_over_batches(spark.range(n_rows, numPartitions=10), count_and_sum, fan_in=3)
+    assert list(totals) == [n_rows, sum(range(n_rows))]
 
 
 def test_a_bounded_fetch_fails_rather_than_cuts(spark):

@@ -135,6 +135,19 @@ def test_importance_is_the_mean_absolute_contribution(spark, odd_book):
     assert_same_rows(explaining.feature_importance(spark, odd_book).collect(), expected)
 
 
+def test_the_summary_bands_hold_every_loan(spark, odd_book):
+    model, bands = BruteForce(odd_book), {}
+    for loan in _records(odd_book, views_sql.ML_FEATURES):
+        for item, value, share in zip(model.inputs, model.encode(loan), model.contributions(loan)):
+            key = item["input_no"], item["input_name"], math.floor(2 * np.clip(value, -3, 3)) / 2
+            bands.setdefault(key, []).append((item["center"] + item["spread"] * value, share))
+    expected = []
+    for key, members in bands.items():
+        values, shares = np.array(members).T
+        expected.append((*key, len(members), values.min(), values.max(), shares.mean(), shares.min(), shares.max()))
+    assert_same_rows(explaining.contribution_summary(spark, odd_book).collect(), expected)
+
+
 def test_the_released_model_does_not_lean_on_noise(spark, small_book):
     aucs = {row["feature"]: row["auc"] for row in _records(small_book, leakage_sql.SINGLE_FEATURE_AUC)}
     rows = explaining.noise_crosscheck(spark, small_book).collect()
