@@ -1,4 +1,4 @@
-"""The backtests in DuckDB SQL, which simply judges every case at every cutoff."""
+"""The backtests in DuckDB SQL, which simply decides every case at every cutoff."""
 
 from riskloom.plans.scoring_sql import released_scores
 from riskloom.plans.views_sql import LABELLED_ROWS

@@ -124,9 +124,9 @@ def schema_invariants(spark: SparkSession, data_dir: str, strict: bool = False)
     invariants = {"age_missing": F.col(AGE).isNull(), "emp_over_age": employed_too_long(AGE, EMPLOYMENT)}
 
     checks = []
-    for stage_name, step in stages.items():
-        rows = step(rows).withColumns({f"{stage_name}_{name}": broken for name, broken in invariants.items()})
-        checks += [{"column_name": f"{stage_name}_{name}", "stage": stage_name, "invariant": name} for name in invariants]
+    for stage, step in stages.items():
+        rows = step(rows).withColumns({f"{stage}_{name}": broken for name, broken in invariants.items()})
+        checks += [{"column_name": f"{stage}_{name}", "stage": stage, "invariant": name} for name in invariants]
     offences = stack_columns(rows, [check["column_name"] for check in checks], "boolean", keep=["source_row"])
     offences = offences.where("value")
 

@@ -14,6 +14,7 @@ from riskloom.functions.rules import breaks_any_rule, names_where
 from riskloom.operators.joins import broadcast_if_small, look_up
 from riskloom.operators.ordering import number_rows
 from riskloom.plans.loading import LAST_LOAN_ID_NOTE, as_table
+from riskloom.plans.views import follow_commit
 from riskloom.schema import DAILY, LOAN_FIELDS, LOAN_TERMS
 from riskloom.session import checkpoint, logged_job, stage
 from riskloom.sources.keyed import LOANS, KeyedTable
@@ -37,6 +38,10 @@ class Upsert(NamedTuple):
     tables: dict[str, DataFrame | Partitioned]
     notes: dict[str, Any]
 
+    def publish(self, book: Warehouse) -> None:
+        book.publish(self.tables, self.notes)
+        follow_commit(book)
+
 
 def last_loan_id(book: Warehouse) -> int:
     """The highest id in use, from the book's notes if a job has left it there."""
@@ -117,7 +122,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = No
     """
     book = Warehouse.for_job(spark, data_dir, target_dir)
     upsert = prepare_feed(book, book.read("daily_applications"))
-    book.publish(upsert.tables, upsert.notes)
+    upsert.publish(book)
     return (
         book.read("loans")
         .join(broadcast_if_small(upsert.loans.select(REF, "is_new")), REF, "left")

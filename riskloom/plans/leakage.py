@@ -50,7 +50,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish all three scans of the labelled loans, and show each feature's findings beside its use."""
     book = Warehouse.for_job(spark, data_dir, target_dir)
-    rows = stage(labelled_rows(book).drop("client_id"))
+    rows = stage(labelled_rows(book, spread=True).drop("client_id"))
     kinds = FeatureKinds.of(rows)
     book.publish(
         {

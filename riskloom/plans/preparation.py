@@ -76,7 +76,8 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     forms = warehouse.read("application_forms").select("form_id", *categorical).distinct()
     for name in categorical:
-        slots = vocabulary.where(F.col("column_name") == name).selectExpr(f"value AS {name}", f"row_no - 1 AS {name}_slot")
+        values = vocabulary.where(F.col("column_name") == name)
+        slots = values.selectExpr(f"value AS {name}", f"row_no - 1 AS {name}_slot")
         forms = look_up(forms, slots, on=[name], row_id="form_id", how="left")
     hot = F.array_compact(F.array(*[F.col(f"{name}_slot").cast("string") for name in categorical]))
     return forms.select(

@@ -15,7 +15,7 @@ from riskloom.operators.scans import column_agreement
 from riskloom.plans.cleaning import EMPLOYMENT, RATE, clean_sheet, original, read_sheet
 from riskloom.plans.views import historical_rows, labelled_rows
 from riskloom.schema import SHEET_TYPES
-from riskloom.session import small_frame
+from riskloom.session import small_frame, use_all_cores
 from riskloom.sources.warehouse import Warehouse
 
 # Each column with gaps, and the column that might explain them.
@@ -83,7 +83,7 @@ def redundancy_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which numeric source columns repeat each other, by correlation and mean absolute difference."""
     ignored = (LABEL, "city_latitude", "city_longitude")
     numeric = [name for name, kind in SHEET_TYPES.items() if kind != "string" and name not in ignored]
-    return column_agreement(read_sheet(Warehouse(spark, data_dir)), numeric)
+    return column_agreement(use_all_cores(read_sheet(Warehouse(spark, data_dir)), "source_row"), numeric)
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

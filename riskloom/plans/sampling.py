@@ -107,7 +107,7 @@ def ingest_sampled_batch(book: Warehouse, day: date, seed: int | None) -> DataFr
         .withColumns({REF: application_ref("client_id", "loan_date"), "created_at": F.lit(day).cast("timestamp_ntz")})
     )
     upsert = prepare_upsert(book, stage(last_draws), order="draw_no")
-    book.publish(upsert.tables, upsert.notes)
+    upsert.publish(book)
     return upsert.loans.select(REF, "n_draws", *LOAN_CONTENT)
 
 

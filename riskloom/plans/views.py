@@ -16,11 +16,12 @@ from riskloom.functions.lending import is_historical, is_labelled
 from riskloom.functions.statistics import mean
 from riskloom.operators.joins import look_up
 from riskloom.schema import BOOK
-from riskloom.session import stage
+from riskloom.session import stage, use_all_cores
 from riskloom.sources.warehouse import Warehouse
 
 TRAINING_VIEW = "ml_features"
 REPORTING_VIEW = "dashboard_aggregates"
+_VIEWED_BOOK = "riskloom.viewedBook"
 
 MEAN_AMOUNT = "avg_loan_amnt_by_age_bucket"
 GRADE_RATE = "default_rate_by_grade"
@@ -47,20 +48,21 @@ def with_country(book: Warehouse, borrowers: DataFrame, row_id: str = "loan_id")
     return look_up(borrowers, cities, on=["city_id"], row_id=row_id, how="left")
 
 
-def historical_rows(book: Warehouse, country: bool = True, loans: DataFrame | None = None) -> DataFrame:
+def historical_rows(book: Warehouse, country: bool = True, spread: bool = False) -> DataFrame:
     """The rows of the training view: historical loans with both a customer and a bureau row.
 
-    ``country=False`` spares the join with the cities; ``loans`` stands in for the loan table.
+    ``country=False`` spares the join with the cities. ``spread`` prepares for heavy work on each row.
     """
-    rows = with_borrower(book, (book.read("loans") if loans is None else loans).where(is_historical()))
+    loans = book.read("loans").where(is_historical())
+    rows = with_borrower(book, use_all_cores(loans, "loan_id") if spread else loans)
     if country:
         return with_country(book, rows).select(*VIEW_COLUMNS)
     return rows.select(*[column for column in VIEW_COLUMNS if column != "country"])
 
 
-def labelled_rows(book: Warehouse, country: bool = True) -> DataFrame:
+def labelled_rows(book: Warehouse, country: bool = True, spread: bool = False) -> DataFrame:
     """The rows of the training view that a model can learn from."""
-    return historical_rows(book, country).where(is_labelled())
+    return historical_rows(book, country, spread).where(is_labelled())
 
 
 def with_reporting_columns(rows: DataFrame, columns: Sequence[str] = REPORTING_COLUMNS) -> DataFrame:
@@ -105,9 +107,16 @@ def register_tables(book: Warehouse) -> None:
 
 def register_training_view(book: Warehouse) -> DataFrame:
     """Register ``ml_features``. It holds no rows of its own: each use reads the stored tables."""
+    book.spark.conf.set(_VIEWED_BOOK, book.root)
     return _register(historical_rows(book), TRAINING_VIEW, VIEW_COLUMNS)
 
 
+def follow_commit(book: Warehouse) -> None:
+    """Point the session's training view at the book's latest tables, if it is a view of this book."""
+    if book.spark.conf.get(_VIEWED_BOOK, None) == book.root:
+        register_training_view(book)
+
+
 def register_reporting_view(book: Warehouse) -> DataFrame:
     """Register ``dashboard_aggregates``, with its group figures as of now."""
     return _register(with_reporting_columns(historical_rows(book)), REPORTING_VIEW, VIEW_COLUMNS + REPORTING_COLUMNS)

@@ -86,9 +86,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def use_all_cores(table: DataFrame, *row_id: str) -> DataFrame:
-    """Spread a table with fewer row groups than the cluster has cores, ahead of heavy row work."""
+    """Ahead of heavy row work, spread a table whose few files and row groups would leave most cores idle."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *row_id) if estimated_bytes(table) < cores * ROW_GROUP_BYTES else table
+    is_narrow = estimated_bytes(table) < ROW_GROUP_BYTES * cores / 2 and len(table.inputFiles()) < cores / 2
+    return table.repartition(cores, *row_id) if is_narrow else table
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[dict[str, Any]]:

@@ -38,7 +38,8 @@ def daily_ingest_stream(
 
     def apply_batch(feed: DataFrame) -> None:
         upsert = prepare_feed(book, feed)
-        book.publish(upsert.tables, upsert.notes | {_START_NOTE: last_id_before})
+        upsert.notes[_START_NOTE] = last_id_before
+        upsert.publish(book)
 
     consume(book, FEED, "ingest", apply_batch, files_per_batch, interval)
     prior_id = F.when(F.col("loan_id") <= last_id_before, F.col("loan_id")).alias("prior_loan_id")
@@ -64,8 +65,7 @@ def monthly_disbursement_stream(
         LOANS.refresh_summary(book, "monthly_totals", monthly_totals, period="loan_month")
 
     def apply_batch(feed: DataFrame) -> None:
-        upsert = prepare_feed(book, feed)
-        book.publish(upsert.tables, upsert.notes)
+        prepare_feed(book, feed).publish(book)
         refresh()
 
     consume(book, FEED, "monthly_disbursement", apply_batch, files_per_batch, interval)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.ml.bundles import APPLICATION_BUNDLE
-from riskloom.plans import ingest, ingest_sql, sampling, scoring
+from riskloom.plans import ingest, ingest_sql, sampling, scoring, views
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming import feed, feed_sql, forms, forms_sql
 from tests.helpers import NOON, Stopped, assert_matches_sql, deliver, loans, rows_of, stop_at_commit
@@ -80,6 +80,13 @@ def test_the_upsert_keeps_identity_and_can_be_repeated(spark, source, target):
     assert second.partitions("loans")["2024-05-01"] == first.partitions("loans")["2024-05-01"]
 
 
+def test_the_training_view_follows_an_upsert_into_its_book(spark, source):
+    views.ml_features(spark, deliver(source, daily_applications=FIRST_DELIVERY))
+    assert rows_of(spark.table("ml_features"), "loan_id") == [(3,), (7,)]
+    ingest.daily_ingest(spark, source, target_dir=source)
+    assert rows_of(spark.table("ml_features"), "loan_id") == [(3,)]
+
+
 def test_a_failed_ingest_changes_nothing_and_logs_its_error(spark, source, target, caplog):
     deliver(source, daily_applications=FIRST_DELIVERY)
     with stop_at_commit(1), pytest.raises(Stopped):
@@ -96,7 +103,8 @@ def test_a_correction_replaces_its_decision(spark, source, target):
     deliver(source, daily_applications=[{"arrival_id": 3, "loan_amnt": 5000}])
     scoring.ingest_and_score(spark, source, target)
     book = Warehouse(spark, target)
-    assert rows_of(book.read("application_decisions"), "client_id", "decision") == [("A", "REJECT"), ("B", "INCOMPLETE")]
+    decisions = book.read("application_decisions")
+    assert rows_of(decisions, "client_id", "decision") == [("A", "REJECT"), ("B", "INCOMPLETE")]
     assert rows_of(book.read("loans"), "loan_id", "loan_status") == [(3, 0), (7, None), (8, None)]
 
 

@@ -21,7 +21,7 @@ def _people(*pairs):
     return sheet(*[{"person_age": age, "person_emp_length": years} for age, years in pairs])
 
 
-def test_outliers_are_judged_on_the_original_values(spark, tmp_path):
+def test_outliers_are_tested_on_the_original_values(spark, tmp_path):
     people = _people((144, 4), (21, 123), (40, 26), (None, 90), (math.nan, math.nan), (101, None), (100, -3))
     cleaned = cleaning.clean_outliers(spark, deliver(tmp_path, raw_applications=people))
     assert [row[2:] for row in rows_of(cleaned)] == [
@@ -39,7 +39,8 @@ def test_outliers_stay_out_of_the_median_and_an_empty_column_stays_empty(spark,
     folder = deliver(tmp_path, raw_applications=_people((20, None), (23, None), (144, None), (150, None)))
     filled = rows_of(cleaning.impute_median(spark, folder), "person_age", "person_emp_length", "n_filled")
     assert filled == [(20, None, 0), (21.5, None, 1), (21.5, None, 1), (23, None, 0)]
-    assert set(rows_of(cleaning.approx_impute_median(spark, folder), "person_emp_length", "emp_filled")) == {(None, False)}
+    approximately = cleaning.approx_impute_median(spark, folder)
+    assert set(rows_of(approximately, "person_emp_length", "emp_filled")) == {(None, False)}
 
 
 def test_approximate_medians_are_near_the_middle_rank(spark, medium_book):

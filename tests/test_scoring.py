@@ -45,7 +45,8 @@ class BruteForce:
             return node["leaf_value"]
         if node["input_no"] in present:
             return self.expectation(tree, vector, present, 2 * no + (vector[node["input_no"]] >= node["split_value"]))
-        parts = (tree[child]["cover"] * self.expectation(tree, vector, present, child) for child in (2 * no, 2 * no + 1))
+        children = 2 * no, 2 * no + 1
+        parts = (tree[child]["cover"] * self.expectation(tree, vector, present, child) for child in children)
         return sum(parts) / node["cover"]
 
     def margin(self, row, present):
@@ -99,12 +100,13 @@ def test_forms_get_decisions_and_three_reasons(spark, odd_book, tmp_path):
     decisions = scoring.score_applications(spark, odd_book, str(tmp_path))
     assert_matches_sql(decisions, odd_book, f"SELECT * EXCLUDE (submitted_on) FROM ({forms_sql.STREAMED_DECISIONS})")
 
-    model, forms = BruteForce(odd_book), {form["form_id"]: form for form in _records(odd_book, "FROM application_forms")}
+    model = BruteForce(odd_book)
+    forms = {form["form_id"]: form for form in _records(odd_book, "FROM application_forms")}
     rows = rows_of(decisions)
     assert {decision for _, decision, *_ in rows} == {"APPROVE", "REJECT", "INVALID"}
     for form_id, decision, _, *reasons in rows:
-        expected = [None] * 6 if decision == "INVALID" else [part for why in model.reasons(forms[form_id]) for part in why]
-        assert reasons == pytest.approx(expected)
+        expected = [part for reason in model.reasons(forms[form_id]) for part in reason]
+        assert reasons == pytest.approx([None] * 6 if decision == "INVALID" else expected)
     set_aside = rows_of(Warehouse(spark, tmp_path).read("invalid_forms"), "form_id")
     assert set_aside == [(form_id,) for form_id, decision, *_ in rows if decision == "INVALID"]
 
@@ -191,7 +193,9 @@ def test_a_bundle_needs_trees_a_preprocessor_and_every_row(bundle):
         bundle.validate(AT_APPLICATION, expected_rows=125)
 
 
-@pytest.mark.parametrize("name, complaint", [(PORTFOLIO_BUNDLE, "differ"), ("empty", "no usable"), ("gone", "no bundle")])
+@pytest.mark.parametrize(
+    "name, complaint", [(PORTFOLIO_BUNDLE, "differ"), ("empty", "no usable"), ("gone", "no bundle")]
+)
 def test_scoring_stops_before_writing_if_the_bundle_is_wrong(spark, odd_book, tmp_path, name, complaint):
     with pytest.raises(BundleError, match=complaint):
         scoring.ingest_and_score(spark, odd_book, str(tmp_path), bundle=name)
