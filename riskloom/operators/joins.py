@@ -73,9 +73,9 @@ def look_up(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an 'inner' or 'left' join, not {how!r}")
-    key_types = facts.select(*on).dtypes
-    if any(table.select(*on).dtypes != key_types for table in tables):
-        raise TypeError(f"all tables must have the key types {key_types}, or equal keys would hash apart")
+    key_types = {tuple(dict(side.dtypes)[key] for key in on) for side in (facts, *tables)}
+    if len(key_types) > 1:
+        raise TypeError(f"the key types {sorted(key_types)} differ, so equal keys would hash apart")
 
     small = [fits_broadcast(table) for table in tables]
     hot = {} if all(small) else hot_keys(facts, on)

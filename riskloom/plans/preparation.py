@@ -14,10 +14,20 @@ from riskloom.operators.joins import look_up
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows
 from riskloom.plans.views import labelled_rows
-from riskloom.session import logged_job
+from riskloom.session import logged_job, stage
 from riskloom.sources.warehouse import Warehouse
 
 
+def application_rows(book: Warehouse) -> DataFrame:
+    """The labelled loans with only their application features, stored for repeated reading."""
+    return stage(labelled_rows(book, spread=True).select("loan_id", LABEL, *features_of(AT_APPLICATION)))
+
+
+def split_rows(book: Warehouse, seed: int) -> DataFrame:
+    """The labelled loans with their holdout flag and fold, stored for repeated reading."""
+    return assign_splits(labelled_rows(book).drop("client_id"), seed)
+
+
 def _application_kinds(rows: DataFrame) -> FeatureKinds:
     return FeatureKinds.of(rows, [name for name in features_of(AT_APPLICATION) if name in rows.columns])
 
@@ -88,10 +98,15 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _encoded_loans(book: Warehouse) -> tuple[Encoder, DataFrame]:
+    rows = application_rows(book)
+    encoder = Encoder.fit(rows, FeatureKinds.of(rows))
+    return encoder, oversampling.encode(rows, encoder)
+
+
 def minority_neighbours(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each minority loan's five nearest minority loans, in the input space of the application model."""
-    rows = labelled_rows(Warehouse(spark, data_dir))
-    encoded = oversampling.encode(rows, Encoder.fit(rows, _application_kinds(rows)))
+    _, encoded = _encoded_loans(Warehouse(spark, data_dir))
     points = oversampling.minority_points(encoded, LabelCounts.of(encoded))
     pairs = nearest_neighbours(points, oversampling.N_NEIGHBOURS, seed)
     return pairs.withColumnsRenamed({"id": "loan_id", "neighbour_id": "neighbour_loan_id"})
@@ -106,9 +121,7 @@ def smote_oversample(
     The note ``balanced_inputs`` names the entries of each row's ``vector``.
     """
     book = Warehouse.for_job(spark, data_dir, target_dir)
-    rows = labelled_rows(book)
-    encoder = Encoder.fit(rows, _application_kinds(rows))
-    encoded = oversampling.encode(rows, encoder)
+    encoder, encoded = _encoded_loans(book)
     book.publish(
         {"balanced_training_set": oversampling.balanced_rows(encoded, LabelCounts.of(encoded), seed)},
         notes={"balanced_inputs": [item.input_name for item in encoder.inputs]},

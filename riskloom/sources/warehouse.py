@@ -23,6 +23,13 @@ from riskloom.schema import TABLE_DDL
 from riskloom.session import map_concurrently, new_folder, small_frame
 from riskloom.sources.files import Files
 
+# Commits name the paths inside their own folder from here, so that the folder can be moved.
+_HERE = '"./'
+
+
+def _as_json_prefix(folder: str) -> str:
+    return json.dumps(f"{folder}/").removesuffix('"')
+
 
 @dataclass(frozen=True)
 class Partitioned:
@@ -47,7 +54,8 @@ class Warehouse:
         self.version = self.files.count_entries(f"{self.root}/_commits")
         self._commit: dict[str, Any] = {"tables": {}, "notes": {}}
         if self.version:
-            self._commit = json.loads(self.files.read_text(self._commit_path(self.version)))
+            text = self.files.read_text(self._commit_path(self.version))
+            self._commit = json.loads(text.replace(_HERE, _as_json_prefix(self.root)))
 
     @classmethod
     def for_job(cls, spark: SparkSession, data_dir: str, target_dir: str | None) -> Warehouse:
@@ -104,9 +112,8 @@ class Warehouse:
             "tables": {**self._commit["tables"], **dict(zip(tables, entries))},
             "notes": {**self._commit["notes"], **(notes or {})},
         }
-        self.files.create_atomically(
-            self._commit_path(self.version + 1), json.dumps(commit), draft=f"{self.root}/_draft-{attempt}"
-        )
+        text = json.dumps(commit).replace(_as_json_prefix(self.root), _HERE)
+        self.files.create_atomically(self._commit_path(self.version + 1), text, draft=f"{self.root}/_draft-{attempt}")
         self._commit, self.version = commit, self.version + 1
 
     def _commit_path(self, version: int) -> str:

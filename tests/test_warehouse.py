@@ -1,5 +1,6 @@
 """Publishing is atomic, keeps what it does not touch, and never deletes."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -46,6 +47,13 @@ def test_a_reader_keeps_its_snapshot(spark, tmp_path):
     assert (reader.read("numbers").count(), writer.read("numbers").count()) == (1, 2)
 
 
+def test_a_copied_folder_reads_its_own_files(spark, tmp_path):
+    Warehouse(spark, tmp_path / "prêt original").publish({"numbers": spark.range(3)})
+    copy = shutil.copytree(tmp_path / "prêt original", tmp_path / "backup")
+    numbers = Warehouse(spark, copy).read("numbers")
+    assert numbers.count() == 3 and all("/backup/" in path for path in numbers.inputFiles())
+
+
 def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.publish({"events": EVENTS.upsert(warehouse, _events(spark, (1, MONDAY, "a"), (2, TUESDAY, "b")))})
