@@ -27,7 +27,7 @@ def _double_literal(value: float) -> str:
 
 @dataclass(frozen=True)
 class ModelInput:
-    """One input of a model. A missing value or an unseen category gives 0."""
+    """One input of a model. A missing value, an unseen category or a feature never seen at all gives 0."""
 
     input_no: int
     input_name: str
@@ -36,9 +36,12 @@ class ModelInput:
     category: str = ""
     center: float = 0.0
     spread: float = 1.0
+    was_seen: bool = True
 
     @property
     def sql(self) -> str:
+        if not self.was_seen:
+            return "0D"
         if self.kind == ONE_HOT:
             # In hexadecimal, no character of the category needs escaping.
             return f"double(string(`{self.feature}`) <=> string(X'{self.category.encode().hex()}'))"
@@ -65,7 +68,8 @@ class Encoder:
             numbers = rows.selectExpr(*[f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in kinds.numeric])
             moments = numbers.agg(*[F.array(F.avg(name), population_deviation(name)) for name in kinds.numeric])
             for name, (center, spread) in zip(kinds.numeric, moments.first()):
-                inputs.append(ModelInput(len(inputs), name, name, SCALED, center=center or 0.0, spread=spread or 1.0))
+                scale = {"was_seen": False} if center is None else {"center": center, "spread": spread or 1.0}
+                inputs.append(ModelInput(len(inputs), name, name, SCALED, **scale))
         if kinds.categorical:
             seen = collect_bounded(categories_seen(rows, kinds.categorical), MAX_INPUTS, "categories to encode")
             for position, value in sorted((kinds.categorical.index(row["column_name"]), row["value"]) for row in seen):

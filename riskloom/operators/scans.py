@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.features import LABEL, FeatureKinds
@@ -14,6 +14,8 @@ from riskloom.operators.ranking import ranking_metrics
 from riskloom.operators.reshaping import stack_columns
 from riskloom.session import small_frame
 
+_LARGEST_TO_SQUARE = 1e145
+
 
 def _for_each(keys: Sequence[dict[str, str]], names: Sequence[str], findings: DataFrame, count: str) -> DataFrame:
     """Give every scanned column, or pair of columns, a row even if the data said nothing about it."""
@@ -76,20 +78,28 @@ def feature_aucs(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
 def column_agreement(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Per pair of columns, their correlation and mean absolute difference where both are present."""
     pairs = list(combinations(sorted(numeric), 2))
+    numbers = rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in numeric])
+    # A correlation does not depend on units, so a column whose squares would overflow is scaled down for it.
+    largest = numbers.agg(*[F.max(F.abs(name)) for name in numeric]).first()
+    units = {name: max(1.0, (value or 0) / _LARGEST_TO_SQUARE) for name, value in zip(numeric, largest)}
+
+    def of_pair(values: dict[str, float | str], side: int) -> Column:
+        return F.expr(f"array({', '.join(repr(values[pair[side]]) for pair in pairs)})[pair_no]")
+
+    x, y = (F.col(name) / of_pair(units, side) for side, name in enumerate("ab"))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     stacked = ", ".join(f"{no}, `{first}`, `{second}`" for no, (first, second) in enumerate(pairs))
-    correlation = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     agreement = (
-        rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in numeric])
-        .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_no, a, b)")
+        numbers.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_no, a, b)")
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("pair_no")
         .agg(
             F.count("*").alias("n_rows"),
-            F.expr(f"IF(min(a) < max(a) AND min(b) < max(b), {correlation}, NULL)").alias("correlation"),
+            F.when(F.expr("min(a) < max(a) AND min(b) < max(b)"), correlation).alias("correlation"),
             F.expr("avg(abs(a - b))").alias("mean_abs_diff"),
         )
     )
     names = ["column_a", "column_b"]
-    labels = {name: F.lit([pair[side] for pair in pairs])[F.col("pair_no")] for side, name in enumerate(names)}
+    labels = {name: of_pair(dict(zip(numeric, numeric)), side) for side, name in enumerate(names)}
     named = agreement.withColumns(labels).drop("pair_no")
     return _for_each([dict(zip(names, pair)) for pair in pairs], names, named, "n_rows")

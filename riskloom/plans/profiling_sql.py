@@ -47,10 +47,11 @@ _MEASURES = ", ".join(
 )
 REDUNDANCY_SCAN = f"""
     WITH cells AS (
+        SELECT *, value / greatest(max(abs(value)) OVER (PARTITION BY name), 1) AS scaled
         FROM (SELECT source_row, {_MEASURES} FROM ({SHEET}))
         UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE source_row))))
     SELECT a.name AS column_a, b.name AS column_b, count(a.value - b.value) AS n_rows,
-           nullif(corr(a.value, b.value), 'NaN') AS correlation, avg(abs(a.value - b.value)) AS mean_abs_diff
+           nullif(corr(a.scaled, b.scaled), 'NaN') AS correlation, avg(abs(a.value - b.value)) AS mean_abs_diff
     FROM cells AS a JOIN cells AS b ON a.source_row = b.source_row AND a.name < b.name GROUP BY ALL
 """
 

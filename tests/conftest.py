@@ -13,11 +13,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "riskloom tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            # Tiny tables run faster with small buffers and without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "4",
+            # Tiny tables run faster with small buffers and few shuffle files.
             "spark.buffer.pageSize": "1m",
             "spark.broadcast.blockSize": "256k",
             "spark.shuffle.sort.bypassMergeThreshold": "0",

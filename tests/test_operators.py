@@ -42,13 +42,14 @@ def test_a_salted_lookup_equals_a_plain_join(facts, table, how, nulls_match):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_hot_keys_are_spread_over_the_tasks(facts, table):
+def test_hot_keys_are_spread_over_the_tasks(spark, facts, table):
     def largest_task(joined):
         return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
 
-    assert len(hot_keys(facts, ["key"])) == 2
-    assert largest_task(facts.join(table, "key", "left")) > N_FACTS / 3
-    assert largest_task(look_up(facts, table, on=["key"], row_id="id", how="left")) < N_FACTS / 4
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        assert len(hot_keys(facts, ["key"])) == 2
+        assert largest_task(facts.join(table, "key", "left")) > N_FACTS / 3
+        assert largest_task(look_up(facts, table, on=["key"], row_id="id", how="left")) < N_FACTS / 4
 
 
 def test_a_small_table_is_broadcast(facts, table):
