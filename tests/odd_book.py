@@ -38,6 +38,16 @@ def _numbered(rows, column, step=7):
     return [row | {column: step * no} for no, row in enumerate(rows, 1)]
 
 
+def _with_outcomes(rng, rows):
+    """Loans that are large against the income mostly default, so that there is something to learn."""
+
+    def outcome(row):
+        usual = int((row.get("loan_percent_income") or 0) >= 0.25)
+        return rng.choice([usual] * 8 + [0, 1, 2, None])
+
+    return [row | {"loan_status": outcome(row)} for row in rows]
+
+
 def _with_copies(rng, rows):
     return rows + [rows[0]] * (len(rows) // 2) + rng.sample(rows, 10)
 
@@ -116,11 +126,10 @@ def write_odd_book(folder):
     loan_choices = {
         **_TERMS,
         "client_id": _CLIENTS,
-        "loan_status": [0, 0, 0, 0, 1, 1, 2, None],
         "loan_date": days,
         "data_source": ["historical"] * 6 + ["synthetic_daily", "Historical"],
     }
-    loans = _numbered(_rows(rng, N_LOANS, loan_choices), "loan_id")
+    loans = _numbered(_with_outcomes(rng, _rows(rng, N_LOANS, loan_choices)), "loan_id")
     sheet_choices = {
         **_TERMS,
         "client_id": ["SAME", "SAME", "x" * 21, "", None],
@@ -132,7 +141,7 @@ def write_odd_book(folder):
         "city_latitude": [52.0000005, 53, 1000, nan],
         "open_accounts": [-1, 40_000, None],
     }
-    source = _numbered(_with_few_changes(rng, 300, sheet_choices), "source_row")
+    source = _numbered(_with_outcomes(rng, _with_few_changes(rng, 300, sheet_choices)), "source_row")
     feed_choices = {**_TERMS, "client_id": [*_CLIENTS, None], "application_date": [*days, None], "received_at": moments}
     form_choices = {
         **_TERMS,

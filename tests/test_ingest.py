@@ -150,21 +150,21 @@ def test_draws_follow_the_historical_loans(spark, tmp_path):
     assert min(amounts) == 1 and np.median(amounts) == pytest.approx(11_000 / 3, abs=970)
 
 
-def test_draws_depend_on_the_seed_but_not_on_the_partitioning(spark, small_book):
-    baseline = Warehouse(spark, small_book).read("loans")
+def test_draws_depend_on_the_seed_but_not_on_the_partitioning(spark, odd_book):
+    baseline = Warehouse(spark, odd_book).read("loans")
     draws = rows_of(sampling.draw_applications(baseline, 60, seed=1))
     assert rows_of(sampling.draw_applications(baseline.repartition(7), 60, seed=1)) == draws
     assert rows_of(sampling.draw_applications(baseline, 60, seed=2)) != draws
 
 
-def test_a_sampled_batch_can_be_replayed_from_its_logged_seed(spark, small_book, target, caplog):
+def test_a_sampled_batch_can_be_replayed_from_its_logged_seed(spark, odd_book, target, caplog):
     with caplog.at_level(logging.INFO, "riskloom"):
-        batch = sampling.daily_sampled_ingest(spark, small_book, target, day=TODAY, seed=None)
+        batch = sampling.daily_sampled_ingest(spark, odd_book, target, day=TODAY, seed=None)
     n_draws, day, seed = next(record.args for record in caplog.records if record.msg.startswith("sampling"))
     rows = batch.collect()
     assert 50 <= n_draws == sum(row.n_draws for row in rows) <= 100
     assert all(row.application_ref == _ref(row.client_id) and row.loan_status is None for row in rows)
 
     before = rows_of(Warehouse(spark, target).read("loans"))
-    assert rows_of(sampling.daily_sampled_ingest(spark, small_book, target, day, seed)) == rows_of(batch)
+    assert rows_of(sampling.daily_sampled_ingest(spark, odd_book, target, day, seed)) == rows_of(batch)
     assert rows_of(Warehouse(spark, target).read("loans")) == before

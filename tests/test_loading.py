@@ -107,14 +107,15 @@ def test_a_rebuild_stopped_in_each_stage_ends_with_the_same_tables(spark, source
     assert (spark.table("loans").count(), spark.table("ml_features").count()) == (6, 3)
 
 
-def test_backfilled_dates_are_even_and_repeatable(spark, medium_book):
-    rows = rows_of(loading.backfill_dates(spark, medium_book), "source_row", "loan_date", "application_ref")
+def test_backfilled_dates_are_even_and_repeatable(spark, tmp_path):
+    folder = deliver(tmp_path, raw_applications=sheet(*[{"client_id": "PASTED"}, {"client_id": None}, {}] * 2000))
+    rows = rows_of(loading.backfill_dates(spark, folder), "source_row", "loan_date", "application_ref")
     periods = Counter((day - date(2024, 3, 28)).days // 30 for _, day, _ in rows)
     assert sorted(periods) == list(range(24))
     assert all(abs(count - len(rows) / 24) < 5 * math.sqrt(len(rows) * 23) / 24 for count in periods.values())
     assert len({ref for *_, ref in rows}) == len(rows)
 
-    reshuffled = Warehouse(spark, medium_book).read("raw_applications").repartition(7)
+    reshuffled = Warehouse(spark, folder).read("raw_applications").repartition(7)
     for seed, repeats in ((42, True), (43, False)):
         again = loading.with_backfilled_dates(reshuffled, loading.AS_OF, seed)
         assert (rows_of(again, "source_row", "loan_date", "application_ref") == rows) == repeats
