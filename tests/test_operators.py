@@ -141,9 +141,10 @@ def test_few_points_get_their_exact_neighbours(spark, n_points):
     assert_same_rows(_search(spark, vectors), expected)
 
 
-def test_many_points_reach_the_recall_although_a_third_are_copies(spark):
+def test_many_points_reach_the_recall_despite_copies_and_a_tight_cluster(spark):
     vectors = np.random.default_rng(4).normal(size=(1500, 8))
     vectors[::3] = vectors[0]
+    vectors[1::3] = 50 + vectors[1::3] / 1000
     distances = _true_distances(vectors)
     fifth = np.sort(distances, axis=1)[:, 4]
 
