@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import ROW, WORD, bind, carry, restore
+from riskloom.llm.columns import WORD, bind, carry, restore
 from riskloom.llm.tables import read_documents
 from riskloom.operators.joins import look_up
 from riskloom.session import stage
@@ -62,9 +62,8 @@ def strip_boilerplate(
     # A host's list cannot be longer than its mean number of lines per page divided by max_ratio.
     lists = boilerplate_lines(pages, max_ratio, min_pages).groupBy("host")
     lists = stage(lists.agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
-    # The text is taken from the carried row only after the join, so that it is not shuffled twice.
-    pages = look_up(pages.drop("text"), lists, on=["host"], row_id="doc_id", how="left", nulls_match=True)
-    pages = bind(pages, lines=F.split(F.col(ROW).text, "\n"))
+    pages = look_up(pages, lists, on=["host"], row_id="doc_id", how="left", nulls_match=True)
+    pages = bind(pages, lines=F.split("text", "\n"))
     pages = bind(pages, listed=F.transform(F.transform("lines", _line_hash), _is_boilerplate))
     pages = bind(pages, left=F.filter("lines", lambda _, line_no: ~F.col("listed")[line_no]))
     n_lines, n_left = (F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") for name in ("lines", "left"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROW = "_row"
+
+_CARRIED = "_carried_"
 
 
 def words(text: Column) -> Column:
@@ -19,15 +20,19 @@ def word_count(text: Column) -> Column:
 
 
 def carry(frame: DataFrame, **working: Column) -> DataFrame:
-    """Start from the ``working`` columns alone, with the caller's row packed away where no name can clash."""
-    return frame.select(F.struct("*").alias(ROW), *[column.alias(name) for name, column in working.items()])
+    """Add the ``working`` columns, and rename the caller's own so that no name can clash with them."""
+    return frame.select("*", *working.values()).toDF(*[_CARRIED + name for name in frame.columns], *working)
+
+
+def _carried(name: str) -> Column:
+    """The caller's column of that name."""
+    return F.col(f"`{_CARRIED}{name.replace('`', '``')}`")
 
 
 def restore(frame: DataFrame, **results: Column) -> DataFrame:
-    """Unpack the carried row. A result takes the place of the column of its name, or else comes last."""
-    columns = [
-        results.pop(name.lower(), F.col(ROW).getField(name)).alias(name) for name in frame.schema[ROW].dataType.names
-    ]
+    """Go back to the caller's columns. A result takes the place of the column of its name, or else comes last."""
+    names = [name.removeprefix(_CARRIED) for name in frame.columns if name.startswith(_CARRIED)]
+    columns = [results.pop(name.lower(), _carried(name)).alias(name) for name in names]
     return frame.select(*columns, *[column.alias(name) for name, column in results.items()])
 
 

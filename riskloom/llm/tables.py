@@ -7,17 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.session import use_all_cores
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns that its files have, which include those in ``SCHEMAS``."""
+    """A table with whatever columns its files have, so that extra ones are carried along."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
