@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from riskloom.llm import minhash
 from riskloom.llm.columns import carry, restore
 from riskloom.llm.components import connected_components
+from riskloom.llm.sieve import might_be_in
 from riskloom.llm.tables import read_documents
 from riskloom.operators.joins import look_up
+from riskloom.operators.reshaping import union_all
 from riskloom.session import stage
 
 BLOCK_SHINGLES = 500_000
@@ -63,15 +65,16 @@ def similarity_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of :func:`similarity_join`: the one with the least ``doc_id``."""
-    is_leader = "leader.doc_id <=> doc_id AND leader.text_hash = text_hash"
-    leaders = stage(_memberships(docs, rule).where(is_leader).groupBy(*_ROW_KEY).count())
+    is_leader = F.expr("any(leader.doc_id <=> doc_id AND leader.text_hash = text_hash)").alias("is_leader")
+    verdicts = _memberships(docs, rule).groupBy(*_ROW_KEY).agg(is_leader, F.count("*").alias("n_rows"))
+    # Most rows are the only leader of their class. They are not listed, and so never shuffled.
+    listed = stage(verdicts.where("n_rows > 1 OR NOT is_leader"))
+    may_be_listed = might_be_in(listed, _ROW_KEY)
     rows = carry(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    # Only the few leaders that are repeated rows need the shuffle that removes their repeats.
-    single, repeated = (
-        look_up(rows, some, on=_ROW_KEY, row_id="doc_id", nulls_match=True)
-        for some in (leaders.where("count = 1"), stage(leaders.where("count > 1")))
-    )
-    return restore(single.unionByName(repeated.dropDuplicates(_ROW_KEY)))
+    by_row = {"on": _ROW_KEY, "row_id": "doc_id", "nulls_match": True}
+    unlisted = look_up(rows.where(may_be_listed), listed, how="left", **by_row).where("n_rows IS NULL")
+    repeated = look_up(rows.where(may_be_listed), stage(listed.where("is_leader").hint("rebalance")), **by_row)
+    return union_all(map(restore, (rows.where(~may_be_listed), unlisted, repeated.dropDuplicates(_ROW_KEY))))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,7 @@ def _candidate_forest(nodes: DataFrame, rule: Similarity) -> DataFrame:
     bands = [F.xxhash64(F.lit(no), F.substring("signature", 1 + no * width, width)) for no in range(minhash.N_BANDS)]
     entries = nodes.select("node", F.explode(F.array(*bands)).alias("group"))
     # Near copies meet in many bands. Of buckets with the same members, one is enough.
-    buckets = (
+    buckets = stage(
         entries.groupBy("group")
         .agg(F.count("*").alias("n_nodes"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all"))
         .where("n_nodes > 1")
@@ -145,7 +148,7 @@ def _candidate_forest(nodes: DataFrame, rule: Similarity) -> DataFrame:
         .agg(F.min("group").alias("group"))
         .select("group", F.ceil(F.col("n_nodes") / rule.block_nodes).alias("n_blocks"))
     )
-    members = look_up(entries, stage(buckets), on=["group"], row_id="node")
+    members = look_up(entries.where(might_be_in(buckets, ["group"])), buckets, on=["group"], row_id="node")
     members = members.join(nodes.select("node", "signature"), "node")
     needed = minhash.matches_needed(rule.threshold, rule.tolerance)
     return stage(_tiles(members).applyInArrow(lambda tile: _span_tile(tile, needed), "node bigint, other bigint"))
@@ -157,8 +160,9 @@ def _verified_links(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFram
     members = stage(members.select("node", "group", "n_copies", "n_shingles", "first.doc_id", "first.text_hash"))
     load = F.greatest(F.count("*") / rule.block_nodes, F.sum("n_shingles") / BLOCK_SHINGLES)
     sizes = members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks"))
-    members = look_up(members, sizes, on=["group"], row_id="node")
-    members = look_up(texts, stage(members), on=_ROW_KEY, row_id="doc_id", nulls_match=True).dropDuplicates(["node"])
+    members = stage(look_up(members, sizes, on=["group"], row_id="node"))
+    texts = texts.where(might_be_in(members, _ROW_KEY))
+    members = look_up(texts, members, on=_ROW_KEY, row_id="doc_id", nulls_match=True).dropDuplicates(["node"])
     needed = minhash.matches_needed(rule.threshold, rule.tolerance)
     schema = "node bigint, other bigint, n_links bigint"
     return stage(_tiles(members).applyInArrow(lambda tile: _verify_tile(tile, needed, rule), schema))
