@@ -1,35 +1,28 @@
-"""The boosted model, and how it is fitted. Whichever learner grew them, trees are held as plain nodes."""
+"""The boosted model, and how it is fitted. Spark ML grows the trees, which are then held as plain nodes."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features import LABEL, FeatureKinds
+from riskloom.features import LABEL
 from riskloom.functions.randomness import DEFAULT_SEED
+from riskloom.functions.sparse import to_ml_vector
 from riskloom.ml import oversampling, trees
 from riskloom.ml.encoding import Encoder
-from riskloom.ml.growing import grow_trees
-from riskloom.ml.splits import LabelCounts, by_label
+from riskloom.ml.splits import by_label
+from riskloom.ml.training_sets import TrainingSet
 from riskloom.ml.trees import LEAF
-from riskloom.session import collect_bounded, new_folder, stage
+from riskloom.session import collect_bounded, new_folder, shared_folder
 
 N_TREES = 300
 MAX_NODES = 250_000
-# Training passes over the rows many times, so a task must hold enough of them to be worth launching.
-MIN_ROWS_PER_TASK = 15_000
-
-# Second-order boosting in few passes (see growing.py), or Spark ML's first-order GBTClassifier.
-COHORTS = "cohorts"
-SPARK_ML = "spark_ml"
-# Spark ML's trees have no penalty on leaf values; a minimum leaf size does that job.
-SPARK_ML_MIN_LEAF_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -39,13 +32,23 @@ class BoostedModel:
     n_fit: int | None = None
     positive_weight: float | None = None
 
+    def first_trees(self, n_trees: int) -> BoostedModel:
+        """The model that the same fit would have given had it stopped after ``n_trees``."""
+        return replace(self, trees=self.trees[:n_trees])
+
     def margin(self) -> Column:
-        """The log-odds of default."""
-        return trees.margin(self.trees, self.encoder.vector())
+        """The log-odds of default. Only the inputs that some tree splits on are computed."""
+        compact, used = trees.on_used_inputs(self.trees)
+        return trees.margin(compact, self.encoder.vector(used))
 
     def contributions(self) -> Column:
         """Each input's share of the margin, in the order of the encoder's inputs."""
-        return trees.contributions(self.trees, self.encoder.vector(), range(len(self.encoder.inputs)))
+        return self._contributions_by(range(len(self.encoder.inputs)))
+
+    def feature_contributions(self) -> Column:
+        """The sum of each feature's inputs' shares, with features in the order of their first input."""
+        features = list(self.encoder.positions_by_feature())
+        return self._contributions_by([features.index(item.feature) for item in self.encoder.inputs])
 
     def strongest_features(self, n_features: int) -> Column:
         """The ``(feature, contribution)`` of largest absolute contribution, earlier inputs first on ties.
@@ -53,64 +56,62 @@ class BoostedModel:
         A feature's one-hot inputs are summed first, so it cannot appear twice or be underrated.
         """
         features = list(self.encoder.positions_by_feature())
-        slots = [features.index(item.feature) for item in self.encoder.inputs]
 
         def sortable(total: Column, slot: Column) -> Column:
             return F.struct(-F.abs(total), slot, F.lit(features)[slot].alias("feature"), total.alias("contribution"))
 
-        totals = trees.contributions(self.trees, self.encoder.vector(), slots)
-        return F.slice(F.sort_array(F.transform(totals, sortable)), 1, n_features)
+        return F.slice(F.sort_array(F.transform(self.feature_contributions(), sortable)), 1, n_features)
+
+    def _contributions_by(self, slots: Sequence[int]) -> Column:
+        compact, used = trees.on_used_inputs(self.trees)
+        return trees.contributions(compact, self.encoder.vector(used), [slots[at] for at in used], max(slots) + 1)
 
 
 @dataclass(frozen=True)
 class Booster:
-    """Settings for gradient boosting with log loss, and two ways to cope with the rarity of defaults."""
+    """Settings for gradient boosting with log loss, and two ways to cope with the rarity of defaults.
+
+    Each tree is fitted, on all rows and inputs, to what the trees before it left over.
+    """
 
     n_trees: int = N_TREES
     seed: int = DEFAULT_SEED
-    learner: str = COHORTS
     depth: int = 4
     learning_rate: float = 0.05
+    # Spark ML's trees have no penalty on leaf values; a minimum leaf size does that job.
+    min_leaf_rows: int = 20
 
-    def __post_init__(self) -> None:
-        if self.learner not in (COHORTS, SPARK_ML):
-            raise ValueError(f"unknown learner {self.learner!r}; choose {COHORTS} or {SPARK_ML}")
-
-    def fit_weighted(self, rows: DataFrame, kinds: FeatureKinds) -> BoostedModel:
+    def fit_weighted(self, training: TrainingSet) -> BoostedModel:
         """Weight defaults by the ratio of repaid to defaulted training rows."""
-        counts = LabelCounts.of(rows).require_both()
-        encoder = Encoder.fit(rows, kinds)
-        encoded = rows.select(LABEL, encoder.vector().alias("vector"))
+        rows, counts, encoder = training
+        encoded = rows.select(LABEL, encoder.sparse_vector().alias("vector"))
         return self._fit(encoder, encoded, counts.repaid / counts.defaulted)
 
-    def fit_oversampled(self, rows: DataFrame, kinds: FeatureKinds) -> BoostedModel:
+    def fit_oversampled(self, training: TrainingSet) -> BoostedModel:
         """Balance the labels with synthetic rows, which exist only inside this fit."""
-        counts = LabelCounts.of(rows).require_both()
-        encoder = Encoder.fit(rows, kinds)
+        rows, counts, encoder = training
         balanced = oversampling.balanced_rows(oversampling.encode(rows, encoder), counts, self.seed)
-        return self._fit(encoder, balanced.select(LABEL, "vector"), positive_weight=1.0)
+        return self._fit(encoder, balanced.select(LABEL, "vector").hint("rebalance"), positive_weight=1.0)
 
     def _fit(self, encoder: Encoder, encoded: DataFrame, positive_weight: float) -> BoostedModel:
-        label, weight = F.col(LABEL).cast("double"), by_label(1.0, positive_weight)
-        training = stage(encoded.select(label.alias("label"), weight.alias("weight"), "vector"))
-        n_rows = training.count()
-        training = training.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        learn = grow_trees if self.learner == COHORTS else _spark_ml_trees
-        grown = learn(training, self.n_trees, self.depth, self.learning_rate, self.seed)
-        return BoostedModel(encoder, grown, n_rows, positive_weight)
-
-
-def _spark_ml_trees(training: DataFrame, n_trees: int, depth: int, learning_rate: float, seed: int) -> np.ndarray:
-    # Spark ML checkpoints its running predictions to the shared folder every ten trees.
-    fitted = GBTClassifier(
-        weightCol="weight",
-        maxIter=n_trees,
-        maxDepth=depth,
-        stepSize=learning_rate,
-        minInstancesPerNode=SPARK_ML_MIN_LEAF_ROWS,
-        seed=seed,
-    ).fit(training.withColumn("features", array_to_vector("vector")))
-    return export_trees(training.sparkSession, fitted)
+        examples = encoded.select(
+            F.col(LABEL).cast("double").alias("label"),
+            by_label(1.0, positive_weight).alias("weight"),
+            to_ml_vector(F.col("vector"), len(encoder.inputs)).alias("features"),
+        )
+        # Once the shared folder is set, Spark ML checkpoints its running predictions there every ten trees.
+        shared_folder(encoded.sparkSession)
+        fitted = GBTClassifier(
+            weightCol="weight",
+            maxIter=self.n_trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=self.seed,
+        ).fit(examples)
+        grown = export_trees(encoded.sparkSession, fitted)
+        # The root of a tree covers every row that the learner really saw.
+        return BoostedModel(encoder, grown, int(grown["cover"][0, 1]), positive_weight)
 
 
 def export_trees(spark: SparkSession, fitted: GBTClassificationModel) -> np.ndarray:

@@ -9,11 +9,12 @@ from datetime import datetime
 from typing import Any
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features import AT_APPLICATION, PORTFOLIO, features_of
+from riskloom.features import AT_APPLICATION, LABEL, PORTFOLIO, features_of
 from riskloom.ml.boosting import MAX_NODES, BoostedModel
-from riskloom.ml.encoding import MAX_INPUTS, Encoder, ModelInput
+from riskloom.ml.encoding import Encoder, ModelInput
 from riskloom.ml.trees import LEAF, NODE, UNUSED, trees_from
 from riskloom.schema import TABLE_DDL
 from riskloom.session import collect_bounded, small_frame
@@ -24,12 +25,24 @@ PORTFOLIO_BUNDLE = "portfolio_risk_model"
 RELEASED_BUNDLES = {PORTFOLIO: PORTFOLIO_BUNDLE, AT_APPLICATION: APPLICATION_BUNDLE}
 
 REQUIRED_METRICS = ("roc_auc", "pr_auc")
+# With so many marks, a book that holds a fiftieth of the training loans is recognized 99 times in 100.
+N_TRAINING_MARKS = 256
 
 
 class BundleError(ValueError):
     """A bundle is unfit to be saved or to score with."""
 
 
+def _mark() -> Column:
+    return F.xxhash64(LABEL, *features_of(AT_APPLICATION))
+
+
+def training_marks(rows: DataFrame) -> list[int]:
+    """The least hashes of the training loans' contents, by which a bundle knows them in a grown or reloaded book."""
+    least = rows.select(_mark().alias("mark")).distinct().orderBy("mark").limit(N_TRAINING_MARKS)
+    return [row.mark for row in least.collect()]
+
+
 @dataclass(frozen=True)
 class Bundle:
     """Apart from ``model``, the fields are the columns of ``model_bundles``."""
@@ -45,6 +58,19 @@ class Bundle:
     holdout_metrics: Mapping[str, float | None] | None = None
     positive_weight: float | None = None
     threshold: float | None = None
+    training_marks: Sequence[int] | None = None
+
+    def cutoff(self, threshold: float, saved: bool) -> float:
+        """``threshold``, or with ``saved`` the cutoff that was chosen for this bundle."""
+        if saved and self.threshold is None:
+            raise BundleError(f"no cutoff has been saved with bundle {self.bundle_name!r}")
+        return self.threshold if saved else threshold
+
+    def require_unseen(self, rows: DataFrame) -> DataFrame:
+        """Pass on ``rows``, unless the model was fitted on them: its scores would then look better than they are."""
+        if self.training_marks and not rows.where(_mark().isin(*self.training_marks)).isEmpty():
+            raise BundleError(f"bundle {self.bundle_name!r} was fitted on these loans and cannot be judged on them")
+        return rows
 
     def problems(self) -> list[str]:
         """The parts that every bundle must have and this one lacks."""
@@ -73,16 +99,15 @@ class Bundle:
         return self
 
 
-def _rows_of(warehouse: Warehouse, table: str, name: str, limit: int) -> list[dict[str, Any]]:
-    rows = warehouse.read(table).where(F.col("bundle_name") == name).drop("bundle_name")
-    return collect_bounded(rows, limit, f"rows of bundle {name!r} in {table}")
+def _rows_of(warehouse: Warehouse, table: str, name: str) -> DataFrame:
+    return warehouse.read(table).where(F.col("bundle_name") == name).drop("bundle_name")
 
 
 def _read_model(warehouse: Warehouse, name: str) -> BoostedModel:
-    inputs = sorted(_rows_of(warehouse, "model_inputs", name, MAX_INPUTS), key=lambda row: row["input_no"])
+    inputs = _rows_of(warehouse, "model_inputs", name).toArrow().sort_by("input_no").to_pylist()
     positions = {LEAF: LEAF} | {row["input_no"]: position for position, row in enumerate(inputs)}
     nodes = {}
-    for row in _rows_of(warehouse, "model_nodes", name, MAX_NODES):
+    for row in collect_bounded(_rows_of(warehouse, "model_nodes", name), MAX_NODES, f"nodes in bundle {name!r}"):
         if row["input_no"] not in positions:
             raise BundleError(f"the preprocessor of bundle {name!r} lacks input {row['input_no']}")
         row["position"] = positions[row["input_no"]]
@@ -100,7 +125,7 @@ def load_model(warehouse: Warehouse, name: str) -> BoostedModel:
 
 def load_bundle(warehouse: Warehouse, name: str, feature_set: str) -> Bundle:
     """A bundle that is fit to score with the features of ``feature_set``."""
-    described = _rows_of(warehouse, "model_bundles", name, 1)
+    described = collect_bounded(_rows_of(warehouse, "model_bundles", name), 1, f"bundle named {name!r}")
     if not described:
         raise BundleError(f"there is no bundle {name!r}")
     return Bundle(_read_model(warehouse, name), name, **described[0]).validate(feature_set)

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features import FeatureKinds
+from riskloom.functions import sparse
 from riskloom.functions.statistics import population_deviation
 from riskloom.operators.reshaping import stack_columns
-from riskloom.session import collect_bounded
 
 SCALED = "scaled"
 ONE_HOT = "one_hot"
 
-# A model's inputs travel to every task. More categories than this mean that a column holds free text.
-MAX_INPUTS = 10_000
-
 
 def _double_literal(value: float) -> str:
     """``value`` in SQL, to the last bit."""
@@ -49,9 +46,9 @@ class ModelInput:
         return f"coalesce(({value} - {_double_literal(self.center)}) / {_double_literal(self.spread)}, 0D)"
 
 
-def categories_seen(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """The distinct non-null ``(column_name, value)`` of the features, however rare."""
-    return stack_columns(rows, categorical, "string").distinct()
+def categories_seen(rows: DataFrame, categorical: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The distinct non-null ``(*per, column_name, value)`` of the features, however rare."""
+    return stack_columns(rows, categorical, "string", per).distinct()
 
 
 @dataclass(frozen=True)
@@ -62,24 +59,49 @@ class Encoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, kinds: FeatureKinds) -> Encoder:
-        """Learn means, population deviations (1 for a constant) and categories."""
-        inputs: list[ModelInput] = []
+        """Learn means, population deviations (1 for a constant) and categories, however many there are."""
+        return cls.fit_each(rows, kinds, {"all": F.lit(True)})["all"]
+
+    @classmethod
+    def fit_each(cls, rows: DataFrame, kinds: FeatureKinds, subsets: Mapping[str, Column]) -> dict[str, Encoder]:
+        """An encoder for the rows that meet each named condition, in one pass per kind of feature."""
+        rows = rows.select(
+            F.explode(F.array(*[F.when(member, name) for name, member in subsets.items()])).alias("_subset"),
+            *[F.expr(f"nanvl(double(`{name}`), NULL) AS `{name}`") for name in kinds.numeric],
+            *kinds.categorical,
+        ).where("_subset IS NOT NULL")
+        inputs: dict[str, list[ModelInput]] = {subset: [] for subset in subsets}
         if kinds.numeric:
-            numbers = rows.selectExpr(*[f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in kinds.numeric])
-            moments = numbers.agg(*[F.array(F.avg(name), population_deviation(name)) for name in kinds.numeric])
-            for name, (center, spread) in zip(kinds.numeric, moments.first()):
-                scale = {"was_seen": False} if center is None else {"center": center, "spread": spread or 1.0}
-                inputs.append(ModelInput(len(inputs), name, name, SCALED, **scale))
+            moments = F.array(*[F.array(F.avg(name), population_deviation(name)) for name in kinds.numeric])
+            moments = dict(rows.groupBy("_subset").agg(moments).collect())
+            for subset, own in inputs.items():
+                for no, name in enumerate(kinds.numeric):
+                    center, spread = moments[subset][no] if subset in moments else (None, None)
+                    scale = {"was_seen": False} if center is None else {"center": center, "spread": spread or 1.0}
+                    own.append(ModelInput(no, name, name, SCALED, **scale))
         if kinds.categorical:
-            seen = collect_bounded(categories_seen(rows, kinds.categorical), MAX_INPUTS, "categories to encode")
-            for position, value in sorted((kinds.categorical.index(row["column_name"]), row["value"]) for row in seen):
-                name = kinds.categorical[position]
-                inputs.append(ModelInput(len(inputs), f"{name}_{value}", name, ONE_HOT, category=value))
-        return cls(tuple(inputs))
-
-    def vector(self) -> Column:
-        """All inputs, as an array of doubles."""
-        return F.expr(f"array({', '.join(item.sql for item in self.inputs)})")
+            seen = categories_seen(rows, kinds.categorical, per=["_subset"]).collect()
+            for subset, name, value in sorted(seen, key=lambda row: (kinds.categorical.index(row[1]), row[2])):
+                inputs[subset].append(ModelInput(len(inputs[subset]), f"{name}_{value}", name, ONE_HOT, category=value))
+        return {subset: cls(tuple(own)) for subset, own in inputs.items()}
+
+    def only(self, features: Collection[str]) -> Encoder:
+        """The encoder that the same rows would have given for just these features."""
+        kept = [item for item in self.inputs if item.feature in features]
+        return Encoder(tuple(replace(item, input_no=no) for no, item in enumerate(kept)))
+
+    def sparse_vector(self) -> Column:
+        """All inputs of an encoder that was fitted here, with one entry per feature at most."""
+        categories: dict[str, list[str]] = {}
+        for item in self.inputs:
+            if item.kind == ONE_HOT:
+                categories.setdefault(item.feature, []).append(item.category)
+        return sparse.with_one_hot([F.expr(item.sql) for item in self.inputs if item.kind == SCALED], categories)
+
+    def vector(self, positions: Sequence[int] | None = None) -> Column:
+        """The inputs at ``positions``, by default all, as an array of doubles."""
+        chosen = self.inputs if positions is None else [self.inputs[position] for position in positions]
+        return F.expr(f"array({', '.join(item.sql for item in chosen)})")
 
     def positions_by_feature(self) -> dict[str, list[int]]:
         """Where each feature's inputs stand in the vector, with features in order of their first input."""

@@ -44,6 +44,14 @@ def trees_from(nodes: Mapping[tuple[int, int], tuple[int, float, float, int]]) -
     return trees
 
 
+def on_used_inputs(trees: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The same trees over a vector of only the first input and those that they split on, and those positions."""
+    compact, is_split = trees.copy(), trees["position"] >= 0
+    used = np.union1d(trees["position"][is_split], [0])
+    compact["position"][is_split] = np.searchsorted(used, trees["position"][is_split])
+    return compact, used.tolist()
+
+
 def by_input(vectors: pa.Array) -> np.ndarray:
     """A batch of vectors as a matrix with one contiguous row per input."""
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
@@ -111,10 +119,10 @@ def _shapley_tables(trees: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
     return path, trees["leaf_value"][tree_no, leaf_no, None, None] * (present - absent) * others
 
 
-def contributions(trees: np.ndarray, vector: Column, slots: Sequence[int]) -> Column:
+def contributions(trees: np.ndarray, vector: Column, slots: Sequence[int], n_slots: int) -> Column:
     """Every input's exact Shapley value for the margin; with the expected margin they add up to it.
 
-    ``slots`` gives each input's place in the resulting array. Inputs that share one are summed.
+    ``slots`` gives each input's place among the ``n_slots`` results. Inputs that share one are summed.
 
     All that matters to a leaf is which way a row turns at the few splits on its path. The values
     for every such pattern are tabulated once, so a row costs one lookup per split and path.
@@ -131,7 +139,7 @@ def contributions(trees: np.ndarray, vector: Column, slots: Sequence[int]) -> Co
         turns_right = {
             (position, value): (inputs[position] >= value).view(np.uint8) for position, value in set().union(*by_path)
         }
-        totals = np.zeros((max(slots) + 1, len(vectors)))
+        totals = np.zeros((n_slots, len(vectors)))
         for splits, table in by_path.items():
             pattern = sum(turns_right[split] * np.uint8(2**step) for step, split in enumerate(splits)).astype(np.intp)
             for (position, _), values in zip(splits, table):

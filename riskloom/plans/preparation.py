@@ -11,7 +11,7 @@ from riskloom.ml import oversampling
 from riskloom.ml.encoding import Encoder, categories_seen
 from riskloom.ml.splits import LabelCounts, assign_splits
 from riskloom.operators.joins import look_up
-from riskloom.operators.neighbours import nearest_neighbours
+from riskloom.operators.neighbours import BLOCK_ROWS, nearest_neighbours
 from riskloom.operators.ordering import number_rows
 from riskloom.plans.views import labelled_rows
 from riskloom.session import logged_job, stage
@@ -25,7 +25,7 @@ def application_rows(book: Warehouse) -> DataFrame:
 
 def split_rows(book: Warehouse, seed: int) -> DataFrame:
     """The labelled loans with their holdout flag and fold, stored for repeated reading."""
-    return assign_splits(labelled_rows(book).drop("client_id"), seed)
+    return assign_splits(stage(labelled_rows(book).drop("client_id")), seed)
 
 
 def _application_kinds(rows: DataFrame) -> FeatureKinds:
@@ -104,11 +104,13 @@ def _encoded_loans(book: Warehouse) -> tuple[Encoder, DataFrame]:
     return encoder, oversampling.encode(rows, encoder)
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def minority_neighbours(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each minority loan's five nearest minority loans, in the input space of the application model."""
     _, encoded = _encoded_loans(Warehouse(spark, data_dir))
     points = oversampling.minority_points(encoded, LabelCounts.of(encoded))
-    pairs = nearest_neighbours(points, oversampling.N_NEIGHBOURS, seed)
+    pairs = nearest_neighbours(points, oversampling.N_NEIGHBOURS, seed, block_rows=block_rows)
     return pairs.withColumnsRenamed({"id": "loan_id", "neighbour_id": "neighbour_loan_id"})
 
 
@@ -118,7 +120,8 @@ def smote_oversample(
 ) -> DataFrame:
     """Publish ``balanced_training_set``, in which both labels are equally frequent; return its synthetic rows.
 
-    The note ``balanced_inputs`` names the entries of each row's ``vector``.
+    Each row's ``vector`` maps positions to inputs and leaves out unset categories. The note
+    ``balanced_inputs`` names the positions.
     """
     book = Warehouse.for_job(spark, data_dir, target_dir)
     encoder, encoded = _encoded_loans(book)

@@ -222,6 +222,7 @@ COLUMN_TYPES = {
         "holdout_metrics": "struct<roc_auc: double, pr_auc: double>",
         "positive_weight": "double",
         "threshold": "double",
+        "training_marks": "array<bigint>",
     },
     "model_inputs": {
         "bundle_name": "string",

@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            # Tiny tables run faster with small buffers and few shuffle files.
+            # Tiny tables run faster with a throughput collector, more cached code, small buffers and few files.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.buffer.pageSize": "1m",
             "spark.broadcast.blockSize": "256k",
             "spark.shuffle.sort.bypassMergeThreshold": "0",
@@ -38,14 +40,20 @@ def as_on_a_cluster(spark):
         yield
 
 
+def _supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_book():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_book():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -76,8 +76,10 @@ def _arrow_type(kind):
         return pa.decimal128(*map(int, kind.strip("decimal()").split(",")))
     if kind.startswith("struct"):
         return pa.struct([(member.split(":")[0].strip(), pa.float64()) for member in kind[7:-1].split(",")])
+    if kind.startswith("array"):
+        return pa.list_(_arrow_type(kind[6:-1]))
     aliases = dict(bigint="int64", int="int32", smallint="int16", date="date32", timestamp_ntz="timestamp[us]")
-    return pa.list_(pa.string()) if kind == "array<string>" else pa.type_for_alias(aliases.get(kind, kind))
+    return pa.type_for_alias(aliases.get(kind, kind))
 
 
 def deliver(folder, **tables):

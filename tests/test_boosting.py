@@ -1,4 +1,4 @@
-"""The tree learners: their steps against the definition, and their accuracy on held-out loans."""
+"""Boosted trees: every split and leaf against the definition, and full-size models on held-out loans."""
 
 import numpy as np
 import pytest
@@ -6,60 +6,60 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.features import AT_APPLICATION, FEATURE_SETS, PORTFOLIO
+from riskloom.features import AT_APPLICATION, FEATURE_SETS, LABEL, PORTFOLIO, FeatureKinds
 from riskloom.functions.lending import probability
 from riskloom.ml import trees
-from riskloom.ml.boosting import SPARK_ML, Booster, export_trees
-from riskloom.ml.growing import grow_trees
-from riskloom.plans import training
-from riskloom.session import small_frame, stage
+from riskloom.ml.boosting import Booster, export_trees
+from riskloom.ml.training_sets import TrainingSet
+from riskloom.ml.trials import (
+    BOOSTED,
+    FOLDS,
+    HOLDOUT,
+    LOGISTIC,
+    NOTHING,
+    OVERSAMPLED,
+    fit_trials,
+    score_trials,
+    summarize_trials,
+    trial_metrics,
+    trials_for,
+)
+from riskloom.operators.ranking import ranking_metrics
+from riskloom.plans import preparation, releasing, training
+from riskloom.session import small_frame
 from riskloom.sources.warehouse import Warehouse
 
 
-def _grow(spark, vectors, labels, weights, n_trees):
-    rows = [dict(zip(("vector", "label", "weight"), row)) for row in zip(vectors.tolist(), labels, weights)]
-    stored = stage(small_frame(spark, rows, "label double, weight double, vector array<double>").repartition(3))
-    return grow_trees(stored, n_trees, depth=4, learning_rate=0.05, seed=1)
-
-
-def test_each_tree_takes_a_newton_step_from_where_the_earlier_ones_ended(spark):
+def test_each_tree_takes_the_best_splits_of_what_the_earlier_ones_left_over(spark):
     rng = np.random.default_rng(1)
-    vectors = np.column_stack([rng.normal(size=(3000, 3)), rng.random(3000) < 0.02, np.zeros(3000)])
-    labels = np.float64(vectors[:, 0] * vectors[:, 1] + vectors[:, 2] + 4 * vectors[:, 3] > rng.logistic(2, 1, 3000))
-    weights = 1 + 3 * labels
-    grown = _grow(spark, vectors, labels, weights, n_trees=25)
-    assert len(grown) == 25 and set(grown["position"].ravel()) == {trees.UNUSED, trees.LEAF, 0, 1, 2, 3}
+    values = rng.integers(-3, 4, size=(3000, 3)).astype(float)
+    labels = (values[:, 0] * values[:, 1] + values[:, 2] > rng.logistic(3, 2, 3000)).astype(int)
+    records = [dict(zip((LABEL, *"abc"), (label, *row))) for label, row in zip(labels.tolist(), values.tolist())]
+    rows = small_frame(spark, records, f"{LABEL} int, a double, b double, c double")
+    model = Booster(n_trees=8, depth=3).fit_weighted(TrainingSet.of(rows, FeatureKinds.of(rows)))
+    inputs, signs = ((values - values.mean(axis=0)) / values.std(axis=0)).T, 2 * labels - 1
+    weights = np.where(labels, (labels == 0).sum() / labels.sum(), 1)
+
+    def fit_of(targets, *sides):
+        large_enough = all(side.sum() >= Booster.min_leaf_rows for side in sides)
+        return sum((weights * targets)[side].sum() ** 2 / weights[side].sum() for side in sides) if large_enough else 0
 
     margins = np.zeros(len(labels))
-    for tree in grown:
-        reached, scores = trees.leaf_reached(tree, vectors.T), 1 / (1 + np.exp(-margins))
-        assert tree["cover"][1] == len(labels)
-        for leaf_no in np.flatnonzero(tree["position"] == trees.LEAF):
-            own = reached == leaf_no
-            step = (weights * (labels - scores))[own].sum() / ((weights * scores * (1 - scores))[own].sum() + 1)
-            assert tree["cover"][leaf_no] == own.sum() > 0
-            assert tree["leaf_value"][leaf_no] == pytest.approx(0.05 * step, rel=0.2, abs=0.003)
-        margins += tree["leaf_value"][reached]
-
-
-def test_rows_that_cannot_be_told_apart_get_their_base_rate(spark):
-    grown = _grow(spark, np.ones((400, 2)), [0.0, 0.0, 0.0, 1.0] * 100, [1.0] * 400, n_trees=100)
-    assert (grown["position"][:, 1] == trees.LEAF).all()
-    assert trees.expected_margin(grown) == pytest.approx(np.log(1 / 3), abs=0.02)
-
-
-def test_three_hundred_trees_beat_the_baseline_on_held_out_loans(spark, medium_book):
-    rows = {row[:2]: row for row in training.model_comparison(spark, medium_book).collect()}
-    assert 0.84 < rows["boosted", PORTFOLIO].roc_auc < 0.96 and 0.77 < rows["boosted", AT_APPLICATION].roc_auc < 0.90
-    assert all(rows["boosted", feature_set].gain_over_logistic > 0.02 for feature_set in FEATURE_SETS)
-
-
-def test_spark_ml_can_stand_in_as_the_learner(spark, small_book, tmp_path):
-    training.train_boosted_models(spark, small_book, str(tmp_path), PORTFOLIO, n_trees=12, learner=SPARK_ML)
-    (metrics,) = Warehouse(spark, tmp_path).read("boosted_holdout_metrics").collect()
-    assert metrics.roc_auc > 0.75
-    with pytest.raises(ValueError, match="unknown learner"):
-        Booster(learner="magic")
+    for tree_no, tree in enumerate(model.trees):
+        # The first tree fits the labels, and each later one the slope of the log loss.
+        targets, rate = (4 * signs / (1 + np.exp(signs * margins)), 0.05) if tree_no else (signs, 1)
+        members = {1: np.ones(len(labels), bool)}
+        for no in np.flatnonzero(tree["position"] != trees.UNUSED):
+            own, (position, split_value, leaf_value, cover) = members[no], tree[no]
+            assert cover == own.sum()
+            if position == trees.LEAF:
+                assert leaf_value == pytest.approx(2 * rate * np.average(targets[own], weights=weights[own]))
+                continue
+            goes_left = inputs[position] < split_value
+            members[2 * no], members[2 * no + 1] = own & goes_left, own & ~goes_left
+            best = max(fit_of(targets, own & (x <= cut), own & (x > cut)) for x in inputs for cut in np.unique(x))
+            assert fit_of(targets, members[2 * no], members[2 * no + 1]) == pytest.approx(best)
+        margins += tree["leaf_value"][trees.leaf_reached(tree, inputs)]
 
 
 def test_exported_trees_score_like_spark_even_on_a_threshold(spark):
@@ -72,3 +72,49 @@ def test_exported_trees_score_like_spark_even_on_a_threshold(spark):
     ours = probability(trees.margin(export_trees(spark, fitted), F.col("vector")))
     scores = np.array(fitted.transform(points(0.5)).select(vector_to_array("probability")[1], ours).collect())
     assert np.allclose(scores[:, 0], scores[:, 1], rtol=0, atol=1e-12)
+
+
+@pytest.fixture(scope="module")
+def full_size(spark, medium_book):
+    """The split rows and models of 300 trees. The jobs share one split, so they are handed these fits."""
+    rows = preparation.split_rows(Warehouse(spark, medium_book), Booster.seed)
+    trials = trials_for([LOGISTIC, BOOSTED], FEATURE_SETS, [HOLDOUT])
+    trials += trials_for([BOOSTED], [AT_APPLICATION], [NOTHING, *FOLDS])
+    models = fit_trials(rows, trials + trials_for([OVERSAMPLED], [AT_APPLICATION], [HOLDOUT]))
+
+    def already_fitted(_, asked, booster):
+        assert booster == Booster() and booster.n_trees == 300
+        return {trial: models[trial] for trial in asked}
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "fit_trials", already_fitted)
+        patch.setattr(releasing, "fit_trials", already_fitted)
+        yield rows, models
+
+
+@pytest.mark.usefixtures("full_size")
+def test_full_size_models_beat_the_baseline_on_held_out_loans(spark, medium_book):
+    rows = {row[:2]: row for row in training.model_comparison(spark, medium_book).collect()}
+    assert 0.84 < rows["boosted", PORTFOLIO].roc_auc < 0.96 and 0.77 < rows["boosted", AT_APPLICATION].roc_auc < 0.90
+    assert all(rows["boosted", feature_set].gain_over_logistic > 0.02 for feature_set in FEATURE_SETS)
+
+
+@pytest.mark.usefixtures("full_size")
+def test_full_size_scores_out_of_fold_rank_well_and_overstate_the_risk(spark, medium_book):
+    scores = training.out_of_fold_scores(spark, medium_book).withColumn("model_name", F.lit(BOOSTED))
+    figures = ranking_metrics(scores, ["model_name"]).first()
+    assert 0.79 < figures.roc_auc < 0.89 and figures.mean_score > figures.default_rate
+
+
+@pytest.mark.usefixtures("full_size")
+def test_full_size_retraining_reaches_its_accuracy(spark, medium_book):
+    assert releasing.retrain_and_decide(spark, medium_book).first().holdout_roc_auc > 0.77
+
+
+def test_full_size_bundles_and_oversampled_models_reach_their_accuracy(full_size):
+    rows, models = full_size
+    metrics = trial_metrics(score_trials(rows, models)).where(F.col("feature_set") == AT_APPLICATION)
+    bundle = releasing.bundle_refits(models, summarize_trials(metrics), Booster.seed)[AT_APPLICATION]
+    assert len(bundle.model.trees) == 300 and 0.79 < bundle.metrics["roc_auc"] < 0.89
+    boosted = metrics.where(F.col("model_name") != LOGISTIC).collect()
+    assert len(boosted) == 7 and all(row.roc_auc > 0.76 and row.pr_auc > 2 * row.base_rate for row in boosted)

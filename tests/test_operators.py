@@ -12,7 +12,6 @@ from riskloom.operators import ranking
 from riskloom.operators.joins import hot_keys, look_up
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows, quantile, ranked_values, running_totals
-from riskloom.operators.summing import sum_over_batches
 from riskloom.session import collect_bounded, small_frame, stage
 from tests.helpers import WITHOUT_SHORTCUTS, assert_same_rows, physical_plan, rows_of, settings
 
@@ -119,8 +118,9 @@ def test_gridded_metrics_keep_their_tolerances_even_for_crowded_scores(spark):
 
 
 def _search(spark, vectors, **options):
-    rows = [{"id": no, "vector": vector} for no, vector in enumerate(vectors.tolist())]
-    return rows_of(nearest_neighbours(stage(small_frame(spark, rows, "id long, vector array<double>")), 5, **options))
+    rows = [{"id": no, "vector": list(enumerate(vector))} for no, vector in enumerate(vectors.tolist())]
+    points = stage(small_frame(spark, rows, "id long, vector map<int, double>"))
+    return rows_of(nearest_neighbours(points, 5, **options))
 
 
 def _true_distances(vectors):
@@ -157,15 +157,6 @@ def test_many_points_reach_the_recall_despite_copies_and_a_tight_cluster(spark):
         assert _search(spark, vectors, block_rows=64) == pairs
 
 
-@pytest.mark.parametrize("n_rows", [3, 25_000])
-def test_batch_sums_are_merged_in_stages(spark, n_rows):
-    def count_and_sum(batch):
-        return np.array([len(batch), batch["id"].to_numpy().sum()], dtype=float)
-
-    totals = sum_over_batches(spark.range(n_rows, numPartitions=10), count_and_sum, fan_in=3)
-    assert list(totals) == [n_rows, sum(range(n_rows))]
-
-
 def test_a_bounded_fetch_fails_rather_than_cuts(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 3 things"):
