@@ -25,6 +25,13 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join with few rows, drop the rows of a large table that they cannot match, without a shuffle."""
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of keys that would fill over half a shuffle partition, and the pieces each needs."""
     counts = (
@@ -48,7 +55,8 @@ def _pieces_of_key(keys: Sequence[str], hot: dict[int, int]) -> Column:
     return F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
 
 
-def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+def join_on(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    """A plain join that keeps the keys once, and leaves broadcasts and skew to Spark."""
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
@@ -84,10 +92,10 @@ def look_up(
         facts = facts.withColumn(_SALT, F.pmod(F.xxhash64(row_id), pieces).cast("int"))
     for table, is_small in zip(tables, small):
         if is_small:
-            facts = _join(facts, F.broadcast(table), on, how, nulls_match)
+            facts = join_on(facts, F.broadcast(table), on, how, nulls_match)
         elif hot:
             repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-            facts = _join(facts, repeated, [*on, _SALT], how, nulls_match)
+            facts = join_on(facts, repeated, [*on, _SALT], how, nulls_match)
         else:
-            facts = _join(facts, table, on, how, nulls_match)
+            facts = join_on(facts, table, on, how, nulls_match)
     return facts.drop(_SALT)

@@ -106,7 +106,12 @@ def gridded_ranking_metrics(cases: DataFrame, by: Sequence[str], row_id: str, n_
 
 
 def calibration_bins(cases: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFrame:
-    """Mean score against default rate between exact score quantiles.
+    """Mean score against default rate between exact score quantiles."""
+    return calibration_of_counts(_ranked_scores(cases, by, F.asc("score")), by, n_bins)
+
+
+def calibration_of_counts(ranked: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """The same from distinct scores with ``n``, ``defaults``, and ``n_cum`` and ``n_total`` in ascending order.
 
     A bin includes its upper edge, and equal edges merge, so equal scores always share a bin. A
     score's rank alone tells which quantile is the first to reach it. Edges therefore never have
@@ -114,8 +119,7 @@ def calibration_bins(cases: DataFrame, by: Sequence[str], n_bins: int = 10) -> D
     """
     first_quantile = f"({n_bins} * (n_cum - n) + greatest(n_total - 2, 0)) DIV greatest(n_total - 1, 1)"
     steps = (
-        _ranked_scores(cases, by, F.asc("score"))
-        .groupBy(*by, F.expr(first_quantile).alias("step"))
+        ranked.groupBy(*by, F.expr(first_quantile).alias("step"))
         .agg(
             F.sum("n").alias("n"),
             F.sum("defaults").alias("defaults"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.features import LABEL
 from riskloom.functions.lending import is_daily, is_historical, money_total
 from riskloom.operators.joins import broadcast_if_small, look_up
-from riskloom.plans.views import GRADE_RATE, historical_rows, with_reporting_columns
+from riskloom.plans.views import historical_rows
 from riskloom.session import checkpoint, logged_job
+from riskloom.sources.loan_table import historical_loans
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -23,24 +24,29 @@ def _loan_totals() -> list[Column]:
     ]
 
 
-def _summarize(totals: DataFrame, *keys: str | Column, rate: Column | None = None) -> DataFrame:
-    rate = F.try_divide(F.sum("status_sum"), F.sum("n_statuses")) if rate is None else rate
+def _summarize(totals: DataFrame, *keys: str | Column) -> DataFrame:
+    rate = F.try_divide(F.sum("status_sum"), F.sum("n_statuses"))
     return totals.groupBy(*keys).agg(
         F.sum("n").alias("n_loans"), money_total("amount").alias("total_disbursed"), rate.alias("default_rate")
     )
 
 
+def _in_key_order(summary: DataFrame, *keys: str) -> DataFrame:
+    return summary.orderBy(*map(F.asc_nulls_last, keys))
+
+
 def _summary_by(rows: DataFrame, key: str) -> DataFrame:
-    return _summarize(rows.groupBy(key).agg(*_loan_totals()), key)
+    return _in_key_order(_summarize(rows.groupBy(key).agg(*_loan_totals()), key), key)
 
 
 def _city_summary(book: Warehouse) -> DataFrame:
     homes = book.read("customers").select("client_id", "city_id")
-    loans = look_up(book.read("loans").where(is_historical()), homes, on=["client_id"], row_id="loan_id")
+    loans = look_up(historical_loans(book), homes, on=["client_id"], row_id="loan_id")
     # Summing first leaves one row per city to be named, however large the city is.
     per_city = loans.groupBy("city_id").agg(*_loan_totals()).join(broadcast_if_small(book.read("cities")), "city_id")
     coordinates = [F.col(name).cast("double").alias(name) for name in ("latitude", "longitude")]
-    return _summarize(per_city, "city", "country", *coordinates)
+    summary = _summarize(per_city, "city", "country", *coordinates)
+    return summary.orderBy(F.desc("n_loans"), "city", "country", "latitude", "longitude")
 
 
 def monthly_totals(loans: DataFrame) -> DataFrame:
@@ -62,6 +68,24 @@ def _mark_edge_months(monthly: DataFrame) -> DataFrame:
     return monthly.withColumns({"is_edge": is_edge, "is_partial": is_partial, "covered": F.when(is_partial, days)})
 
 
+def publish_dashboard(book: Warehouse) -> None:
+    """Publish the four summaries together, each in the order in which it is shown.
+
+    Grades and countries share one pass over the rows of the reporting view. Its aggregates are not
+    joined on, because a grade's rate is the quotient of the totals taken here.
+    """
+    totals = checkpoint(historical_rows(book).groupBy("loan_grade", "country").agg(*_loan_totals()))
+    months = _mark_edge_months(monthly_totals(book.read("loans"))).drop("is_edge")
+    book.publish(
+        {
+            "grade_summary": _in_key_order(_summarize(totals, "loan_grade"), "loan_grade"),
+            "country_summary": _in_key_order(_summarize(totals, "country"), "country"),
+            "monthly_disbursement": _in_key_order(months, "loan_month", "data_source"),
+            "geo_summary": _city_summary(book),
+        }
+    )
+
+
 def grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan count, disbursed amount and default rate per grade of the historical book."""
     return _summary_by(historical_rows(Warehouse(spark, data_dir), country=False), "loan_grade")
@@ -73,18 +97,18 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan count, disbursed amount and default rate per city on the map. No bureau row is needed."""
+    """Loan count, disbursed amount and default rate per city, the largest first. No bureau row is needed."""
     return _city_summary(Warehouse(spark, data_dir))
 
 
 def monthly_disbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume with each data source as its own series, so daily loans do not pose as history."""
-    return monthly_totals(Warehouse(spark, data_dir).read("loans"))
+    return _in_key_order(monthly_totals(Warehouse(spark, data_dir).read("loans")), "loan_month", "data_source")
 
 
 def partial_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last historical month, flagged if cut short so that a short bar is not read as a slump."""
-    months = _mark_edge_months(monthly_totals(Warehouse(spark, data_dir).read("loans").where(is_historical())))
+    months = _mark_edge_months(monthly_totals(historical_loans(Warehouse(spark, data_dir))))
     edges = months.where("is_edge")
     return edges.select("loan_month", "first_date", "last_date", "total_disbursed", "is_partial", "covered")
 
@@ -96,16 +120,7 @@ def portfolio_dashboard(spark: SparkSession, data_dir: str, target_dir: str | No
     The portfolio's default rate weights each grade's rate by its number of loans.
     """
     book = Warehouse.for_job(spark, data_dir, target_dir)
-    view = with_reporting_columns(historical_rows(book), [GRADE_RATE])
-    totals = checkpoint(view.groupBy("loan_grade", GRADE_RATE, "country").agg(*_loan_totals()))
-    book.publish(
-        {
-            "grade_summary": _summarize(totals, "loan_grade", rate=F.max(GRADE_RATE)),
-            "country_summary": _summarize(totals, "country"),
-            "monthly_disbursement": _mark_edge_months(monthly_totals(book.read("loans"))).drop("is_edge"),
-            "geo_summary": _city_summary(book),
-        }
-    )
+    publish_dashboard(book)
 
     def figure(table: str, aggregate: Column) -> Column:
         return book.read(table).agg(aggregate).scalar()

@@ -3,81 +3,70 @@
 from __future__ import annotations
 
 import logging
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import LABEL
-from riskloom.functions.lending import application_ref, is_daily, money_total
+from riskloom.functions.lending import application_ref, money_total
 from riskloom.functions.rules import breaks_any_rule, names_where
-from riskloom.operators.joins import broadcast_if_small, look_up
+from riskloom.operators.joins import broadcast_if_small, look_up, narrowed_to
 from riskloom.operators.ordering import number_rows
-from riskloom.plans.loading import LAST_LOAN_ID_NOTE, as_table
-from riskloom.plans.views import follow_commit
+from riskloom.plans.loading import as_table
 from riskloom.schema import DAILY, LOAN_FIELDS, LOAN_TERMS
 from riskloom.session import checkpoint, logged_job, stage
-from riskloom.sources.keyed import LOANS, KeyedTable
+from riskloom.sources.keyed import KeyedTable
+from riskloom.sources.loan_table import REF, changed_table, daily_loans, last_loan_id, loans_corrected_by
 from riskloom.sources.warehouse import Partitioned, Warehouse
 
 log = logging.getLogger(__name__)
 
-REF = "application_ref"
 REJECTED_FEED = KeyedTable("rejected_feed_rows", key="arrival_id", partition_by="trunc(received_at, 'month')")
 # The arrivals that have been written to the loan table, so that an older one can never undo them.
-APPLIED = KeyedTable("applied_arrivals", key="arrival_id", partition_by=LOANS.partition_by)
+APPLIED = KeyedTable("applied_arrivals", key="arrival_id", partition_by="trunc(loan_date, 'month')")
 
 # What results show of a loan besides its keys.
 LOAN_CONTENT = tuple(name for name in LOAN_FIELDS if name not in ("loan_id", REF, "created_at"))
 
 
 class Upsert(NamedTuple):
-    """A prepared change. ``loans`` are the upserted rows with ``is_new``; the rest is to be published."""
+    """A prepared change. ``loans`` are the upserted rows with ``is_new``, and ``tables`` is to be published."""
 
     loans: DataFrame
     tables: dict[str, DataFrame | Partitioned]
-    notes: dict[str, Any]
-
-    def publish(self, book: Warehouse) -> None:
-        book.publish(self.tables, self.notes)
-        follow_commit(book)
-
-
-def last_loan_id(book: Warehouse) -> int:
-    """The highest id in use, from the book's notes if a job has left it there."""
-    noted = book.note(LAST_LOAN_ID_NOTE)
-    return (book.read("loans").agg(F.max("loan_id")).first()[0] or 0) if noted is None else noted
 
 
 def prepare_upsert(book: Warehouse, applications: DataFrame, order: str) -> Upsert:
     """Turn staged applications, one per ``application_ref``, into pending daily loans.
 
     A stored loan with the same key is replaced but keeps its id and creation time. New loans get
-    the next ids, in ``order``. Only the months that hold a replaced loan are rewritten.
+    the next ids, in ``order``. Only the partitions in which a stored loan really changes are rewritten.
     """
-    stored = book.read("loans").select(REF, F.struct("loan_id", "created_at", "loan_date").alias("prior"))
-    replaced = stage(stored.join(broadcast_if_small(applications.select(REF)), REF, "left_semi"))
-    matched = applications.join(broadcast_if_small(replaced), REF, "left").withColumn("is_new", F.isnull("prior"))
+    pending = {"data_source": F.lit(DAILY), LABEL: F.lit(None).cast(LOAN_FIELDS[LABEL].type)}
+    applications = applications.withColumns(pending)
+    stored = stage(loans_corrected_by(book, applications).select(REF, F.struct(*LOAN_FIELDS).alias("prior")))
+    matched = applications.join(broadcast_if_small(stored), REF, "left").withColumn("is_new", F.isnull("prior"))
     numbered, n_upserted = number_rows(matched, [F.desc("is_new"), order], "row_no")
 
-    last_id, n_inserted = last_loan_id(book), n_upserted - replaced.count()
+    last_id, n_inserted = last_loan_id(book), n_upserted - stored.count()
     loans = numbered.withColumns(
         {
             "loan_id": F.coalesce("prior.loan_id", F.col("row_no") + last_id),
             "created_at": F.coalesce("prior.created_at", "created_at"),
-            "data_source": F.lit(DAILY),
-            LABEL: F.lit(None).cast(LOAN_FIELDS[LABEL].type),
         }
     )
     log.info("upserting %d loans, of which %d are new", n_upserted, n_inserted)
-    change = LOANS.upsert(book, as_table(loans, "loans"), replaced.select(REF, "prior.loan_date"))
-    return Upsert(loans.drop("prior", "row_no"), {LOANS.name: change}, {LAST_LOAN_ID_NOTE: last_id + n_inserted})
+    changed = loans.where(" OR ".join(f"{name} IS DISTINCT FROM prior.{name}" for name in LOAN_CONTENT))
+    replaced = changed.where("NOT is_new").select("prior.*")
+    tables = changed_table(book, as_table(changed, "loans"), replaced, last_id + n_inserted)
+    return Upsert(loans.drop("prior", "row_no"), tables)
 
 
 def triage(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Each arrival once, with ``n_copies``, its key, and ``faults``: the columns it is rejected for."""
     arrivals = feed.groupBy(*feed.columns).agg(F.count("*").alias("n_copies"))
-    known = customers.select("client_id", F.lit(True).alias("is_known"))
+    known = narrowed_to(customers.select("client_id", F.lit(True).alias("is_known")), feed.select("client_id"))
     faults = {
         "application_date": F.col("application_date").isNull(),
         "client_id": F.col("is_known").isNull(),
@@ -103,7 +92,7 @@ def prepare_feed(book: Warehouse, feed: DataFrame) -> Upsert:
     latest = arrivals.where("faults = ''").groupBy(REF).agg(F.max_by(content, "arrival_id").alias("latest"))
     winners = stage(latest.select(REF, "latest.*"))
     if book.has(APPLIED.name):
-        applied = book.read(APPLIED.name, APPLIED.partitions_of(winners))
+        applied = narrowed_to(book.read(APPLIED.name, APPLIED.partitions_of(winners)), winners.select(REF))
         newest = applied.groupBy(REF).agg(F.max("arrival_id").alias("applied_id"))
         winners = stage(winners.join(newest, REF, "left").where("(arrival_id < applied_id) IS NOT TRUE"))
 
@@ -122,7 +111,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = No
     """
     book = Warehouse.for_job(spark, data_dir, target_dir)
     upsert = prepare_feed(book, book.read("daily_applications"))
-    upsert.publish(book)
+    book.publish(upsert.tables)
     return (
         book.read("loans")
         .join(broadcast_if_small(upsert.loans.select(REF, "is_new")), REF, "left")
@@ -145,7 +134,9 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("application_date", F.when(is_accepted, F.col(REF)).alias(REF))
         .agg(F.sum("n_copies").alias("n_copies"), F.count("*").alias("n_arrivals"))
     )
-    stored = book.read("loans").select(REF).join(broadcast_if_small(applications.select(REF)), REF, "left_semi")
+    accepted = applications.where(f"{REF} IS NOT NULL")
+    accepted = accepted.selectExpr(REF, "application_date AS loan_date", f"'{DAILY}' AS data_source")
+    stored = loans_corrected_by(book, accepted).select(REF)
     return (
         applications.join(stored.withColumn("is_stored", F.lit(True)), REF, "left")
         .groupBy("application_date")
@@ -162,7 +153,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily loans per calendar day, showing the days on which the ingest brought none."""
-    daily = Warehouse(spark, data_dir).read("loans").where(is_daily())
+    daily = daily_loans(Warehouse(spark, data_dir))
     days = checkpoint(daily.groupBy("loan_date").agg(F.count("*").alias("n"), money_total().alias("amount")))
     calendar = days.selectExpr("explode(sequence(min(loan_date), max(loan_date))) AS loan_date", "0L AS n")
     return (

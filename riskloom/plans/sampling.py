@@ -16,13 +16,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.lending import application_ref, is_historical
+from riskloom.functions.lending import application_ref
 from riskloom.functions.randomness import DEFAULT_SEED, standard_normal, uniform
 from riskloom.functions.statistics import sample_deviation
 from riskloom.operators.reshaping import stack_columns, with_column_share
-from riskloom.plans.ingest import LOAN_CONTENT, REF, prepare_upsert
+from riskloom.plans.ingest import LOAN_CONTENT, prepare_upsert
 from riskloom.schema import LOAN_TERMS
 from riskloom.session import logged_job, stage
+from riskloom.sources.loan_table import REF, historical_loans
 from riskloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -100,14 +101,14 @@ def ingest_sampled_batch(book: Warehouse, day: date, seed: int | None) -> DataFr
     n_draws = random.Random(seed).randint(SMALLEST_BATCH, LARGEST_BATCH)
     log.info("sampling %d applications for %s with seed %d", n_draws, day, seed)
     last_draws = (
-        draw_applications(book.read("loans").where(is_historical()), n_draws, seed)
+        draw_applications(historical_loans(book), n_draws, seed)
         .groupBy("client_id")
         .agg(F.max(F.struct("draw_no", *LOAN_TERMS)).alias("last"), F.count("*").cast("int").alias("n_draws"))
         .select("client_id", "n_draws", "last.*", F.lit(day).alias("loan_date"))
         .withColumns({REF: application_ref("client_id", "loan_date"), "created_at": F.lit(day).cast("timestamp_ntz")})
     )
     upsert = prepare_upsert(book, stage(last_draws), order="draw_no")
-    upsert.publish(book)
+    book.publish(upsert.tables)
     return upsert.loans.select(REF, "n_draws", *LOAN_CONTENT)
 
 
@@ -125,7 +126,7 @@ def daily_sampled_ingest(
 
 def sampling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions that daily sampling follows: moments of numbers and frequencies of categories."""
-    baseline = Warehouse(spark, data_dir).read("loans").where(is_historical())
+    baseline = historical_loans(Warehouse(spark, data_dir))
     numbers = baseline.select(*[F.col(name).cast("double") for name in FLOORS])
     described = [
         F.struct(

@@ -6,22 +6,23 @@ which is an average of the label and must never be within reach of a model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.features import LABEL, VIEW_COLUMNS
-from riskloom.functions.lending import is_historical, is_labelled
+from riskloom.functions.lending import is_labelled
 from riskloom.functions.statistics import mean
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import join_on, look_up, narrowed_to
 from riskloom.schema import BOOK
 from riskloom.session import stage, use_all_cores
+from riskloom.sources.loan_table import historical_loans
 from riskloom.sources.warehouse import Warehouse
 
 TRAINING_VIEW = "ml_features"
 REPORTING_VIEW = "dashboard_aggregates"
-_VIEWED_BOOK = "riskloom.viewedBook"
 
 MEAN_AMOUNT = "avg_loan_amnt_by_age_bucket"
 GRADE_RATE = "default_rate_by_grade"
@@ -38,6 +39,7 @@ def with_borrower(book: Warehouse, loans: DataFrame, how: str = "inner", row_id:
     """Add the customer's and the bureau's columns, and ``has_customer`` and ``has_bureau``."""
     customers = book.read("customers").drop("created_at").withColumn("has_customer", F.lit(True))
     bureau = book.read("credit_bureau").withColumn("has_bureau", F.lit(True))
+    customers, bureau = (narrowed_to(table, loans.select("client_id")) for table in (customers, bureau))
     joined = look_up(loans, customers, bureau, on=["client_id"], row_id=row_id, how=how)
     return joined.fillna(False, ["has_customer", "has_bureau"])
 
@@ -48,78 +50,81 @@ def with_country(book: Warehouse, borrowers: DataFrame, row_id: str = "loan_id")
     return look_up(borrowers, cities, on=["city_id"], row_id=row_id, how="left")
 
 
-def historical_rows(book: Warehouse, country: bool = True, spread: bool = False) -> DataFrame:
+def historical_rows(book: Warehouse, country: bool = True, spread: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """The rows of the training view: historical loans with both a customer and a bureau row.
 
     ``country=False`` spares the join with the cities. ``spread`` prepares for heavy work on each row.
+    ``also`` names stored columns to keep beyond those of the view.
     """
-    loans = book.read("loans").where(is_historical())
+    loans = historical_loans(book)
     rows = with_borrower(book, use_all_cores(loans, "loan_id") if spread else loans)
     if country:
-        return with_country(book, rows).select(*VIEW_COLUMNS)
-    return rows.select(*[column for column in VIEW_COLUMNS if column != "country"])
+        return with_country(book, rows).select(*VIEW_COLUMNS, *also)
+    return rows.select(*[column for column in VIEW_COLUMNS if column != "country"], *also)
 
 
-def labelled_rows(book: Warehouse, country: bool = True, spread: bool = False) -> DataFrame:
+def labelled_rows(book: Warehouse, country: bool = True, spread: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """The rows of the training view that a model can learn from."""
-    return historical_rows(book, country, spread).where(is_labelled())
+    return historical_rows(book, country, spread, also).where(is_labelled())
 
 
-def with_reporting_columns(rows: DataFrame, columns: Sequence[str] = REPORTING_COLUMNS) -> DataFrame:
+def with_reporting_columns(rows: DataFrame, columns: Sequence[str] = REPORTING_COLUMNS, lazy: bool = False) -> DataFrame:
     """Add the reporting view's aggregates to rows of the training view.
 
     As windows they would push the whole book through a handful of tasks, one per decade, grade or
-    country. Instead one pass aggregates all the groups, and each row then looks up its figures.
+    country. Instead one pass aggregates all the groups, and each row then looks up its figures. These
+    are stored now, unless ``lazy`` leaves all work to each use of the result.
     """
     rows = rows.withColumn("age_decade", F.expr("age DIV 10"))
     key_sets = [_REPORTING_KEYS[column] for column in columns]
     figure = F.coalesce(*[F.when(F.grouping(keys[0]) == 0, column) for column, keys in zip(columns, key_sets)])
-    groups = stage(
-        rows.groupingSets(key_sets, *[key for keys in key_sets for key in keys]).agg(
-            figure.alias("figure"),
-            mean("loan_amnt").alias(MEAN_AMOUNT),
-            F.avg(LABEL).alias(GRADE_RATE),
-            F.count("*").alias("n"),
-        )
-    )
+    totals = mean("loan_amnt").alias(MEAN_AMOUNT), F.avg(LABEL).alias(GRADE_RATE), F.count("*").alias("n")
+    all_keys = [key for keys in key_sets for key in keys]
+    stored = None if lazy else stage(rows.groupingSets(key_sets, *all_keys).agg(figure.alias("figure"), *totals))
+
+    joined = rows
     for column, keys in zip(columns, key_sets):
-        figures = groups.where(F.col("figure") == column)
+        figures = rows.groupBy(*keys).agg(*totals) if lazy else stored.where(F.col("figure") == column)
         if column == UTILIZATION_RANK:
             # One row per distinct ratio, and a decimal(5,4) has fewer than 200,000 values.
             downwards = Window.partitionBy("country").orderBy(F.desc_nulls_first("credit_utilization_ratio"))
             figures = figures.withColumn(column, F.sum("n").over(downwards) - F.col("n") + 1)
-        rows = look_up(rows, figures.select(*keys, column), on=keys, row_id="loan_id", how="left", nulls_match=True)
-    return rows.drop("age_decade")
+        figures = figures.select(*keys, column)
+        if lazy:
+            joined = join_on(joined, figures, keys, "left", nulls_match=True)
+        else:
+            joined = look_up(joined, figures, on=keys, row_id="loan_id", how="left", nulls_match=True)
+    return joined.drop("age_decade")
+
 
+def _register(book: Warehouse, name: str, columns: Sequence[str], rows: Callable[[Warehouse], DataFrame]) -> DataFrame:
+    def checked(latest: Warehouse) -> DataFrame:
+        view = rows(latest)
+        if view.columns != list(columns):
+            raise ValueError(f"view {name} must have exactly the columns {list(columns)}, not {view.columns}")
+        return view
 
-def _register(view: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    if view.columns != list(columns):
-        raise ValueError(f"view {name} must have exactly the columns {list(columns)}, not {view.columns}")
-    view.createOrReplaceTempView(name)
-    return view.sparkSession.table(name)
+    return book.register_view(name, BOOK, checked)
 
 
 def register_tables(book: Warehouse) -> None:
     """Make the four stored tables available to SQL under their names."""
     for name, fields in BOOK.items():
-        _register(book.read(name), name, list(fields))
+        _register(book, name, list(fields), methodcaller("read", name))
 
 
 def register_training_view(book: Warehouse) -> DataFrame:
     """Register ``ml_features``. It holds no rows of its own: each use reads the stored tables."""
-    book.spark.conf.set(_VIEWED_BOOK, book.root)
-    return _register(historical_rows(book), TRAINING_VIEW, VIEW_COLUMNS)
+    return _register(book, TRAINING_VIEW, VIEW_COLUMNS, historical_rows)
 
 
-def follow_commit(book: Warehouse) -> None:
-    """Point the session's training view at the book's latest tables, if it is a view of this book."""
-    if book.spark.conf.get(_VIEWED_BOOK, None) == book.root:
-        register_training_view(book)
+def register_reporting_view(book: Warehouse) -> DataFrame:
+    """Register ``dashboard_aggregates``. It holds no figures of its own: each use computes them anew."""
 
+    def rows(latest: Warehouse) -> DataFrame:
+        return with_reporting_columns(historical_rows(latest), lazy=True)
 
-def register_reporting_view(book: Warehouse) -> DataFrame:
-    """Register ``dashboard_aggregates``, with its group figures as of now."""
-    return _register(with_reporting_columns(historical_rows(book)), REPORTING_VIEW, VIEW_COLUMNS + REPORTING_COLUMNS)
+    return _register(book, REPORTING_VIEW, VIEW_COLUMNS + REPORTING_COLUMNS, rows)
 
 
 def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +138,6 @@ def dashboard_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     They are the mean amount in the borrower's age decade, the default rate of the grade, and the
     rank by credit utilization within the country, where an unknown utilization ranks first.
     """
-    return register_reporting_view(Warehouse(spark, data_dir))
+    book = Warehouse(spark, data_dir)
+    register_reporting_view(book)
+    return with_reporting_columns(historical_rows(book))

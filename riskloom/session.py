@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources.files import Files
+
 log = logging.getLogger("riskloom")
 
 Item = TypeVar("Item")
@@ -27,6 +30,7 @@ MAX_CONCURRENT_ACTIONS = 16
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 _checkpoint_setup = threading.Lock()
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def build_session(app_name: str = "riskloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,6 +38,8 @@ def build_session(app_name: str = "riskloom", settings: Mapping[str, str] | None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # A book has a folder per day, and listing a few hundred takes less time than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
@@ -70,10 +76,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and joins see its real size."""
     folder = new_folder(frame.sparkSession, "staged")
+    _staged_in_scope.get([]).append(folder)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def freeing_staged_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that :func:`stage` made within it, and nothing else."""
+    made: list[str] = []
+    outer = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in made:
+            Files(spark, folder).remove_root()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate, which for a table scan comes from the sizes of its files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -109,7 +129,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the gaps between another's stages."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

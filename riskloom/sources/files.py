@@ -19,11 +19,12 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
-    def count_entries(self, folder: str) -> int:
-        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
-
     def list_names(self, folder: str) -> list[str]:
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return [entry.getPath().getName() for entry in entries]
+
+    def remove_root(self) -> None:
+        self._system.delete(self._path(self.root), True)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

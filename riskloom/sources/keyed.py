@@ -17,7 +17,7 @@ MAX_PARTITIONS = 200_000
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, partitioned by the date expression ``partition_by``."""
+    """A table with one row per ``key``, partitioned by the SQL expression ``partition_by``."""
 
     name: str
     key: str
@@ -57,21 +57,21 @@ class KeyedTable:
     def refresh_summary(
         self, warehouse: Warehouse, name: str, summarize: Callable[[DataFrame], DataFrame], period: str
     ) -> None:
-        """Bring a per-partition summary of the published table up to date.
+        """Bring a summary of the published table by period up to date.
 
-        ``period`` is the summary's column with the partition's date. Only partitions that changed
-        since the last refresh are read, and their rows are replaced, so nothing counts twice.
+        ``period`` is the summary's column with the date that partition names begin with, up to any ``_``.
+        Only periods that changed since the last refresh are read, and their rows are replaced, so nothing
+        counts twice.
         """
         current, summarized = warehouse.partitions(self.name), warehouse.note(name)
-        if summarized is None:
+        if summarized is not None and current == summarized:
+            return
+        if summarized is None or "" in (*current, *summarized):
             summary = summarize(warehouse.read(self.name))
         else:
-            stale = [value for value in {*current, *summarized} if current.get(value) != summarized.get(value)]
-            if not stale:
-                return
+            changed = [value for value in {*current, *summarized} if current.get(value) != summarized.get(value)]
+            stale = {value.partition("_")[0] for value in changed}
+            rows = warehouse.read(self.name, [value for value in current if value.partition("_")[0] in stale])
             unchanged = warehouse.read(name).where(~F.col(period).cast("string").isin(stale))
-            summary = unchanged.unionByName(summarize(warehouse.read(self.name, stale))).hint("rebalance")
+            summary = unchanged.unionByName(summarize(rows)).hint("rebalance")
         warehouse.publish({name: summary}, notes={name: current})
-
-
-LOANS = KeyedTable("loans", key="application_ref", partition_by="trunc(loan_date, 'month')")

@@ -3,16 +3,18 @@
 Tables get there in two ways. *Delivered* tables are plain ``NAME.parquet`` files or folders, read
 with their declared schema. *Published* tables are written by Spark into fresh folders and become
 visible when one small file in ``_commits`` names them. A job that stops earlier has changed
-nothing, and nothing is ever overwritten or deleted. A folder has one writer at a time.
+nothing, and nothing is ever overwritten or deleted. Of two writers at a time, the later one fails.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+import re
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,9 @@ from riskloom.schema import TABLE_DDL
 from riskloom.session import map_concurrently, new_folder, small_frame
 from riskloom.sources.files import Files
 
+log = logging.getLogger(__name__)
+
+_COMMIT_NAME = re.compile(r"([0-9]{8,})\.json")
 # Commits name the paths inside their own folder from here, so that the folder can be moved.
 _HERE = '"./'
 
@@ -36,11 +41,29 @@ class Partitioned:
     """Rows for a table that is partitioned by the SQL expression ``by``.
 
     They are added after the partitions in ``replaces`` are taken out; ``None`` stands for all.
+    ``facts`` describe the resulting table, and are forgotten with its next change.
     """
 
     rows: DataFrame
     by: str
     replaces: Collection[str] | None = None
+    facts: Mapping[str, Any] = field(default_factory=dict)
+
+
+class _View(NamedTuple):
+    warehouse: Warehouse
+    tables: Collection[str]
+    define: Callable[[Warehouse], DataFrame]
+
+
+_views: dict[tuple[SparkSession, str], _View] = {}
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Point the session's views at the latest tables. Only commits by other processes make this necessary."""
+    for (session, name), view in list(_views.items()):
+        if session is spark:
+            view.warehouse.reopened().register_view(name, view.tables, view.define)
 
 
 class Warehouse:
@@ -51,7 +74,8 @@ class Warehouse:
         self.files = Files(spark, str(root))
         self.root = self.files.root
         self._inputs = inputs
-        self.version = self.files.count_entries(f"{self.root}/_commits")
+        commits = map(_COMMIT_NAME.fullmatch, self.files.list_names(f"{self.root}/_commits"))
+        self.version = max((int(commit[1]) for commit in commits if commit), default=0)
         self._commit: dict[str, Any] = {"tables": {}, "notes": {}}
         if self.version:
             text = self.files.read_text(self._commit_path(self.version))
@@ -60,7 +84,13 @@ class Warehouse:
     @classmethod
     def for_job(cls, spark: SparkSession, data_dir: str, target_dir: str | None) -> Warehouse:
         """Read from ``data_dir`` and publish to ``target_dir``, by default a new shared folder."""
-        return cls(spark, target_dir or new_folder(spark, "job"), inputs=cls(spark, data_dir))
+        target = cls(spark, target_dir or new_folder(spark, "job"), inputs=cls(spark, data_dir))
+        log.info("results go to %s", target.root)
+        return target
+
+    def reopened(self) -> Warehouse:
+        """The same folder and inputs, as of their latest commits."""
+        return Warehouse(self.spark, self.root, self._inputs and self._inputs.reopened())
 
     @property
     def published(self) -> list[str]:
@@ -71,6 +101,10 @@ class Warehouse:
         """What a job recorded together with its tables, or ``None``."""
         return self._commit["notes"].get(key)
 
+    def facts(self, name: str) -> Mapping[str, Any]:
+        """What the last writer of a table stated about it."""
+        return (self._entry(name) or {}).get("facts", {})
+
     def holds(self, name: str) -> bool:
         """Whether the table lies in this very folder, published or delivered."""
         return name in self._commit["tables"] or self._is_delivered(name)
@@ -115,6 +149,18 @@ class Warehouse:
         text = json.dumps(commit).replace(_as_json_prefix(self.root), _HERE)
         self.files.create_atomically(self._commit_path(self.version + 1), text, draft=f"{self.root}/_draft-{attempt}")
         self._commit, self.version = commit, self.version + 1
+        for (session, name), view in list(_views.items()):
+            if session is self.spark and view.warehouse._reads_from(self.root) and tables.keys() & set(view.tables):
+                view.warehouse.reopened().register_view(name, view.tables, view.define)
+
+    def register_view(self, name: str, tables: Collection[str], define: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        """Name a query for SQL. It is defined anew whenever this session commits one of ``tables``."""
+        define(self).createOrReplaceTempView(name)
+        _views[self.spark, name] = _View(self, tables, define)
+        return self.spark.table(name)
+
+    def _reads_from(self, root: str) -> bool:
+        return root == self.root or (self._inputs is not None and self._inputs._reads_from(root))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
@@ -138,4 +184,4 @@ class Warehouse:
         for child in self.files.list_names(folder):
             if child.startswith("part="):
                 partitions.setdefault(unquote(child.removeprefix("part=")), []).append(f"{folder}/{child}")
-        return {"schema": change.rows.schema.jsonValue(), "partitions": partitions}
+        return {"schema": change.rows.schema.jsonValue(), "partitions": partitions, "facts": dict(change.facts)}

@@ -3,28 +3,47 @@
 from __future__ import annotations
 
 import glob
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from riskloom.schema import TABLE_DDL
+from riskloom.session import freeing_staged_tables
 from riskloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def consume(
     warehouse: Warehouse,
     table: str,
     stream_name: str,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[Warehouse, DataFrame], None],
     files_per_batch: int | None = None,
     interval: str | None = None,
-) -> None:
+) -> Warehouse:
     """Hand the files of ``table`` that this stream has not seen yet to ``apply_batch``.
 
     The call returns when all present files are done; with an ``interval`` such as ``"1 minute"``
     it keeps watching for more. Progress is kept in the warehouse. After a stop, Spark repeats the
     batch that was under way, so ``apply_batch`` has to be harmless when it sees rows again.
+
+    Each batch gets the warehouse as it is by then, and is applied afresh if another job commits in the
+    meantime. The tables that it staged are freed. Returns the warehouse as it is at the end.
     """
+
+    def apply_to_latest(rows: DataFrame, batch_no: int) -> None:
+        while True:
+            latest = warehouse.reopened()
+            try:
+                with freeing_staged_tables(latest.spark):
+                    return apply_batch(latest, rows)
+            except FileExistsError:
+                if warehouse.reopened().version == latest.version:
+                    raise
+                log.info("another job committed during batch %d, which is applied again", batch_no)
+
     path = warehouse.delivered_path(table)
     if path is None:
         raise FileNotFoundError(f"no files of {table!r} have been delivered")
@@ -37,7 +56,7 @@ def consume(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         reader.parquet(path)
-        .writeStream.foreachBatch(lambda rows, _batch_no: apply_batch(rows))
+        .writeStream.foreachBatch(apply_to_latest)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{stream_name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
@@ -46,3 +65,4 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+    return warehouse.reopened()

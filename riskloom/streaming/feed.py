@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.lending import is_daily
 from riskloom.plans.dashboard import monthly_totals
-from riskloom.plans.ingest import LOAN_CONTENT, REF, last_loan_id, prepare_feed
+from riskloom.plans.ingest import LOAN_CONTENT, prepare_feed
 from riskloom.session import logged_job, stage
-from riskloom.sources.keyed import LOANS, KeyedTable
+from riskloom.sources.keyed import KeyedTable
+from riskloom.sources.loan_table import LOANS, REF, daily_loans, last_loan_id
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.batches import consume
 
@@ -33,17 +33,17 @@ def daily_ingest_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep ``loans`` current from the feed, one commit per batch; return the daily loans."""
-    book = Warehouse.for_job(spark, data_dir, target_dir)
-    last_id_before = last_loan_id(book) if book.note(_START_NOTE) is None else book.note(_START_NOTE)
 
-    def apply_batch(feed: DataFrame) -> None:
-        upsert = prepare_feed(book, feed)
-        upsert.notes[_START_NOTE] = last_id_before
-        upsert.publish(book)
+    def last_id_before(book: Warehouse) -> int:
+        return last_loan_id(book) if book.note(_START_NOTE) is None else book.note(_START_NOTE)
+
+    def apply_batch(book: Warehouse, feed: DataFrame) -> None:
+        book.publish(prepare_feed(book, feed).tables, notes={_START_NOTE: last_id_before(book)})
 
-    consume(book, FEED, "ingest", apply_batch, files_per_batch, interval)
-    prior_id = F.when(F.col("loan_id") <= last_id_before, F.col("loan_id")).alias("prior_loan_id")
-    return book.read("loans").where(is_daily()).select(REF, "loan_id", prior_id, *LOAN_CONTENT)
+    book = Warehouse.for_job(spark, data_dir, target_dir)
+    book = consume(book, FEED, "ingest", apply_batch, files_per_batch, interval)
+    prior_id = F.when(F.col("loan_id") <= last_id_before(book), F.col("loan_id")).alias("prior_loan_id")
+    return daily_loans(book).select(REF, "loan_id", prior_id, *LOAN_CONTENT)
 
 
 @logged_job("monthly disbursement stream")
@@ -59,17 +59,17 @@ def monthly_disbursement_stream(
     A correction replaces an amount and can move a loan between series, so the months that a batch
     changed are summed afresh rather than added to.
     """
-    book = Warehouse.for_job(spark, data_dir, target_dir)
 
-    def refresh() -> None:
+    def refresh(book: Warehouse) -> None:
         LOANS.refresh_summary(book, "monthly_totals", monthly_totals, period="loan_month")
 
-    def apply_batch(feed: DataFrame) -> None:
-        prepare_feed(book, feed).publish(book)
-        refresh()
+    def apply_batch(book: Warehouse, feed: DataFrame) -> None:
+        book.publish(prepare_feed(book, feed).tables)
+        refresh(book)
 
-    consume(book, FEED, "monthly_disbursement", apply_batch, files_per_batch, interval)
-    refresh()
+    book = Warehouse.for_job(spark, data_dir, target_dir)
+    book = consume(book, FEED, "monthly_disbursement", apply_batch, files_per_batch, interval)
+    refresh(book)
     return book.read("monthly_totals")
 
 
@@ -97,13 +97,13 @@ def ingest_monitor_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep ``feed_by_day`` current: applications, clients and late rows per day of delivery."""
-    warehouse = Warehouse.for_job(spark, data_dir, target_dir)
 
-    def apply_batch(feed: DataFrame) -> None:
+    def apply_batch(warehouse: Warehouse, feed: DataFrame) -> None:
         warehouse.publish({ARRIVALS.name: ARRIVALS.insert_new(warehouse, stage(_arrivals(feed)))})
         ARRIVALS.refresh_summary(warehouse, "feed_by_day", _daily_counts, period="received_on")
 
-    consume(warehouse, FEED, "monitor", apply_batch, files_per_batch, interval)
+    warehouse = Warehouse.for_job(spark, data_dir, target_dir)
+    warehouse = consume(warehouse, FEED, "monitor", apply_batch, files_per_batch, interval)
     if not warehouse.has("feed_by_day"):
-        apply_batch(warehouse.read(FEED).limit(0))
+        apply_batch(warehouse, warehouse.read(FEED).limit(0))
     return warehouse.read("feed_by_day")

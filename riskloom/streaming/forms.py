@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features import AT_APPLICATION
 from riskloom.functions.lending import OPERATING_THRESHOLD
-from riskloom.ml.bundles import APPLICATION_BUNDLE, load_bundle
-from riskloom.plans.scoring import check_forms, decide_forms
+from riskloom.ml.bundles import APPLICATION_BUNDLE
+from riskloom.plans.scoring import check_forms, decide_forms, load_policy
 from riskloom.session import logged_job, stage
 from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.warehouse import Warehouse
@@ -26,20 +25,23 @@ def score_applications_stream(
     threshold: float = OPERATING_THRESHOLD,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    saved_threshold: bool = False,
 ) -> DataFrame:
     """Decide each form exactly once, however late or often it arrives, into ``streamed_decisions``.
 
     Copies of a form share its submission day, so only that day's decisions have to be searched for it.
+    Each batch is decided by the bundle as it is saved by then, and with ``saved_threshold`` by its cutoff.
     """
-    warehouse = Warehouse.for_job(spark, data_dir, target_dir)
-    model = load_bundle(warehouse, bundle, AT_APPLICATION).model
 
-    def apply_batch(forms: DataFrame) -> None:
-        decided = decide_forms(check_forms(forms), model, threshold)
+    def apply_batch(warehouse: Warehouse, forms: DataFrame) -> None:
+        decided = decide_forms(check_forms(forms), *load_policy(warehouse, bundle, threshold, saved_threshold))
         decisions = stage(decided.selectExpr("form_id", "date(submitted_at) AS submitted_on", "decision", "score"))
         warehouse.publish({DECISIONS.name: DECISIONS.insert_new(warehouse, decisions)})
 
-    consume(warehouse, FORMS, "decisions", apply_batch, files_per_batch, interval)
+    warehouse = Warehouse.for_job(spark, data_dir, target_dir)
+    # An unusable bundle stops the job now rather than when the first form arrives.
+    load_policy(warehouse, bundle, threshold, saved_threshold)
+    warehouse = consume(warehouse, FORMS, "decisions", apply_batch, files_per_batch, interval)
     if not warehouse.has(DECISIONS.name):
-        apply_batch(warehouse.read(FORMS).limit(0))
+        apply_batch(warehouse, warehouse.read(FORMS).limit(0))
     return warehouse.read(DECISIONS.name)

@@ -97,7 +97,7 @@ def test_the_load_rounds_numbers_rows_and_quarantines_the_rest(spark, source, tm
 def test_a_rebuild_stopped_in_each_stage_ends_with_the_same_tables(spark, source, tmp_path):
     smooth, bumpy = str(tmp_path / "smooth"), str(tmp_path / "bumpy")
     workflows.rebuild_from_source(spark, source, smooth)
-    for commit_no, published in ((1, []), (2, sorted([*BOOK, "rejected_source_rows"]))):
+    for commit_no, published in ((1, []), (2, sorted([*BOOK, "displaced_loans", "rejected_source_rows"]))):
         with stop_at_commit(commit_no), pytest.raises(Stopped):
             workflows.rebuild_from_source(spark, source, bumpy)
         assert Warehouse(spark, bumpy).published == published

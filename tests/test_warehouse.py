@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from riskloom.session import shared_folder, small_frame
+from riskloom.session import freeing_staged_tables, map_concurrently, shared_folder, small_frame, stage
 from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.warehouse import Partitioned, Warehouse
 from tests.helpers import deliver, rows_of
@@ -47,6 +47,25 @@ def test_a_reader_keeps_its_snapshot(spark, tmp_path):
     assert (reader.read("numbers").count(), writer.read("numbers").count()) == (1, 2)
 
 
+def test_a_missing_old_commit_or_a_stray_file_changes_nothing(spark, tmp_path):
+    writer = Warehouse(spark, tmp_path / "original")
+    for size in (1, 2, 3):
+        writer.publish({"numbers": spark.range(size)})
+    copy = shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("*0000000[12].json*"))
+    Path(copy, "_commits", "99999999.json.bak").touch()
+    reader = Warehouse(spark, copy)
+    assert (reader.version, reader.read("numbers").count()) == (3, 3)
+
+
+def test_only_tables_staged_within_a_scope_are_freed(spark):
+    earlier = stage(spark.range(3))
+    before = set(Path(shared_folder(spark)).glob("staged-*"))
+    with freeing_staged_tables(spark):
+        map_concurrently(spark, stage, [earlier, stage(earlier)])
+        assert len(set(Path(shared_folder(spark)).glob("staged-*")) - before) == 3
+    assert set(Path(shared_folder(spark)).glob("staged-*")) == before and earlier.count() == 3
+
+
 def test_a_copied_folder_reads_its_own_files(spark, tmp_path):
     Warehouse(spark, tmp_path / "prêt original").publish({"numbers": spark.range(3)})
     copy = shutil.copytree(tmp_path / "prêt original", tmp_path / "backup")
