@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame
 
 from riskloom.plans import (
     adhoc,
+    appending,
     backtests,
     cleaning,
     dashboard,
+    experiments,
     explaining,
     importing,
     ingest,
     leakage,
     loading,
+    monitoring,
+    policy,
     preparation,
     profiling,
     quality,
@@ -34,16 +38,17 @@ from riskloom.plans import (
 from riskloom.session import build_session
 from riskloom.streaming import feed, forms
 
-_BOOK_MODULES = (cleaning, loading, importing, ingest, sampling, feed)
+_BOOK_MODULES = (cleaning, loading, importing, appending, ingest, sampling, feed)
 _REPORT_MODULES = (views, dashboard, adhoc, quality, profiling, leakage)
-_MODEL_MODULES = (preparation, training, releasing, backtests, scoring, forms, explaining, workflows)
+_MODEL_MODULES = (preparation, training, experiments, releasing, backtests, monitoring)
+_DECISION_MODULES = (scoring, forms, policy, explaining, workflows)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir, ...)``, by name."""
     return {
         name: member
-        for module in _BOOK_MODULES + _REPORT_MODULES + _MODEL_MODULES
+        for module in _BOOK_MODULES + _REPORT_MODULES + _MODEL_MODULES + _DECISION_MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and not name.startswith("_")
@@ -52,12 +57,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _reader(annotation: object) -> Callable[[str], object]:
-    """Turns an option's text into the annotated type; ``none`` stands for ``None`` where that is allowed."""
+    """Turns an option's text into the annotated type. Commas part a tuple, and ``none`` may stand for ``None``."""
     kind, *others = typing.get_args(annotation) or (annotation,)
 
     def value(text: str) -> object:
         if text == "none" and type(None) in others:
             return None
+        if typing.get_origin(annotation) is tuple:
+            return tuple(map(kind, text.split(",")))
         return date.fromisoformat(text) if kind is date else kind(text)
 
     return value
@@ -75,7 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
         annotations = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option, annotation = f"--{parameter.name.replace('_', '-')}", annotations[parameter.name]
-            if parameter.default is inspect.Parameter.empty:
+            # Without a target a job publishes to a scratch folder, which is of no use once the command has ended.
+            if parameter.default is inspect.Parameter.empty or parameter.name == "target_dir":
                 command.add_argument(option, required=True)
             elif annotation is bool:
                 command.add_argument(option, action="store_true")

@@ -5,6 +5,8 @@ import pytest
 from riskloom.plans import (
     adhoc,
     adhoc_sql,
+    appending,
+    appending_sql,
     backtests,
     backtests_sql,
     cleaning,
@@ -17,6 +19,10 @@ from riskloom.plans import (
     leakage_sql,
     loading,
     loading_sql,
+    monitoring,
+    monitoring_sql,
+    policy,
+    policy_sql,
     preparation,
     preparation_sql,
     profiling,
@@ -96,6 +102,10 @@ SQL_OF_JOB = {
     workflows.rebuild_from_source: workflows_sql.REBUILD_FROM_SOURCE,
     loading.historical_load: loading_sql.LOADED_BOOK,
     ingest.daily_ingest: ingest_sql.MERGED_LOANS,
+    appending.append_source_sheet: appending_sql.GROWN_BOOK,
+    monitoring.application_drift: monitoring_sql.APPLICATION_DRIFT,
+    monitoring.backtest_released_models: monitoring_sql.RELEASED_MODEL_METRICS,
+    policy.roll_out_threshold: policy_sql.ROLLED_OUT_DECISIONS,
 }
 
 each_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)

@@ -11,16 +11,27 @@ from tests.helpers import rows_of
 
 def test_options_get_the_types_of_the_jobs_parameters():
     arguments = ["daily_sampled_ingest", "--data-dir", "book", "--day", "2026-07-01", "--seed", "none"]
-    assert vars(cli.build_parser().parse_args(arguments)) == {
+    assert vars(cli.build_parser().parse_args([*arguments, "--target-dir", "out"])) == {
         "job": sampling.daily_sampled_ingest,
         "data_dir": "book",
-        "target_dir": None,
+        "target_dir": "out",
         "day": date(2026, 7, 1),
         "seed": None,
         "output": None,
     }
 
 
+def test_lists_of_settings_are_parted_by_commas():
+    arguments = ["tune_boosted_model", "--data-dir", "book", "--target-dir", "out", "--depths", "3,5"]
+    assert cli.build_parser().parse_args(arguments).depths == (3, 5)
+
+
+def test_a_writing_job_needs_a_target(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["daily_ingest", "--data-dir", "book"])
+    assert "required: --target-dir" in capsys.readouterr().err
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     for name in cli.jobs():

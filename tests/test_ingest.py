@@ -4,16 +4,30 @@ import hashlib
 import logging
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.ml.bundles import APPLICATION_BUNDLE
-from riskloom.plans import ingest, ingest_sql, sampling, scoring, views
+from riskloom.plans import appending, ingest, ingest_sql, sampling, scoring, views
+from riskloom.session import shared_folder, stage
+from riskloom.sources import loan_table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming import feed, feed_sql, forms, forms_sql
-from tests.helpers import NOON, Stopped, assert_matches_sql, deliver, loans, rows_of, stop_at_commit
+from tests.helpers import (
+    NOON,
+    Stopped,
+    assert_matches_sql,
+    deliver,
+    loans,
+    physical_plan,
+    rows_of,
+    settings,
+    sheet,
+    stop_at_commit,
+)
 from tests.odd_book import small_bundle
 
 TODAY = NOON.date()
@@ -77,7 +91,80 @@ def test_the_upsert_keeps_identity_and_can_be_repeated(spark, source, target):
     ingest.daily_ingest(spark, source, target)
     second = Warehouse(spark, target)
     assert all(rows_of(second.read(table)) == rows_of(first.read(table)) for table in first.published)
-    assert second.partitions("loans")["2024-05-01"] == first.partitions("loans")["2024-05-01"]
+    assert second.partitions("loans") == first.partitions("loans")
+
+
+def test_a_correction_reads_and_rewrites_only_the_partitions_of_its_loan(spark, source, target):
+    def rewritten_by(*arrivals):
+        before = Warehouse(spark, target).partitions("loans") or {}
+        ingest.daily_ingest(spark, deliver(source, daily_applications=arrivals), target)
+        after = Warehouse(spark, target).partitions("loans")
+        return {name for name in {*before, *after} if before.get(name) != after.get(name)}
+
+    yesterday = {"arrival_id": 1, "client_id": "B", "application_date": TODAY - timedelta(days=1)}
+    assert len(rewritten_by(yesterday, {"arrival_id": 2, "client_id": "B"})) == 4
+    book = Warehouse(spark, target)
+    corrected = loan_table.loans_corrected_by(book, stage(book.read("loans").where(f"loan_date = '{TODAY}'")))
+    read = [path for path in corrected.inputFiles() if target in path]
+    assert corrected.count() == 1 and [path.split("/")[-2] for path in read] == ["part=2026-06-01_10"]
+    assert len(loan_table.daily_loans(book).inputFiles()) == len(loan_table.historical_loans(book).inputFiles()) == 2
+
+    assert rewritten_by({"arrival_id": 3, "client_id": "B", "loan_amnt": 3}) == {"2026-06-01_10"}
+    assert rewritten_by({"arrival_id": 4, "client_id": "A"}) == {"2025-01-01", "2026-06-01_10"}
+    assert rows_of(Warehouse(spark, target).read("loans"), "loan_id") == [(3,), (7,), (8,), (9,)]
+
+
+def test_an_upsert_builds_on_loans_that_were_published_plainly(spark, source):
+    ingest.daily_ingest(spark, deliver(source, daily_applications=[{"arrival_id": 1, "client_id": "B"}]), source)
+    book = Warehouse(spark, source)
+    book.publish({"loans": book.read("loans").replace(3, 100, "loan_id")})
+    result = ingest.daily_ingest(spark, deliver(source, daily_applications=FIRST_DELIVERY), source)
+    assert rows_of(result, "loan_id", "outcome") == [(7, "updated"), (8, "updated"), (100, "untouched"), (101, "inserted")]
+
+
+def test_a_small_batch_never_shuffles_all_borrowers(spark, source):
+    many = [{"client_id": _ref(no)[:20]} for no in range(50_000)]
+    book = Warehouse(spark, deliver(source, customers=many, credit_bureau=many, daily_applications=FIRST_DELIVERY))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        triaged = physical_plan(ingest.triage(book.read("daily_applications"), book.read("customers")))
+        completed = physical_plan(views.with_borrower(book, book.read("loans"), how="left"))
+    for plan, n_tables in ((triaged, 1), (completed, 2)):
+        below_a_shuffle = [part.partition("FileScan")[0] for part in plan.split("Exchange hashpartitioning")]
+        assert sum("BroadcastHashJoin" in part and "LeftSemi" in part for part in below_a_shuffle) == n_tables
+
+
+def test_a_stream_sees_new_customers_survives_other_commits_and_frees_its_scratch(spark, source, monkeypatch):
+    deliver(source, daily_applications=[{"arrival_id": 1, "client_id": "B"}])
+    deliver(source, daily_applications=[{"arrival_id": 2, "client_id": "NEW"}])
+    staged_before = set(Path(shared_folder(spark)).glob("staged-*"))
+
+    def prepare_while_another_job_commits(book, rows):
+        if "customers" not in book.published:
+            other = Warehouse(spark, source)
+            other.publish({"customers": other.read("customers").replace("Ü", "NEW", "client_id")})
+        return ingest.prepare_feed(book, rows)
+
+    monkeypatch.setattr(feed, "prepare_feed", prepare_while_another_job_commits)
+    assert rows_of(feed.daily_ingest_stream(spark, source, source, files_per_batch=1), "client_id") == [("B",), ("NEW",)]
+    assert Warehouse(spark, source).read("rejected_feed_rows").count() == 0
+    assert set(Path(shared_folder(spark)).glob("staged-*")) == staged_before
+
+
+def test_each_further_sheet_is_appended_once_and_shows_in_the_views(spark, source, target, tmp_path):
+    deliver(source, raw_applications=sheet({"client_id": "B"}, {"city": "Bath"}, {"loan_amnt": -1}, {}))
+    with stop_at_commit(1, after=True), pytest.raises(Stopped):
+        appending.append_source_sheet(spark, source, target)
+    grown = rows_of(appending.append_source_sheet(spark, source, target), "loan_id", "is_new", "client_id", "city_id")
+    assert grown == [(3, False, "A", 1), (7, False, "A", 1), (8, True, "C2", 2), (9, True, "C4", 1)]
+
+    further = deliver(tmp_path / "further", raw_applications=sheet({"client_id": "C4"}, {"client_id": "Z", "city": "Bath"}))
+    added = appending.append_source_sheet(spark, source, target, further).where("is_new")
+    assert rows_of(added, "loan_id", "city_id") == [(10, 2)]
+    book = Warehouse(spark, target)
+    reasons = [reason for (reason,) in rows_of(book.read("rejected_source_rows"), "reasons")]
+    assert reasons == ["client_id:stored", "client_id:stored", "loan_amnt:invalid"]
+    assert len(set(rows_of(book.read("loans"), "application_ref"))) == spark.table("dashboard_aggregates").count() == 5
+    assert book.read("geo_summary").select("city", "n_loans").collect() == [("Aston", 3), ("Bath", 2)]
 
 
 def test_the_training_view_follows_an_upsert_into_its_book(spark, source):
