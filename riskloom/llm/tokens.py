@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.batches import ranges, slices, split_words
 
@@ -22,7 +25,25 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 BYTES_PER_CALL = 64 * 1024
 BYTES_PER_BATCH = 1024**2
 
-_PROBE = "  The quick\tfox's  12 Émails,\n\nsent (twice)!\r\nAre here . "
+# A run of Latin letters with any punctuation or digits after it, or else any other word.
+_WORD_PARTS = r"(?s)^(?:(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>(?:[!-@].*)?)|(?P<other>.*))$"
+_PROBE = "  The quick\tfox's  12 Émails,\n\nsent (twice)!\r\nGRÖßER voilà2 unbelievablest . "
+
+
+class _Ids(NamedTuple):
+    """The ids of several texts one after another, and how many each text has."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> _Ids:
+        ids, counts = [], []
+        for some in slices(texts, BYTES_PER_CALL):
+            encoded = encode(texts[some].to_pylist())
+            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
+            counts.append(np.fromiter(map(len, encoded), np.int64))
+        return cls(np.concatenate(ids), np.concatenate(counts))
 
 
 def default_tokenizer() -> Path:
@@ -57,32 +78,45 @@ def tokenize_pieces(
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, one after another, and how many each text has."""
-    ids, counts = [], []
-    for some in slices(texts, BYTES_PER_CALL):
-        encoded = [one.ids for one in tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        counts.append(np.fromiter(map(len, encoded), np.int64))
-    return np.concatenate(ids), np.concatenate(counts)
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> _Ids:
+    return _Ids.of(texts, lambda some: [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)])
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> _Ids:
+    """The same for single words, under a lower-case, byte-level tokenizer that splits where letters end.
+
+    Most of a tokenizer's time goes into normalizing and splitting. A run of Latin letters needs neither,
+    so each distinct run goes straight to the model, and only what is left takes the whole way.
+    """
+    parts = pc.extract_regex(words.cast(pa.string()), _WORD_PARTS)
+    runs = pc.utf8_lower(parts.field("letters")).dictionary_encode()
+    rests = pc.binary_join_element_wise(parts.field("tail"), parts.field("other"), "").dictionary_encode()
+    as_bytes = {code: ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(code))[0][0] for code in range(0x41, 0x100)}
+    merge = tokenizer.model.tokenize
+    of_runs = _Ids.of(runs.dictionary, lambda some: [[one.id for one in merge(run.translate(as_bytes))] for run in some])
+    ids, counts = map(np.concatenate, zip(of_runs, _encode(tokenizer, rests.dictionary)))
+    used = np.column_stack([runs.indices.to_numpy(), rests.indices.to_numpy() + len(runs.dictionary)])
+    starts = np.cumsum(counts) - counts
+    return _Ids(ids[ranges(starts[used.ravel()], counts[used.ravel()])], counts[used].sum(axis=1))
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    whole, by_word = (_encode(tokenizer, pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
-    return np.array_equal(whole, by_word)
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    by_word = _encode_words(tokenizer, pa.array(_PROBE.split()))
+    return np.array_equal(by_word.ids, _encode(tokenizer, pa.array([_PROBE])).ids)
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Runs of texts, each with its ids and the places where those of each text end.
 
-    A tokenizer that splits at white space and drops it gives a text the ids of its words. It is then
-    asked once per distinct word of the batch, which is about a tenth of all words.
+    A tokenizer that splits at white space and drops it gives a text the ids of its words. If a probe
+    shows that, only the distinct words of the batch are encoded, which are about a tenth of all.
     """
-    if _ignores_white_space(tokenizer):
-        units, uses, borders = split_words(texts)
+    if _works_word_by_word(tokenizer):
+        distinct, uses, borders = split_words(texts)
+        ids, counts = _encode_words(tokenizer, distinct)
     else:
-        units, uses, borders = texts.fill_null(""), np.arange(len(texts)), np.arange(len(texts) + 1)
-    ids, counts = _encode(tokenizer, units)
+        uses, borders = np.arange(len(texts)), np.arange(len(texts) + 1)
+        ids, counts = _encode(tokenizer, texts.fill_null(""))
     starts = np.cumsum(counts) - counts
     for some in slices(texts, BYTES_PER_BATCH):
         used = uses[borders[some.start] : borders[some.stop]]
