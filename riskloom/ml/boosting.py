@@ -19,7 +19,7 @@ from riskloom.ml.encoding import Encoder
 from riskloom.ml.splits import by_label
 from riskloom.ml.training_sets import TrainingSet
 from riskloom.ml.trees import LEAF
-from riskloom.session import collect_bounded, new_folder, shared_folder
+from riskloom.session import checkpoint, collect_bounded, new_folder
 
 N_TREES = 300
 MAX_NODES = 250_000
@@ -99,8 +99,7 @@ class Booster:
             by_label(1.0, positive_weight).alias("weight"),
             to_ml_vector(F.col("vector"), len(encoder.inputs)).alias("features"),
         )
-        # Once the shared folder is set, Spark ML checkpoints its running predictions there every ten trees.
-        shared_folder(encoded.sparkSession)
+        # Without the checkpoint, every task of 1,200 passes would carry the whole plan behind the examples.
         fitted = GBTClassifier(
             weightCol="weight",
             maxIter=self.n_trees,
@@ -108,7 +107,7 @@ class Booster:
             stepSize=self.learning_rate,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-        ).fit(examples)
+        ).fit(checkpoint(examples))
         grown = export_trees(encoded.sparkSession, fitted)
         # The root of a tree covers every row that the learner really saw.
         return BoostedModel(encoder, grown, int(grown["cover"][0, 1]), positive_weight)
