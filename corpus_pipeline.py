@@ -6,6 +6,7 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.llm.boilerplate import strip_boilerplate
 from riskloom.llm.language import fit_language_model, keep_identified
@@ -22,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats across its documents."""
-    return strip_boilerplate(docs, with_counts=False)
+    """Remove the lines that a source repeats across its documents, and count the characters anew."""
+    return strip_boilerplate(docs, with_counts=False).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
