@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,15 +43,17 @@ _BOOK_MODULES = (cleaning, loading, importing, appending, ingest, sampling, feed
 _REPORT_MODULES = (views, dashboard, adhoc, quality, profiling, leakage)
 _MODEL_MODULES = (preparation, training, experiments, releasing, backtests, monitoring)
 _DECISION_MODULES = (scoring, forms, policy, explaining, workflows)
+MODULES = _BOOK_MODULES + _REPORT_MODULES + _MODEL_MODULES + _DECISION_MODULES
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir, ...)``, by name."""
     return {
         name: member
-        for module in _BOOK_MODULES + _REPORT_MODULES + _MODEL_MODULES + _DECISION_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
+        and member.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -70,10 +73,10 @@ def _reader(annotation: object) -> Callable[[str], object]:
     return value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk analytics on Spark.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -92,8 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)

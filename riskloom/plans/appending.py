@@ -52,10 +52,9 @@ def _append(book: Warehouse, sheet: DataFrame, as_of: date, seed: int, note: str
     clients = book.read("customers").select("client_id").union(book.read("credit_bureau").select("client_id"))
     judged = judge_sheet(sheet, clients)
     (kept, n_added), last_id = kept_rows(judged), last_loan_id(book)
+    kept = with_backfilled_dates(kept, as_of, seed).withColumn("loan_id", F.col("loan_id") + last_id)
     # Row numbers start again in every sheet, so the reference is made from the loan's id instead.
-    loan_id = F.col("loan_id") + last_id
-    identity = {"loan_id": loan_id, REF: F.concat(F.lit("appended-"), loan_id.cast("string")), "created_at": F.lit(as_of)}
-    kept = with_backfilled_dates(kept, as_of, seed).withColumns(identity)
+    kept = kept.withColumns({REF: F.expr("'appended-' || loan_id"), "created_at": F.lit(as_of)})
     customers, cities = _with_cities(book, kept)
     loans = as_table(kept, "loans")
     additions = {

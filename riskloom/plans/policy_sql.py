@@ -17,7 +17,8 @@ ROLLED_OUT_DECISIONS = f"""
 SCORED_LOANS = f"""
     WITH known AS MATERIALIZED (
         SELECT * EXCLUDE (created_at)
-        FROM loans JOIN customers USING (client_id) JOIN credit_bureau USING (client_id) LEFT JOIN cities USING (city_id))
+        FROM loans JOIN customers USING (client_id) JOIN credit_bureau USING (client_id)
+        LEFT JOIN cities USING (city_id))
     SELECT loan_id, score, loan_status, data_source, loan_amnt::DOUBLE AS amount,
            coalesce(amount * loan_int_rate * loan_term_months / 1200, 0) AS interest
     FROM known JOIN ({released_scores("known", "loan_id")}) USING (loan_id)

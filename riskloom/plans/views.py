@@ -68,7 +68,9 @@ def labelled_rows(book: Warehouse, country: bool = True, spread: bool = False, a
     return historical_rows(book, country, spread, also).where(is_labelled())
 
 
-def with_reporting_columns(rows: DataFrame, columns: Sequence[str] = REPORTING_COLUMNS, lazy: bool = False) -> DataFrame:
+def with_reporting_columns(
+    rows: DataFrame, columns: Sequence[str] = REPORTING_COLUMNS, lazy: bool = False
+) -> DataFrame:
     """Add the reporting view's aggregates to rows of the training view.
 
     As windows they would push the whole book through a handful of tasks, one per decade, grade or

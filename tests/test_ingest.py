@@ -119,7 +119,7 @@ def test_an_upsert_builds_on_loans_that_were_published_plainly(spark, source):
     book = Warehouse(spark, source)
     book.publish({"loans": book.read("loans").replace(3, 100, "loan_id")})
     result = ingest.daily_ingest(spark, deliver(source, daily_applications=FIRST_DELIVERY), source)
-    assert rows_of(result, "loan_id", "outcome") == [(7, "updated"), (8, "updated"), (100, "untouched"), (101, "inserted")]
+    assert rows_of(result, "loan_id", "prior_loan_id") == [(7, 7), (8, 8), (100, 100), (101, None)]
 
 
 def test_a_small_batch_never_shuffles_all_borrowers(spark, source):
@@ -145,7 +145,8 @@ def test_a_stream_sees_new_customers_survives_other_commits_and_frees_its_scratc
         return ingest.prepare_feed(book, rows)
 
     monkeypatch.setattr(feed, "prepare_feed", prepare_while_another_job_commits)
-    assert rows_of(feed.daily_ingest_stream(spark, source, source, files_per_batch=1), "client_id") == [("B",), ("NEW",)]
+    accepted = feed.daily_ingest_stream(spark, source, source, files_per_batch=1)
+    assert rows_of(accepted, "client_id") == [("B",), ("NEW",)]
     assert Warehouse(spark, source).read("rejected_feed_rows").count() == 0
     assert set(Path(shared_folder(spark)).glob("staged-*")) == staged_before
 
@@ -157,7 +158,8 @@ def test_each_further_sheet_is_appended_once_and_shows_in_the_views(spark, sourc
     grown = rows_of(appending.append_source_sheet(spark, source, target), "loan_id", "is_new", "client_id", "city_id")
     assert grown == [(3, False, "A", 1), (7, False, "A", 1), (8, True, "C2", 2), (9, True, "C4", 1)]
 
-    further = deliver(tmp_path / "further", raw_applications=sheet({"client_id": "C4"}, {"client_id": "Z", "city": "Bath"}))
+    rows = sheet({"client_id": "C4"}, {"client_id": "Z", "city": "Bath"})
+    further = deliver(tmp_path / "further", raw_applications=rows)
     added = appending.append_source_sheet(spark, source, target, further).where("is_new")
     assert rows_of(added, "loan_id", "city_id") == [(10, 2)]
     book = Warehouse(spark, target)

@@ -51,7 +51,7 @@ def test_a_missing_old_commit_or_a_stray_file_changes_nothing(spark, tmp_path):
     writer = Warehouse(spark, tmp_path / "original")
     for size in (1, 2, 3):
         writer.publish({"numbers": spark.range(size)})
-    copy = shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("*0000000[12].json*"))
+    copy = shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("*0[12].json*"))
     Path(copy, "_commits", "99999999.json.bak").touch()
     reader = Warehouse(spark, copy)
     assert (reader.version, reader.read("numbers").count()) == (3, 3)
