@@ -84,8 +84,11 @@ def _is_boilerplate(line_hash: Column) -> Column:
     """Binary search in the host's sorted list, which keeps long pages of long lists from taking quadratic time."""
     listed = F.col("boilerplate")
     steps = F.expr("transform(sequence(int(log2(array_size(boilerplate))), 0, -1), bit -> shiftleft(1, bit))")
-    at = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step) <= line_hash, at + step).otherwise(at))
-    return F.get(listed, at).eqNullSafe(line_hash)
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(listed, at + step) <= line_hash, at + step).otherwise(at)
+
+    return F.get(listed, F.aggregate(steps, F.lit(0), advance)).eqNullSafe(line_hash)
 
 
 WITHOUT_BOILERPLATE_SQL = r"""

@@ -84,8 +84,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """
     places = stage(turns.select("conv_id", "place", F.lit(1).alias("n")).distinct())
     numbered = running_totals(places, ["conv_id"], "place", ["n"])
-    halves = ("low", "high")
-    terms = {half: F.xxhash64(F.lit(half), "n_cum", "place.role", "place.digest").cast("decimal(20)") for half in halves}
+    halves, placed_turn = ("low", "high"), ("n_cum", "place.role", "place.digest")
+    terms = {half: F.xxhash64(F.lit(half), *placed_turn).cast("decimal(20)") for half in halves}
     summed = running_totals(stage(numbered.withColumns(terms)), ["conv_id"], "n_cum", halves)
     prefix = [F.col(total).alias(name) for total, name in zip(("n_cum", "low_cum", "high_cum"), _PREFIX)]
     return stage(summed.select("conv_id", "place", *prefix, F.expr("n_cum = n_total AS is_whole")))

@@ -195,9 +195,9 @@ def _nearest(references: Sequence[Reference]) -> Column:
             _jensen_shannon(with_other_words(common), with_other_words(reference.shares)).alias("word_distance"),
         )
 
-    known = F.array(
-        *[F.struct(*map(F.lit, (lang, classes, list(common), list(common.values())))) for lang, classes, common in references]
-    ).cast("array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>")
+    fields = [(lang, classes, list(common), list(common.values())) for lang, classes, common in references]
+    known = F.array(*[F.struct(*map(F.lit, values)) for values in fields])
+    known = known.cast("array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>")
     ranked = F.transform(
         F.transform(known, distances), lambda to, no: F.struct(to.char_distance + to.word_distance, no, to.alias("to"))
     )

@@ -43,7 +43,8 @@ def pack_pieces(
         slots, ranks = plan.value, ranks.to_numpy()
         first_rank, length, first_sequence, copies, offset = slots[:, np.searchsorted(slots[0], ranks, "right") - 1]
         sequence, copy = np.divmod(ranks - first_rank, copies)
-        return pa.StructArray.from_arrays([first_sequence + sequence, offset + copy * length], ["sequence_id", "offset"])
+        places = {"sequence_id": first_sequence + sequence, "offset": offset + copy * length}
+        return pa.record_batch(places).to_struct_array()
 
     placed = number_rows(rows, ["length", "draw", "row_id"], "rank").rows.withColumn("place", place("rank"))
     return restore(placed, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))

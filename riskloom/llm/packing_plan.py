@@ -84,7 +84,8 @@ def optimal_configurations(sizes: list[int], demands: list[int], capacity: int)
             if worth.max() <= 1 + TOLERANCE:
                 break
             direction = inverse @ offers[worth.argmax()]
-            leaving = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > TOLERANCE).argmin()
+            shrinking = np.flatnonzero(direction > TOLERANCE)
+            leaving = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
             amount, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
             amounts -= amount * direction
             inverse -= np.outer(direction, row)

@@ -130,8 +130,8 @@ def _tiles(members: DataFrame) -> GroupedData:
     dealt = dealt.withColumn("partner", F.expr("explode(sequence(0, n_blocks - 1))"))
     dealt = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     # Tiles are light in bytes and heavy in work, so their partitions must not be merged by size.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.drop("n_blocks", "partner").repartition(n_tasks, "group", "low", "high").groupBy("group", "low", "high")
+    n_tasks, tile = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("group", "low", "high")
+    return dealt.drop("n_blocks", "partner").repartition(n_tasks, *tile).groupBy(*tile)
 
 
 def _candidate_forest(nodes: DataFrame, rule: Similarity) -> DataFrame:

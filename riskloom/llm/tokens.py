@@ -62,7 +62,8 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file or default_tokenizer()).read_text("utf-8"))
+    path = Path(tokenizer_file or default_tokenizer())
+    definition = docs.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the tokenizer's own threads would only compete with other tasks.
@@ -91,10 +92,13 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> _Ids:
     parts = pc.extract_regex(words.cast(pa.string()), _WORD_PARTS)
     runs = pc.utf8_lower(parts.field("letters")).dictionary_encode()
     rests = pc.binary_join_element_wise(parts.field("tail"), parts.field("other"), "").dictionary_encode()
-    as_bytes = {code: ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(code))[0][0] for code in range(0x41, 0x100)}
-    merge = tokenizer.model.tokenize
-    of_runs = _Ids.of(runs.dictionary, lambda some: [[one.id for one in merge(run.translate(as_bytes))] for run in some])
-    ids, counts = map(np.concatenate, zip(of_runs, _encode(tokenizer, rests.dictionary)))
+    byte_level, merge = ByteLevel(add_prefix_space=False), tokenizer.model.tokenize
+    as_bytes = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(ord("a"), ord("ÿ") + 1)}
+
+    def merged(some: list[str]) -> list[list[int]]:
+        return [[token.id for token in merge(run.translate(as_bytes))] for run in some]
+
+    ids, counts = map(np.concatenate, zip(_Ids.of(runs.dictionary, merged), _encode(tokenizer, rests.dictionary)))
     used = np.column_stack([runs.indices.to_numpy(), rests.indices.to_numpy() + len(runs.dictionary)])
     starts = np.cumsum(counts) - counts
     return _Ids(ids[ranges(starts[used.ravel()], counts[used.ravel()])], counts[used].sum(axis=1))

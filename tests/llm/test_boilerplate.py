@@ -34,7 +34,8 @@ def test_a_line_goes_only_where_its_share_of_pages_exceeds_the_ratio(spark):
 
 
 def test_hosts_come_from_urls_and_other_origins_stay(spark):
-    hosts = {"HTTPS://me@A.example:1/x@y": "a.example", "http://[::1]:80": "[::1]", "Books": "Books", "": "", None: None}
+    hosts = {"HTTPS://me@A.example:1/x@y": "a.example", "http://[::1]:80": "[::1]"}
+    hosts |= {name: name for name in ("Books", "", None)}
     origins = table(spark, [(origin,) for origin in hosts], "origin string")
     assert dict(origins.select("origin", boilerplate.host_of(F.col("origin"))).collect()) == hosts
 

@@ -93,7 +93,8 @@ def test_the_filter_drops_texts_without_a_main_language_and_runs_the_network_onc
 def test_nothing_to_learn_from(spark):
     blank = language.fit_language_model(documents(spark, []))
     assert language.identify_language(documents(spark, []), blank).collect() == []
-    assert rows_of(language.identify_language(documents(spark, [(1, "a")]), blank), "lang_pred", "score") == [("und", 0)]
+    identified = language.identify_language(documents(spark, [(1, "a")]), blank)
+    assert rows_of(identified, "lang_pred", "score") == [("und", 0)]
 
 
 def test_accuracy_on_held_out_documents(spark, medium_book):

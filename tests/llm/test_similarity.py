@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import minhash, similarity
+from riskloom.llm import minhash, sieve, similarity
 from riskloom.llm.components import connected_components
+from riskloom.session import stage
 from tests.llm.helpers import (
     assert_carries_clashing_columns,
     documents,
@@ -91,7 +92,8 @@ def test_hot_groups_chains_and_odd_rows_against_all_pairs(spark):
     texts += [f"{passage} {prose(seed, 50)}" for seed in range(30)]
     texts += [_numbers(start, start + 104) for start in range(0, 200, 10)]
     # Exactly at the threshold, and just below it.
-    texts += [_numbers(1000, 1084), _numbers(1000, 1104), _numbers(2000, 2083), _numbers(2000, 2104), "a b", "A\tb", "a"]
+    texts += [_numbers(1000, 1084), _numbers(1000, 1104), _numbers(2000, 2083), _numbers(2000, 2104)]
+    texts += ["a b", "A\tb", "a"]
     rows = [*enumerate(texts, 100), *odd_rows(0), (None, original), (50, _edited(prose("long", 60_000), 0, 300))]
     docs = with_clashing_columns(documents(spark, rows))
     found = similarity.similarity_join(docs, similarity.Similarity(block_nodes=16)).collect()
@@ -118,3 +120,12 @@ def test_settings_out_of_range_are_refused():
 def test_the_supplied_documents_against_all_pairs(spark, small_book):
     rows = [tuple(row.values()) for row in query(small_book, "SELECT doc_id, text FROM documents")]
     assert Counter(map(tuple, similarity.similar_documents(spark, small_book).collect())) == _all_pairs(rows)
+
+
+def test_the_sieve_lets_every_key_and_few_others_through(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    wanted = stage(rows.where("key IS NULL OR key % 10 = 0"))
+    passed = rows.where(sieve.might_be_in(wanted, ["key"]))
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 2_000 + 0.02 * 18_000
+    monkeypatch.setattr(sieve, "MAX_WORDS", 10)
+    assert rows.where(sieve.might_be_in(wanted, ["key"])).count() == 20_000
