@@ -11,7 +11,7 @@ def _cells(rows: str, period: str) -> str:
     return " UNION ALL ".join(
         f"SELECT {period} AS week_start, '{name}' AS feature, NULL::DOUBLE AS number, {name} AS text FROM {rows}"
         if name in CATEGORICAL
-        else f"SELECT {period}, '{name}', nullif({name}::DOUBLE, 'NaN'), NULL FROM {rows}"
+        else f"SELECT {period}, '{name}', IF(isnan({name}::DOUBLE), NULL, {name}::DOUBLE), NULL FROM {rows}"
         for name in features_of(AT_APPLICATION)
     )
 
