@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import DEFAULT_SEED, uniform
 from riskloom.llm.adam import minimize
+from riskloom.llm.batches import use_small_batches
 from riskloom.llm.columns import bind, carry, restore
 from riskloom.llm.tables import held_out, read_documents, read_table
 from riskloom.llm.word_vectors import learn_word_vectors, pool
@@ -132,6 +133,7 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
             return pa.array(np.full(len(texts), 0.5))
         return pa.array(sigmoid(model.network.logits(pool(model.word_vectors, texts)) / model.temperature))
 
+    use_small_batches(docs.sparkSession)
     rows = bind(carry(docs, text=F.col("text")), score=score("text"))
     return restore(rows, score=F.col("score"), predicted=(F.col("score") >= min_score).cast("int"))
 

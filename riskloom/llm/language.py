@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import DEFAULT_SEED, uniform
 from riskloom.llm import recurrent
-from riskloom.llm.batches import bytes_and_offsets, ranges
+from riskloom.llm.batches import bytes_and_offsets, ranges, use_small_batches
 from riskloom.llm.columns import bind, carry, restore
 from riskloom.llm.tables import held_out, read_documents
 from riskloom.operators.joins import look_up
@@ -100,6 +100,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array([UNDETERMINED, *model.languages]).take(chances.argmax(axis=1))
         return pa.StructArray.from_arrays([names, pa.array(chances.max(axis=1))], ["lang_pred", "score"])
 
+    use_small_batches(docs.sparkSession)
     rows = bind(carry(docs, text=F.col("text")), found=predict("text"))
     return restore(rows, lang_pred=F.col("found.lang_pred"), score=F.col("found.score"))
 

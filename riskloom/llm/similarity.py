@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import minhash
+from riskloom.llm.batches import use_small_batches
 from riskloom.llm.columns import carry, restore
 from riskloom.llm.components import connected_components
 from riskloom.llm.sieve import might_be_in
@@ -84,6 +85,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _memberships(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Per row: its key, ``n_links``, and the key of the ``leader`` of its class."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     rows = stage(texts.select(*_ROW_KEY, _sketch(rule.shingle_words).alias("set")).select(*_ROW_KEY, "set.*"))
     own_key = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *_ROW_KEY)

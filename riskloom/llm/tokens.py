@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from riskloom.llm.batches import ranges, slices, split_words
+from riskloom.llm.batches import ranges, slices, split_words, use_small_batches
 
 CAPACITY = 4096
 END_ID = 1
@@ -24,6 +24,7 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 
 BYTES_PER_CALL = 64 * 1024
 BYTES_PER_BATCH = 1024**2
+MAX_REMEMBERED_RUNS = 500_000
 
 # A run of Latin letters with any punctuation or digits after it, or else any other word.
 _WORD_PARTS = r"(?s)^(?:(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>(?:[!-@].*)?)|(?P<other>.*))$"
@@ -38,13 +39,20 @@ class _Ids(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> _Ids:
-        ids, counts = [], []
+        ids, counts = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
         for some in slices(texts, BYTES_PER_CALL):
             encoded = encode(texts[some].to_pylist())
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
             counts.append(np.fromiter(map(len, encoded), np.int64))
         return cls(np.concatenate(ids), np.concatenate(counts))
 
+    def then(self, others: _Ids) -> _Ids:
+        return _Ids(*map(np.concatenate, zip(self, others)))
+
+    def take(self, indexes: np.ndarray) -> _Ids:
+        starts, counts = np.cumsum(self.counts) - self.counts, self.counts[indexes]
+        return _Ids(self.ids[ranges(starts[indexes], counts)], counts)
+
 
 def default_tokenizer() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -66,66 +74,71 @@ def tokenize_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = _Encoder(definition.value)
         for batch in batches:
-            for some, ids, text_ends in _encode_texts(tokenizer, batch["text"]):
+            for some, ids, text_ends in encoder.encode_texts(batch["text"]):
                 ends = text_ends + np.arange(1, len(text_ends) + 1)
                 yield _pieces(batch["doc_id"][some], np.insert(ids, text_ends, end_id), ends, capacity)
+            pa.default_memory_pool().release_unused()
 
+    use_small_batches(docs.sparkSession)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> _Ids:
-    return _Ids.of(texts, lambda some: [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)])
+class _Encoder:
+    """A task's tokenizer, with a shortcut for lower-case, byte-level ones that split where letters end.
 
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> _Ids:
-    """The same for single words, under a lower-case, byte-level tokenizer that splits where letters end.
-
-    Most of a tokenizer's time goes into normalizing and splitting. A run of Latin letters needs neither,
-    so each distinct run goes straight to the model, and only what is left takes the whole way.
+    Such a tokenizer gives a text the ids of its words, and spends most of its time on normalizing and
+    splitting. A run of Latin letters needs neither, so each new one goes straight to the model and is
+    remembered; only what is left of the distinct words takes the whole way. The shortcut is taken only
+    if it gives the same ids for a probe.
     """
-    parts = pc.extract_regex(words.cast(pa.string()), _WORD_PARTS)
-    runs = pc.utf8_lower(parts.field("letters")).dictionary_encode()
-    rests = pc.binary_join_element_wise(parts.field("tail"), parts.field("other"), "").dictionary_encode()
-    byte_level, merge = ByteLevel(add_prefix_space=False), tokenizer.model.tokenize
-    as_bytes = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(ord("a"), ord("ÿ") + 1)}
-
-    def merged(some: list[str]) -> list[list[int]]:
-        return [[token.id for token in merge(run.translate(as_bytes))] for run in some]
-
-    ids, counts = map(np.concatenate, zip(_Ids.of(runs.dictionary, merged), _encode(tokenizer, rests.dictionary)))
-    used = np.column_stack([runs.indices.to_numpy(), rests.indices.to_numpy() + len(runs.dictionary)])
-    starts = np.cumsum(counts) - counts
-    return _Ids(ids[ranges(starts[used.ravel()], counts[used.ravel()])], counts[used].sum(axis=1))
 
-
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    by_word = _encode_words(tokenizer, pa.array(_PROBE.split()))
-    return np.array_equal(by_word.ids, _encode(tokenizer, pa.array([_PROBE])).ids)
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Runs of texts, each with its ids and the places where those of each text end.
-
-    A tokenizer that splits at white space and drops it gives a text the ids of its words. If a probe
-    shows that, only the distinct words of the batch are encoded, which are about a tenth of all.
-    """
-    if _works_word_by_word(tokenizer):
-        distinct, uses, borders = split_words(texts)
-        ids, counts = _encode_words(tokenizer, distinct)
-    else:
-        uses, borders = np.arange(len(texts)), np.arange(len(texts) + 1)
-        ids, counts = _encode(tokenizer, texts.fill_null(""))
-    starts = np.cumsum(counts) - counts
-    for some in slices(texts, BYTES_PER_BATCH):
-        used = uses[borders[some.start] : borders[some.stop]]
-        last_uses = borders[some.start + 1 : some.stop + 1] - borders[some.start] - 1
-        yield some, ids[ranges(starts[used], counts[used])], np.cumsum(counts[used])[last_uses]
+    def __init__(self, definition: str) -> None:
+        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        byte_level = ByteLevel(add_prefix_space=False)
+        self._as_bytes = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(ord("a"), ord("ÿ") + 1)}
+        self._forget_runs()
+        by_word, whole = self._encode_words(pa.array(_PROBE.split())), _Ids.of(pa.array([_PROBE]), self._encode)
+        self._has_shortcut = np.array_equal(by_word.ids, whole.ids)
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Slices of the texts, each with its ids and the places where those of each text end."""
+        if self._has_shortcut:
+            distinct, uses, borders = split_words(texts)
+            units = self._encode_words(distinct)
+        else:
+            uses, borders = np.arange(len(texts)), np.arange(len(texts) + 1)
+            units = _Ids.of(texts.fill_null(""), self._encode)
+        for some in slices(texts, BYTES_PER_BATCH):
+            ids, counts = units.take(uses[borders[some.start] : borders[some.stop]])
+            yield some, ids, np.cumsum(counts)[borders[some.start + 1 : some.stop + 1] - borders[some.start] - 1]
+
+    def _encode_words(self, words: pa.Array) -> _Ids:
+        if len(self._runs) > MAX_REMEMBERED_RUNS:
+            self._forget_runs()
+        parts, n_known = pc.extract_regex(words.cast(pa.string()), _WORD_PARTS), len(self._runs)
+        runs = pa.concat_arrays([self._runs, pc.utf8_lower(parts.field("letters"))]).dictionary_encode()
+        self._runs, self._run_ids = runs.dictionary, self._run_ids.then(_Ids.of(runs.dictionary[n_known:], self._merge))
+        rests = pc.binary_join_element_wise(parts.field("tail"), parts.field("other"), "").dictionary_encode()
+        used = np.column_stack([runs.indices[n_known:].to_numpy(), rests.indices.to_numpy() + len(self._runs)])
+        ids, counts = self._run_ids.then(_Ids.of(rests.dictionary, self._encode)).take(used.ravel())
+        return _Ids(ids, counts[::2] + counts[1::2])
+
+    def _forget_runs(self) -> None:
+        self._runs = pa.array([], pa.string())
+        self._run_ids = _Ids.of(self._runs, self._merge)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merge(self, runs: list[str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(run.translate(self._as_bytes))] for run in runs]
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.llm.batches import use_small_batches
 from riskloom.llm.tables import read_table
 from riskloom.llm.warc_format import Span, record_bytes, scan, sha1_label
 from riskloom.operators.joins import look_up
@@ -76,6 +77,7 @@ def write_archives(
     )
     rows = look_up(rows, stage(shared.drop("n_pages")), on=["digest"], row_id="page_id", how="left")
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    use_small_batches(pages.sparkSession)
     written = rows.mapInArrow(partial(_write_partition, files.root, date, compress), "n_records bigint")
     return written.agg(F.sum("n_records")).first()[0] or 0
 

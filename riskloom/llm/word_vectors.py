@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.randomness import DEFAULT_SEED
-from riskloom.llm.batches import bytes_and_offsets, slices
+from riskloom.llm.batches import bytes_and_offsets, slices, use_small_batches
 
 N_SLOTS = 2**15
 N_DIMENSIONS = 32
@@ -75,6 +75,7 @@ def learn_word_vectors(docs: DataFrame, seed: int = DEFAULT_SEED) -> np.ndarray:
         used = np.flatnonzero(n_uses)
         yield pa.record_batch([used, n_uses[used], *sums.reshape(N_SLOTS, -1)[used].T], names)
 
+    use_small_batches(docs.sparkSession)
     partial_sums = docs.select("text").mapInArrow(add_up, ", ".join(f"{name} bigint" for name in names))
     totals = partial_sums.groupBy("slot").sum(*names[1:]).toArrow()
     table = np.zeros((N_SLOTS, 1 + N_DIMENSIONS))
