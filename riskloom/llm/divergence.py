@@ -17,9 +17,8 @@ from riskloom.llm.columns import WORD, bind, carry, restore, words
 from riskloom.llm.tables import read_documents
 from riskloom.session import collect_bounded
 
-# The classes of the characters that are left once spaces and small letters are counted. They do not overlap.
+# The classes of characters besides white space and small letters. They do not overlap.
 RARER_CLASSES = {
-    "break": r"[\x09-\x0D]",
     "capital": r"\p{Lu}",
     "caseless": r"[\p{Lo}\p{Lm}\p{Lt}\p{M}]",
     "digit": r"\p{N}",
@@ -50,29 +49,28 @@ def language_references(
     docs: DataFrame, n_common: int = N_COMMON_WORDS, min_words: int = MIN_REFERENCE_WORDS
 ) -> list[Reference]:
     """Count all texts by ``lang``, null included. A language needs ``min_words`` words to be a reference."""
-    occurrences = docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
-    counts = occurrences.groupBy("lang", "word").count()
+    rows = _with_words_and_classes(docs.select("lang", "text"))
+    # A text's totals are added up along with its words, under names that no word can have.
+    totals = F.array_append("classes", F.size("words"))
+    names = [f" {name}" for name in (*CLASSES, "words")]
+    entries = F.arrays_zip(F.concat(F.lit(names), "words").alias("word"), totals.alias("n"))
+    counts = rows.select("lang", F.inline(entries)).groupBy("lang", "word").agg(F.expr("sum(coalesce(n, 1)) AS count"))
+
     # Each task passes on only its own commonest words, so no language's vocabulary meets in one task.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.withColumn("place", place).where(F.col("place") <= n_common)
-    parts = (
-        common.select("lang", F.struct("word", "count").alias("common"))
-        .unionByName(counts.select("lang", "count"), allowMissingColumns=True)
-        .unionByName(_with_classes(docs.select("lang", "text")).select("lang", "classes"), allowMissingColumns=True)
-    )
-    totals = parts.groupBy("lang").agg(
-        F.sum("count").alias("n_words"),
-        F.sort_array(F.collect_list("common")).alias("common"),
-        F.array(*[F.sum(F.col("classes")[no]) for no in range(len(CLASSES))]).alias("classes"),
+    order = Window.partitionBy("lang").orderBy(~F.col("word").startswith(" "), F.desc("count"), "word")
+    languages = (
+        counts.withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= len(names) + n_common)
+        .groupBy("lang")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
+        .where(F.col("counts")[" words"] >= max(min_words, 1))
     )
-    references = [
-        Reference(
-            row["lang"],
-            [count / sum(row["classes"]) for count in row["classes"]],
-            {entry["word"]: entry["count"] / row["n_words"] for entry in row["common"]},
-        )
-        for row in collect_bounded(totals.where(F.col("n_words") >= min_words), MAX_LANGUAGES, "languages")
-    ]
+    references = []
+    for row in collect_bounded(languages, MAX_LANGUAGES, "languages"):
+        common = dict(sorted(row["counts"]))
+        *classes, n_words = (common.pop(name) for name in names)
+        word_shares = {word: count / n_words for word, count in common.items()}
+        references.append(Reference(row["lang"], [count / sum(classes) for count in classes], word_shares))
     return sorted(references, key=lambda reference: (reference.lang is None, reference.lang))
 
 
@@ -94,9 +92,9 @@ def apply_quality_rules(
     A null text counts as empty. The nearest reference has the least sum of distances, the earlier one
     on a tie; the row's own ``lang`` plays no part. The results replace columns of their names.
     """
-    rows = _with_classes(carry(docs, text=F.col("text")))
+    rows = _with_words_and_classes(carry(docs, text=F.col("text")))
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD))
-    rows = _with_repeats(bind(bind(rows, lines=lines), words=words(F.col("text"))))
+    rows = bind(_with_repeats(rows), lines=lines)
     n_words, count_of = F.size("words").cast("bigint"), {name: F.col("classes")[no] for no, name in enumerate(CLASSES)}
     rows = _with_common_words(rows, sorted({word for reference in references for word in reference.word_shares}))
     rows = bind(rows, nearest=F.when(n_words >= max(min_words, 1), _nearest(references)))
@@ -109,7 +107,7 @@ def apply_quality_rules(
     return restore(
         rows,
         n_words=n_words,
-        word_chars=sum(count for name, count in count_of.items() if name not in ("space", "break")).cast("bigint"),
+        word_chars=sum(count for name, count in count_of.items() if name != "space").cast("bigint"),
         n_symbols=count_of["symbol"].cast("bigint"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
         n_repeat_words=F.col("n_repeat_words"),
@@ -127,14 +125,15 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs.select("doc_id", "text"), language_references(docs)).drop("text")
 
 
-def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add ``classes``. The two large classes are removed first, so the others are sought in a short rest."""
+def _with_words_and_classes(rows: DataFrame) -> DataFrame:
+    """Add ``words`` and ``classes``. The two large classes are removed first, by the cheapest pattern."""
     text = F.coalesce("text", F.lit(""))
-    rows = bind(rows, unspaced=F.replace(text, F.lit(" ")))
-    rows = bind(rows, rest=F.regexp_replace("unspaced", r"\p{Ll}+", ""), n_unspaced=F.length("unspaced"))
+    rest = F.regexp_replace(F.regexp_replace(text, "[ a-z]+", ""), r"[\s\p{Ll}]+", "")
+    rows = bind(rows, words=words(text), rest=rest)
+    rows = bind(rows, word_chars=F.length(F.array_join("words", "")))
     counts = [
-        F.length(text) - F.col("n_unspaced"),
-        F.col("n_unspaced") - F.length("rest"),
+        F.length(text) - F.col("word_chars"),
+        F.col("word_chars") - F.length("rest"),
         *[F.length("rest") - F.length(F.regexp_replace("rest", f"{one}+", "")) for one in RARER_CLASSES.values()],
         F.length(F.regexp_replace("rest", f"[{''.join(RARER_CLASSES.values())}]+", "")),
     ]
@@ -142,20 +141,41 @@ def _with_classes(rows: DataFrame) -> DataFrame:
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. Sorting the three-word windows puts equal ones side by side."""
-    n_windows = F.size("words") - 2
-    parts = [F.slice("words", start, n_windows).alias(name) for start, name in enumerate("abc", start=1)]
-    windows = F.arrays_zip(*parts, F.sequence(F.lit(1), n_windows).alias("at"))
-    rows = bind(rows, windows=F.when(n_windows > 1, F.sort_array(windows)))
-    covered = """
-        flatten(transform(
-            filter(
-                sequence(1, array_size(windows) - 1),
-                i -> windows[i].c = windows[i - 1].c AND windows[i].b = windows[i - 1].b
-                    AND windows[i].a = windows[i - 1].a),
-            i -> sequence(windows[i].at, windows[i].at + 2) || sequence(windows[i - 1].at, windows[i - 1].at + 2)))
+    """Add ``n_repeat_words``. Sorting the three-word windows puts equal ones side by side.
+
+    Strings are slow to sort. So each window is first a number, with a hash in its upper half and its
+    start in the lower, and only the windows whose hash recurs are then sorted by their words.
     """
-    return bind(rows, n_repeat_words=F.expr(f"bigint(coalesce(array_size(array_distinct({covered})), 0))"))
+    steps = {
+        "hashes": "transform(words, word -> xxhash64(word))",
+        "unsorted": """
+            transform(slice(hashes, 1, greatest(size(hashes) - 2, 0)),
+                (hash, at) -> coalesce(((hash ^ (hashes[at + 1] >> 11) ^ (hashes[at + 2] >> 23)) << 32) | at, 0L))
+        """,
+        "keys": "sort_array(unsorted)",
+        "suspects": f"""
+            array_distinct(flatten(transform({_equal_to_previous("keys", "shiftright({}, 32)")},
+                i -> array(int(keys[i] & {2**32 - 1}), int(keys[i - 1] & {2**32 - 1})))))
+        """,
+        "windows": """
+            sort_array(transform(suspects,
+                at -> named_struct('gram', concat_ws(' ', words[at], words[at + 1], words[at + 2]), 'at', at)))
+        """,
+        "covered": f"""
+            array_distinct(flatten(transform({_equal_to_previous("windows", "{}.gram")},
+                i -> sequence(windows[i].at, windows[i].at + 2) || sequence(windows[i - 1].at, windows[i - 1].at + 2))))
+        """,
+    }
+    for name, sql in steps.items():
+        rows = bind(rows, **{name: F.expr(sql)})
+    return rows.withColumn("n_repeat_words", F.size("covered").cast("bigint"))
+
+
+def _equal_to_previous(array: str, part: str) -> str:
+    """SQL for the indexes at which an element's ``part`` equals that of the element before."""
+    later = f"IF(size({array}) > 1, sequence(1, size({array}) - 1), array())"
+    own, previous = (part.format(f"{array}[{index}]") for index in ("i", "i - 1"))
+    return f"filter({later}, i -> {own} = {previous})"
 
 
 def _with_common_words(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ CLEAN = [(no, prose(no, 300, lang), lang) for no, lang in enumerate(["en", "de"]
 
 def _class_of(character):
     category = unicodedata.category(character)
-    by_character = {" ": "space", **dict.fromkeys("\t\n\v\f\r", "break"), **dict.fromkeys("#*$%&|<>", "symbol")}
+    by_character = dict.fromkeys(" \t\n\v\f\r", "space") | dict.fromkeys("#*$%&|<>", "symbol")
     by_category = {"Ll": "small", "Lu": "capital", "L": "caseless", "M": "caseless", "N": "digit", "P": "punctuation"}
     return by_character.get(character) or by_category.get(category) or by_category.get(category[0], "other")
 
