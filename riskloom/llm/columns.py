@@ -10,9 +10,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 _CARRIED = "_carried_"
 
 
+def split_at_white_space(text: Column) -> Column:
+    """What lies between characters of ASCII white space, even if empty. A split at blanks alone is the fastest."""
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " "), " ")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.array_remove(split_at_white_space(text), "")
 
 
 def word_count(text: Column) -> Column:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import WORD, bind, carry, restore, words
+from riskloom.llm.columns import WORD, bind, carry, restore, split_at_white_space
 from riskloom.llm.tables import read_documents
 from riskloom.session import collect_bounded
 
@@ -30,12 +30,17 @@ CLASSES = ("space", "small", *RARER_CLASSES, "other")
 N_COMMON_WORDS = 16
 MIN_REFERENCE_WORDS = 1_000
 MAX_LANGUAGES = 10_000
+SHORT_WORD_BYTES = 5
+LONG_WORD_BUCKETS = 2_048
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_CHAR_DISTANCE = 0.35
 MAX_WORD_DISTANCE = 0.25
 
+# A text's totals are added up along with its words, under names that no word can have.
+_TOTALS = [f" {name}" for name in (*CLASSES, "words")]
+
 
 class Reference(NamedTuple):
     """A language's share of characters in each class, and the share of each of its common words."""
@@ -48,30 +53,25 @@ class Reference(NamedTuple):
 def language_references(
     docs: DataFrame, n_common: int = N_COMMON_WORDS, min_words: int = MIN_REFERENCE_WORDS
 ) -> list[Reference]:
-    """Count all texts by ``lang``, null included. A language needs ``min_words`` words to be a reference."""
-    rows = _with_words_and_classes(docs.select("lang", "text"))
-    # A text's totals are added up along with its words, under names that no word can have.
-    totals = F.array_append("classes", F.size("words"))
-    names = [f" {name}" for name in (*CLASSES, "words")]
-    entries = F.arrays_zip(F.concat(F.lit(names), "words").alias("word"), totals.alias("n"))
-    counts = rows.select("lang", F.inline(entries)).groupBy("lang", "word").agg(F.expr("sum(coalesce(n, 1)) AS count"))
+    """Count all texts by ``lang``, null included. A language needs ``min_words`` words to be a reference.
+
+    The counts are exact. Common words are nearly always short, so long ones are first counted only by
+    bucket, which keeps the vocabulary out of the shuffle. No word is commoner than its bucket; if a
+    bucket ranks among a language's common words, that language is counted again with every word on its own.
+    """
+    texts = docs.select("lang", "text")
+    found = _commonest(texts, n_common, min_words, pooled=F.octet_length("word") > SHORT_WORD_BYTES)
+    if unsettled := [lang for lang, entries in found.items() if any(entry["word"] == "" for entry in entries)]:
+        is_unsettled = F.col("lang").isin(unsettled) | (F.col("lang").isNull() & F.lit(None in unsettled))
+        found |= _commonest(texts.where(is_unsettled), n_common, min_words, pooled=F.lit(False))
 
-    # Each task passes on only its own commonest words, so no language's vocabulary meets in one task.
-    order = Window.partitionBy("lang").orderBy(~F.col("word").startswith(" "), F.desc("count"), "word")
-    languages = (
-        counts.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= len(names) + n_common)
-        .groupBy("lang")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
-        .where(F.col("counts")[" words"] >= max(min_words, 1))
-    )
     references = []
-    for row in collect_bounded(languages, MAX_LANGUAGES, "languages"):
-        common = dict(sorted(row["counts"]))
-        *classes, n_words = (common.pop(name) for name in names)
+    for lang in sorted(found, key=lambda lang: (lang is None, lang)):
+        common = dict(sorted((entry["word"], entry["count"]) for entry in found[lang]))
+        *classes, n_words = (common.pop(name) for name in _TOTALS)
         word_shares = {word: count / n_words for word, count in common.items()}
-        references.append(Reference(row["lang"], [count / sum(classes) for count in classes], word_shares))
-    return sorted(references, key=lambda reference: (reference.lang is None, reference.lang))
+        references.append(Reference(lang, [count / sum(classes) for count in classes], word_shares))
+    return references
 
 
 def apply_quality_rules(
@@ -94,10 +94,13 @@ def apply_quality_rules(
     """
     rows = _with_words_and_classes(carry(docs, text=F.col("text")))
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD))
-    rows = bind(_with_repeats(rows), lines=lines)
-    n_words, count_of = F.size("words").cast("bigint"), {name: F.col("classes")[no] for no, name in enumerate(CLASSES)}
-    rows = _with_common_words(rows, sorted({word for reference in references for word in reference.word_shares}))
-    rows = bind(rows, nearest=F.when(n_words >= max(min_words, 1), _nearest(references)))
+    rows = bind(rows, hashes=F.transform("words", lambda word: F.xxhash64(word)), lines=lines)
+    n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
+    rows = bind(rows, n_words=F.size("words").cast("bigint"), n_dup_lines=n_dup_lines.cast("bigint"))
+    n_words, count_of = F.col("n_words"), {name: F.col("classes")[no] for no, name in enumerate(CLASSES)}
+    vocabulary = sorted({word for reference in references for word in reference.word_shares})
+    rows = _with_common_words(_with_repeats(rows), vocabulary)
+    rows = _with_nearest(rows, references, n_words >= max(min_words, 1))
 
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     n_bins = max((len(reference.word_shares) for reference in references), default=0)
@@ -109,7 +112,7 @@ def apply_quality_rules(
         n_words=n_words,
         word_chars=sum(count for name, count in count_of.items() if name != "space").cast("bigint"),
         n_symbols=count_of["symbol"].cast("bigint"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
+        n_dup_lines=F.col("n_dup_lines"),
         n_repeat_words=F.col("n_repeat_words"),
         base_failed=base_failed,
         kept=~base_failed & F.coalesce(is_near, F.lit(True)),
@@ -125,19 +128,43 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs.select("doc_id", "text"), language_references(docs)).drop("text")
 
 
+def _commonest(texts: DataFrame, n_common: int, min_words: int, pooled: Column) -> dict[str | None, list[dict]]:
+    """By language, the ``word`` and ``count`` of its totals and commonest words. A bucket's word is empty."""
+    rows = bind(_with_words_and_classes(texts), totals=F.array_append("classes", F.size("words")))
+    entries = rows.select("lang", "totals", F.posexplode(F.concat(F.lit(_TOTALS), "words")).alias("no", "word"))
+    is_total = F.col("no") < len(_TOTALS)
+    is_pooled = ~is_total & pooled
+    counts = entries.groupBy(
+        "lang",
+        F.when(is_pooled, "").otherwise(F.col("word")).alias("word"),
+        F.when(is_pooled, F.pmod(F.hash("word"), F.lit(LONG_WORD_BUCKETS))).otherwise(0).alias("bucket"),
+    ).agg(F.sum(F.when(is_total, F.col("totals")[F.col("no")]).otherwise(1)).alias("count"))
+
+    # Each task passes on only its own commonest words, so no language's vocabulary meets in one task.
+    order = Window.partitionBy("lang").orderBy(~F.col("word").startswith(" "), F.desc("count"), "word")
+    languages = (
+        counts.withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= len(_TOTALS) + n_common)
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("word", "count")).alias("entries"))
+        .where(F.exists("entries", lambda entry: (entry.word == " words") & (entry["count"] >= max(min_words, 1))))
+    )
+    return {row["lang"]: row["entries"] for row in collect_bounded(languages, MAX_LANGUAGES, "languages")}
+
+
 def _with_words_and_classes(rows: DataFrame) -> DataFrame:
     """Add ``words`` and ``classes``. The two large classes are removed first, by the cheapest pattern."""
     text = F.coalesce("text", F.lit(""))
     rest = F.regexp_replace(F.regexp_replace(text, "[ a-z]+", ""), r"[\s\p{Ll}]+", "")
-    rows = bind(rows, words=words(text), rest=rest)
-    rows = bind(rows, word_chars=F.length(F.array_join("words", "")))
+    rows = bind(rows, parts=split_at_white_space(text), rest=rest)
+    n_spaces = F.size("parts") - 1
     counts = [
-        F.length(text) - F.col("word_chars"),
-        F.col("word_chars") - F.length("rest"),
+        n_spaces,
+        F.length(text) - n_spaces - F.length("rest"),
         *[F.length("rest") - F.length(F.regexp_replace("rest", f"{one}+", "")) for one in RARER_CLASSES.values()],
         F.length(F.regexp_replace("rest", f"[{''.join(RARER_CLASSES.values())}]+", "")),
     ]
-    return bind(rows, classes=F.array(*counts))
+    return bind(rows, words=F.array_remove("parts", ""), classes=F.array(*counts))
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -146,24 +173,26 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     Strings are slow to sort. So each window is first a number, with a hash in its upper half and its
     start in the lower, and only the windows whose hash recurs are then sorted by their words.
     """
+    low = 2**32 - 1
     steps = {
-        "hashes": "transform(words, word -> xxhash64(word))",
+        "later": "slice(hashes, 2, size(hashes))",
         "unsorted": """
-            transform(slice(hashes, 1, greatest(size(hashes) - 2, 0)),
-                (hash, at) -> coalesce(((hash ^ (hashes[at + 1] >> 11) ^ (hashes[at + 2] >> 23)) << 32) | at, 0L))
+            transform(slice(hashes, 3, size(hashes)),
+                (last, at) -> coalesce(((last ^ (later[at] >> 11) ^ (hashes[at] >> 23)) << 32) | at, 0L))
         """,
         "keys": "sort_array(unsorted)",
-        "suspects": f"""
-            array_distinct(flatten(transform({_equal_to_previous("keys", "shiftright({}, 32)")},
-                i -> array(int(keys[i] & {2**32 - 1}), int(keys[i - 1] & {2**32 - 1})))))
-        """,
+        "next_keys": "slice(keys, 2, size(keys))",
+        "neighbours": f"zip_with(keys, next_keys, (a, b) -> IF((a ^ b) >> 32 = 0, (a << 32) | (b & {low}), -1L))",
+        "twins": "array_remove(neighbours, -1L)",
+        "suspects": f"array_union(transform(twins, two -> int(two >> 32)), transform(twins, two -> int(two & {low})))",
         "windows": """
             sort_array(transform(suspects,
                 at -> named_struct('gram', concat_ws(' ', words[at], words[at + 1], words[at + 2]), 'at', at)))
         """,
-        "covered": f"""
-            array_distinct(flatten(transform({_equal_to_previous("windows", "{}.gram")},
-                i -> sequence(windows[i].at, windows[i].at + 2) || sequence(windows[i - 1].at, windows[i - 1].at + 2))))
+        "covered": """
+            array_distinct(flatten(transform(
+                filter(windows, (own, i) -> own.gram = get(windows, i - 1).gram OR own.gram = get(windows, i + 1).gram),
+                own -> array(own.at, own.at + 1, own.at + 2))))
         """,
     }
     for name, sql in steps.items():
@@ -171,54 +200,60 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.size("covered").cast("bigint"))
 
 
-def _equal_to_previous(array: str, part: str) -> str:
-    """SQL for the indexes at which an element's ``part`` equals that of the element before."""
-    later = f"IF(size({array}) > 1, sequence(1, size({array}) - 1), array())"
-    own, previous = (part.format(f"{array}[{index}]") for index in ("i", "i - 1"))
-    return f"filter({later}, i -> {own} = {previous})"
-
-
 def _with_common_words(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``word_counts``, a map from each word of the vocabulary that occurs to its number of occurrences."""
-    rows = bind(rows, common=F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
-    rows = bind(rows, ends=F.expr("array_compact(transform(common, (w, i) -> if(w = get(common, i + 1), NULL, i)))"))
-    entries = "transform(ends, (last, no) -> struct(common[last], last - coalesce(get(ends, no - 1), -1)))"
-    return bind(rows, word_counts=F.map_from_entries(F.expr(entries)))
+    """Add ``word_shares``, a map from the hash of each word of the vocabulary that occurs to its share of the text."""
+    wanted = [F.xxhash64(F.lit(word)) for word in vocabulary]
+    rows = bind(bind(rows, met=F.filter("hashes", lambda own: own.isin(wanted))), common=F.sort_array("met"))
+    rows = bind(rows, starts=F.expr("transform(common, (own, i) -> IF(own = get(common, i - 1), -1, i))"))
+    rows = bind(rows, borders=F.expr("array_append(array_remove(starts, -1), size(common))"))
+    entries = """
+        transform(slice(borders, 2, size(borders)),
+            (stop, no) -> struct(common[stop - 1], (stop - borders[no]) / size(hashes)))
+    """
+    return bind(rows, word_shares=F.map_from_entries(F.expr(entries)))
 
 
 def _jensen_shannon(left: Column, right: Column) -> Column:
     """The distance in bits between two arrays of shares."""
 
     def term(p: Column, q: Column) -> Column:
-        return sum(F.when(share > 0, share * F.log2(2 * share / (p + q))).otherwise(0.0) for share in (p, q))
+        return F.when(p * q > 0, p * F.log2(p / (p + q)) + q * F.log2(q / (p + q))).otherwise(0.0)
 
-    return F.sqrt(F.greatest(_total(F.zip_with(left, right, term)) / 2, F.lit(0.0)))
+    return F.sqrt(F.greatest(1 + _total(F.zip_with(left, right, term)) / 2, F.lit(0.0)))
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _nearest(references: Sequence[Reference]) -> Column:
-    """The struct of ``lang``, ``char_distance`` and ``word_distance`` for the nearest reference."""
-    n_chars = sum(F.col("classes")[no] for no in range(len(CLASSES)))
+def _with_nearest(rows: DataFrame, references: Sequence[Reference], is_long_enough: Column) -> DataFrame:
+    """Add ``nearest``: the ``lang``, ``char_distance`` and ``word_distance`` of the nearest reference.
 
-    def with_other_words(shares: Column) -> Column:
-        return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
+    A histogram of common words has one more bin, for all other words.
+    """
+    fields = [
+        (lang, classes, list(common), [*common.values(), max(1 - sum(common.values()), 0.0)])
+        for lang, classes, common in references
+    ]
+    known = F.array(*[F.struct(*map(F.lit, values)) for values in fields])
+    known = known.cast("array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>")
 
-    def distances(reference: Column) -> Column:
-        chars = F.transform("classes", lambda count: count / n_chars)
-        common = F.transform(reference.words, lambda w: F.coalesce(F.col("word_counts")[w], F.lit(0)) / F.size("words"))
+    def share_of(word: Column) -> Column:
+        return F.coalesce(F.col("word_shares")[F.xxhash64(word)], F.lit(0.0))
+
+    def distances(reference: Column, common: Column) -> Column:
+        histogram = F.array_append(common, F.greatest(1 - _total(common), F.lit(0.0)))
         return F.struct(
             reference.lang.alias("lang"),
-            _jensen_shannon(chars, reference.classes).alias("char_distance"),
-            _jensen_shannon(with_other_words(common), with_other_words(reference.shares)).alias("word_distance"),
+            _jensen_shannon(F.col("class_shares"), reference.classes).alias("char_distance"),
+            _jensen_shannon(histogram, reference.shares).alias("word_distance"),
         )
 
-    fields = [(lang, classes, list(common), list(common.values())) for lang, classes, common in references]
-    known = F.array(*[F.struct(*map(F.lit, values)) for values in fields])
-    known = known.cast("array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>")
+    counts = [F.col("classes")[no] for no in range(len(CLASSES))]
+    rows = bind(rows, class_shares=F.array(*[F.try_divide(count, sum(counts)) for count in counts]))
+    rows = bind(rows, by_reference=F.transform(known, lambda reference: F.transform(reference.words, share_of)))
     ranked = F.transform(
-        F.transform(known, distances), lambda to, no: F.struct(to.char_distance + to.word_distance, no, to.alias("to"))
+        F.zip_with(known, "by_reference", distances),
+        lambda to, no: F.struct(to.char_distance + to.word_distance, no, to.alias("to")),
     )
-    return F.array_min(ranked)["to"]
+    return bind(rows, nearest=F.when(is_long_enough, F.array_min(ranked)["to"]))

@@ -76,6 +76,16 @@ def test_references_count_every_text_of_a_language_with_enough_words(references)
         assert reference.class_shares == pytest.approx(_class_shares("".join(texts)))
 
 
+def test_long_common_words_are_counted_exactly_in_any_language(spark):
+    texts = {"en": prose(0, 2_000), "de": prose(1, 2_000, "de") + " Datenschutz" * 90, None: "unmistakably " * 1_000}
+    references = divergence.language_references(documents(spark, [(0, text, lang) for lang, text in texts.items()]))
+    assert [reference.lang for reference in references] == ["de", "en", None]
+    for reference in references:
+        counts = Counter(words(texts[reference.lang]))
+        common = sorted(counts, key=lambda word: (-counts[word], word))[:16]
+        assert reference.word_shares == {word: counts[word] / counts.total() for word in common}
+
+
 def test_counts_and_distances_of_odd_rows(spark, references):
     half_repeated = " ".join([*map(str, range(30)), *"abcdefghijklmno" * 2])
     texts = ["a a a", "a a a a", "a b c x a b c", "x\n\nx\n \n \nx \nx", half_repeated, f"{half_repeated} a b c"]
@@ -104,7 +114,7 @@ def test_divergence_drops_junk_that_passes_the_base_rules(spark, references):
     assert rows_of(judged.where("base_failed")) == []
     kept = judged.where("kept")
     assert_native(kept)
-    assert physical_plan(kept).count("regexp_extract_all") == 1 and "Exchange" not in physical_plan(kept)
+    assert physical_plan(kept).count("split(regexp_replace(") == 1 and "Exchange" not in physical_plan(kept)
     assert rows_of(kept, "source", "nearest_lang") == [("long German", "de"), ("short English", "en")]
 
 
