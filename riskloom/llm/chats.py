@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import bind
+from riskloom.llm.sieve import might_be_in
 from riskloom.llm.tables import read_table
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import join_on, look_up
 from riskloom.operators.ordering import running_totals
 from riskloom.session import stage
 
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 2_000
 
-_PREFIX = ["n_turns", "low_hash", "high_hash"]
+_PART = ["conv_id", "part"]
+_HALVES = ["low_hash", "high_hash"]
+_PREFIX = ["n_turns", *_HALVES]
 
 
 class Template(NamedTuple):
@@ -46,8 +49,8 @@ def format_chats(turns: DataFrame, template: Template = Template(), turns_per_pa
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, F.unhex(F.md5(text)).alias("digest"))
-    turns = turns.select("conv_id", place.alias("place"), text)
-    maximal = stage(_maximal_conversations(_prefix_hashes(turns), turns_per_part))
+    turns = _with_parts(turns.select("conv_id", place.alias("place"), text), turns_per_part)
+    maximal = stage(_maximal_conversations(_prefix_hashes(turns, turns_per_part)))
 
     def defused(content: Column) -> Column:
         for marker in (template.start, template.end):
@@ -56,10 +59,9 @@ def format_chats(turns: DataFrame, template: Template = Template(), turns_per_pa
 
     head = F.concat(F.lit(template.start), defused(F.col("place.role")), F.lit("\n"))
     body = F.concat(defused(F.col("text")), F.lit(template.end))
-    part = F.size(F.filter("part_ends", lambda end: end < F.col("place")))
     parts = (
         look_up(turns, maximal, on=["conv_id"], row_id="place", nulls_match=True)
-        .groupBy("conv_id", part.alias("part"), "n_copies")
+        .groupBy(*_PART, "n_copies")
         .agg(F.collect_set(F.struct("place", head.alias("head"), body.alias("body"))).alias("unordered"))
     )
     return bind(parts, turns=F.array_distinct(F.sort_array("unordered"))).select(
@@ -77,33 +79,58 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read_table(spark, data_dir, "conversations"))
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per turn, stored: the length and 128-bit rolling hash of its conversation up to that turn.
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, so that no part has over ``turns_per_part`` rows. Only longer conversations are sorted for it."""
+    long_ones = stage(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    turns = look_up(turns, long_ones, on=["conv_id"], row_id="place", how="left", nulls_match=True)
+    is_long, turn_key = F.col("count").isNotNull(), ["conv_id", "place"]
+    to_cut = turns.where(is_long).distinct()
+    numbered = running_totals(to_cut.select(*turn_key, F.lit(1).alias("n")), ["conv_id"], "place", ["n"])
+    parts = numbered.selectExpr(*turn_key, f"int((n_cum - 1) DIV {turns_per_part}) AS part")
+    cut = stage(join_on(to_cut, parts, turn_key, "inner", nulls_match=True))
+    return turns.where(~is_long).withColumn("part", F.lit(0)).unionByName(cut).drop("count")
 
-    The hash is the running sum of the turns' hashes, each salted with its position.
+
+def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per turn: the length and 128-bit rolling hash of its conversation so far, and whether that ``is_whole``.
+
+    The hash is the running exclusive-or of the turns' hashes, each salted with its position. It rolls
+    within each part, and the last values of the earlier parts are then folded in.
     """
-    places = stage(turns.select("conv_id", "place", F.lit(1).alias("n")).distinct())
-    numbered = running_totals(places, ["conv_id"], "place", ["n"])
-    halves, placed_turn = ("low", "high"), ("n_cum", "place.role", "place.digest")
-    terms = {half: F.xxhash64(F.lit(half), *placed_turn).cast("decimal(20)") for half in halves}
-    summed = running_totals(stage(numbered.withColumns(terms)), ["conv_id"], "n_cum", halves)
-    prefix = [F.col(total).alias(name) for total, name in zip(("n_cum", "low_cum", "high_cum"), _PREFIX)]
-    return stage(summed.select("conv_id", "place", *prefix, F.expr("n_cum = n_total AS is_whole")))
+    by_place, by_part = Window.partitionBy(*_PART).orderBy("place"), Window.partitionBy("conv_id").orderBy("part")
+    terms = {half: F.xxhash64(F.lit(half), "n_turns", "place.role", "place.digest") for half in _HALVES}
+    rolled = stage(
+        turns.select(*_PART, "place")
+        .repartition(*_PART)
+        .distinct()
+        .withColumn("n_turns", F.col("part").cast("bigint") * turns_per_part + F.row_number().over(by_place))
+        .withColumns({half: F.bit_xor(term).over(by_place) for half, term in terms.items()})
+        .withColumn("ends_part", F.lead("part").over(by_place).isNull())
+        .drop("place")
+    )
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    borders = rolled.where(F.col("ends_part") & (F.col("n_turns") >= turns_per_part)).select(
+        *_PART,
+        *[F.bit_xor(half).over(earlier).alias(f"earlier_{half}") for half in _HALVES],
+        F.lead("part").over(by_part).alias("next_part"),
+    )
+    return look_up(rolled, stage(borders), on=_PART, row_id="n_turns", how="left", nulls_match=True).selectExpr(
+        "conv_id",
+        "n_turns",
+        *[f"{half} ^ coalesce(earlier_{half}, 0) AS {half}" for half in _HALVES],
+        "ends_part AND next_part IS NULL AS is_whole",
+    )
 
 
-def _maximal_conversations(prefixes: DataFrame, turns_per_part: int) -> DataFrame:
-    """``conv_id``, ``n_copies`` and ``part_ends`` of the conversations to render.
+def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
+    """``conv_id`` and ``n_copies`` of the conversations to render.
 
     Both sides of the anti-join have one row per hash, so a common opening makes no hot key.
     """
     whole = prefixes.where("is_whole").groupBy(*_PREFIX)
-    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = whole.join(prefixes.where("NOT is_whole").select(*_PREFIX).distinct(), _PREFIX, "left_anti")
-    ends = prefixes.where(F.col("n_turns") % turns_per_part == 0).groupBy(F.col("conv_id").alias("cut_id"))
-    ends = ends.agg(F.collect_list("place").alias("part_ends"))
-    return maximal.join(ends, F.expr("conv_id <=> cut_id"), "left").select(
-        "conv_id", "n_copies", F.coalesce("part_ends", F.array()).alias("part_ends")
-    )
+    whole = stage(whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")))
+    continued = prefixes.where(~F.col("is_whole") & might_be_in(whole, _HALVES)).select(*_PREFIX).distinct()
+    return whole.join(continued, _PREFIX, "left_anti").select("conv_id", "n_copies")
 
 
 def _trained_spans(trained_role: str) -> Column:
