@@ -86,8 +86,9 @@ def salvage_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every byte range of the files under ``path``: a record, or a gap whose ``damage`` says what failed.
 
     A record has passed the gzip checksum and the checks of its version line, header, length and digest.
-    Plain and gzipped records may be mixed in a file, and an empty file gives no row. Gaps are also
-    logged. If a damaged plain record has a valid record as its content, that one is recovered too.
+    Plain and gzipped records may be mixed in a file, a gzip member may hold any number of them, and an
+    empty file gives no row. A single record of over 1 GiB is too large for a row and becomes a gap. Gaps
+    are also logged. If a damaged plain record has a valid record as its content, that one is recovered too.
     """
     # Only names are read here; Spark deals the files to tasks by their sizes.
     names = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")

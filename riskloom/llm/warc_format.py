@@ -7,8 +7,10 @@ import hashlib
 import io
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO, NamedTuple
+from itertools import chain, islice
+from typing import Any, BinaryIO, NamedTuple
 
 CRLF = b"\r\n"
 BLANK_LINE = CRLF + CRLF
@@ -19,9 +21,10 @@ MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 CHUNK_BYTES = 16 * 1024
-# Beyond these sizes, bytes are quarantined as damage rather than allowed to exhaust an executor.
+PAGE_BYTES = 16 * 1024**2
+# A record becomes one row. Beyond these sizes it is quarantined rather than allowed to exhaust an executor.
 MAX_HEADER_BYTES = 16 * 1024**2
-MAX_MEMBER_BYTES = 1024**3
+MAX_BLOCK_BYTES = 1024**3
 
 _ANY_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
 _FIELD = re.compile(rb"([\w.-]+):(.*)\r\n", re.DOTALL)
@@ -81,8 +84,9 @@ def scan(source: BinaryIO, size: int, in_member: bool = False) -> Iterator[Span]
             continue
         if gap:
             yield gap._replace(end=position)
-        yield from found
-        position, gap = found[-1].end, None
+        for span in found:
+            yield span
+        position, gap = span.end, None
     if gap:
         yield gap
 
@@ -95,25 +99,72 @@ def _next_start(source: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def _read_member(source: BinaryIO, start: int) -> list[Span]:
+class _Member(io.RawIOBase):
+    """The content of a gzip member of any size as a file, of which one page at a time is in memory.
+
+    Opening it checks the whole member. The inflater's state is saved before each page, from which that
+    page can be inflated again.
+    """
+
+    def __init__(self, source: BinaryIO, start: int) -> None:
+        self._source, self._page_starts, self._states, self.size = source, [], [], 0
+        inflater, position = zlib.decompressobj(GZIP_FORMAT), start
+        while not inflater.eof:
+            self._page_starts.append(self.size)
+            self._states.append((inflater.copy(), position))
+            position = self._load(len(self._states) - 1, inflater, position)
+            self.size += len(self._page)
+        self.end, self._at = position - len(inflater.unused_data), 0
+
+    def content(self) -> BinaryIO:
+        return io.BytesIO(self._page) if len(self._states) == 1 else io.BufferedReader(self)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._at = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._at, io.SEEK_END: self.size}[whence]
+        return self._at
+
+    def readinto(self, buffer: memoryview) -> int:
+        page_no = bisect_right(self._page_starts, self._at) - 1
+        if page_no != self._page_no:
+            inflater, position = self._states[page_no]
+            self._load(page_no, inflater.copy(), position)
+        offset = self._at - self._page_starts[page_no]
+        part = self._page[offset : offset + len(buffer)]
+        buffer[: len(part)] = part
+        self._at += len(part)
+        return len(part)
+
+    def _load(self, page_no: int, inflater: Any, position: int) -> int:
+        """Inflate the page that starts at ``position`` in the source, and return where the next one starts."""
+        self._source.seek(position)
+        page = io.BytesIO()
+        while not inflater.eof and page.tell() < PAGE_BYTES:
+            chunk = self._source.read(CHUNK_BYTES)
+            if not chunk:
+                raise Damage("truncated gzip member")
+            try:
+                page.write(inflater.decompress(chunk))
+            except zlib.error:
+                raise Damage("corrupt gzip member") from None
+        self._page_no, self._page = page_no, page.getvalue()
+        return self._source.tell()
+
+
+def _read_member(source: BinaryIO, start: int) -> Iterator[Span]:
     """What a gzip member holds. Records and gaps inside it all get the range of the member."""
-    source.seek(start)
-    inflater, content = zlib.decompressobj(GZIP_FORMAT), io.BytesIO()
-    while not inflater.eof:
-        chunk = source.read(CHUNK_BYTES)
-        if not chunk:
-            raise Damage("truncated gzip member")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error:
-            raise Damage("corrupt gzip member") from None
-        if content.tell() > MAX_MEMBER_BYTES:
-            raise Damage("oversized gzip member")
-    end = source.tell() - len(inflater.unused_data)
-    spans = [span._replace(start=start, end=end) for span in scan(content, content.tell(), in_member=True)]
-    if not any(span.record for span in spans):
-        raise Damage(spans[0].damage if spans else "empty gzip member")
-    return spans
+    member = _Member(source, start)
+    inside = scan(member.content(), member.size, in_member=True)
+    # Gaps never follow each other, so a member with any record has one among its first two spans.
+    first = list(islice(inside, 2))
+    if not any(span.record for span in first):
+        raise Damage(first[0].damage if first else "empty gzip member")
+    return (span._replace(start=start, end=member.end) for span in chain(first, inside))
 
 
 def _read_record(source: BinaryIO, start: int, size: int) -> Span:
@@ -131,6 +182,8 @@ def _read_record(source: BinaryIO, start: int, size: int) -> Span:
     source.seek(block_start + length)
     if source.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong length")
+    if length > MAX_BLOCK_BYTES:
+        raise Damage("oversized record")
     source.seek(block_start)
     record = Record(fields, source.read(length))
     if "warc-block-digest" in fields:
