@@ -20,6 +20,7 @@ from riskloom.session import stage
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
+MAX_LANGUAGES = 1_000
 
 # Texts are read in consecutive windows, so that a long text is as parallel as many short ones.
 WINDOW_BYTES = 64
@@ -41,16 +42,21 @@ def fit_language_model(
     """Learn from ``text`` and ``lang`` of the rows that have a language and a letter.
 
     The sample is bounded: eight windows at seeded places in each of at most ``texts_per_language``
-    distinct texts per language. It depends on the texts alone, not on their ids or partitioning. Eight
-    units per direction tell a handful of languages apart; more languages need more units and steps.
+    distinct texts per language, and over ``MAX_LANGUAGES`` languages are an error. It depends on the
+    distinct texts alone, not on their ids, copies or partitioning. Eight units per direction tell a
+    handful of languages apart; more languages need more units and steps.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", "text", uniform(seed, "language", "text").alias("draw"))
+    # Copies share a draw. Were they counted, a large group of them would crowd its language out of the sample.
+    sizes = stage(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
+    if sizes.count() > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
     content = F.col("text").cast("binary")
     n_starts = F.greatest(F.length(content) - WINDOW_BYTES + 1, F.lit(1))
     starts = [F.pmod(F.hash("draw", F.lit(no)), n_starts) + 1 for no in range(SAMPLED_WINDOWS_PER_TEXT)]
     sample = (
-        look_up(labelled, stage(labelled.groupBy("lang").count()), on=["lang"], row_id="draw")
-        .where((F.col("draw") * F.col("count") < 2 * texts_per_language) & F.col("text").rlike(r"\p{L}"))
+        look_up(labelled, sizes, on=["lang"], row_id="draw")
+        .where((F.col("draw") * F.col("n_texts") < 2 * texts_per_language) & F.col("text").rlike(r"\p{L}"))
         .select("lang", "draw", F.array(*[F.substring(content, start, WINDOW_BYTES) for start in starts]).alias("cut"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
