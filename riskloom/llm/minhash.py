@@ -53,6 +53,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> 1).astype(HASH_TYPE)
 
 
+def as_matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of hashes for each signature that is stored as bytes."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), HASH_TYPE).reshape(-1, N_HASHES)
+
+
 def matches_needed(threshold: float, tolerance: float) -> tuple[int, ...]:
     """After each step, the fewest equal hashes that leave a posterior chance of ``tolerance`` to be similar.
 
@@ -77,3 +82,9 @@ def survivors(signatures: np.ndarray, one: int, others: np.ndarray, needed: Sequ
         hopeful = matches >= fewest
         others, matches = others[hopeful], matches[hopeful]
     return others
+
+
+def survive_in_pairs(left: np.ndarray, right: np.ndarray, needed: Sequence[int]) -> np.ndarray:
+    """Whether each signature gets through all steps of pruning against the one in the same row."""
+    matches = (left == right).reshape(len(left), len(needed), HASHES_PER_STEP).sum(axis=2)
+    return (matches.cumsum(axis=1) >= needed).all(axis=1)

@@ -5,21 +5,21 @@
    nodes into neighbourhoods; a shared passage alone does not.
 3. Only the texts in a neighbourhood are fetched, and its surviving pairs are verified exactly.
 
-Pairs exist only inside tasks, which pass on one row per node. A large bucket or neighbourhood is cut
-into blocks, and each pair of blocks is a tile of bounded size that any task can take. The work within
-a group of different near copies is still quadratic, because each of its links is counted.
+Pairs exist only inside tasks, which pass on one row per node. In a large bucket or neighbourhood, the
+nodes near a hub are settled by one comparison each, and only pairs with a node farther out are compared,
+in tiles of bounded size (see :mod:`riskloom.llm.tiles`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import minhash
@@ -28,6 +28,7 @@ from riskloom.llm.columns import carry, restore
 from riskloom.llm.components import connected_components
 from riskloom.llm.sieve import might_be_in
 from riskloom.llm.tables import read_documents
+from riskloom.llm.tiles import divide
 from riskloom.operators.joins import look_up
 from riskloom.operators.reshaping import union_all
 from riskloom.session import stage
@@ -50,24 +51,30 @@ class Similarity:
         if not (0 < self.threshold <= 1 and 0 <= self.tolerance < 1 and min(self.shingle_words, self.block_nodes) > 0):
             raise ValueError(f"{self} is out of range")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def similarity_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_links`` to other rows, and ``class_id``, the least id that links lead to.
 
     Two rows are linked if their sets of lower-case word shingles reach the threshold. Every link is
-    verified on the whole sets. A link right at the default threshold is missed about once in 100,000
+    proved on the whole sets. A link right at the default threshold is missed about once in 100,000
     times, and a closer one practically never.
 
     A text shorter than a shingle is one shingle, so blank texts are copies of each other, as are
     repeated rows. A null text links to nothing. A null id ranks last. Other columns are ignored.
     """
-    return _memberships(docs, rule).select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+    rows = _memberships(docs, rule, count_links=True)
+    return rows.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of :func:`similarity_join`: the one with the least ``doc_id``."""
     is_leader = F.expr("any(leader.doc_id <=> doc_id AND leader.text_hash = text_hash)").alias("is_leader")
-    verdicts = _memberships(docs, rule).groupBy(*_ROW_KEY).agg(is_leader, F.count("*").alias("n_rows"))
+    memberships = _memberships(docs, rule, count_links=False)
+    verdicts = memberships.groupBy(*_ROW_KEY).agg(is_leader, F.count("*").alias("n_rows"))
     # Most rows are the only leader of their class. They are not listed, and so never shuffled.
     listed = stage(verdicts.where("n_rows > 1 OR NOT is_leader"))
     may_be_listed = might_be_in(listed, _ROW_KEY)
@@ -83,8 +90,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_join(read_documents(spark, data_dir))
 
 
-def _memberships(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per row: its key, ``n_links``, and the key of the ``leader`` of its class."""
+def _memberships(docs: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
+    """Per row: its key, the key of the ``leader`` of its class, and with ``count_links`` its ``n_links``."""
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     rows = stage(texts.select(*_ROW_KEY, _sketch(rule.shingle_words).alias("set")).select(*_ROW_KEY, "set.*"))
@@ -96,7 +103,7 @@ def _memberships(docs: DataFrame, rule: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    links = _verified_links(texts, nodes, connected_components(_candidate_forest(nodes, rule)), rule)
+    links = _verified_links(_with_texts(_neighbourhoods(nodes, rule), texts), rule, count_links)
     linked = connected_components(links.select("node", "other"))
     linked = linked.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
     classes = stage(
@@ -108,9 +115,9 @@ def _memberships(docs: DataFrame, rule: Similarity) -> DataFrame:
     )
     leaders = classes.groupBy("class").agg(F.min("first").alias("leader"))
     classes = look_up(classes, leaders, on=["class"], row_id="set_hash")
-    return look_up(rows, classes, on=["set_hash"], row_id="doc_id", how="left").select(
-        *_ROW_KEY, F.coalesce("leader", own_key).alias("leader"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    counts = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    rows = look_up(rows, classes, on=["set_hash"], row_id="doc_id", how="left")
+    return rows.select(*_ROW_KEY, F.coalesce("leader", own_key).alias("leader"), *counts)
 
 
 def _sketch(width: int) -> Column:
@@ -126,21 +133,11 @@ def _sketch(width: int) -> Column:
     return sketch("text")
 
 
-def _tiles(members: DataFrame) -> GroupedData:
-    """Send each node of a ``group`` with ``n_blocks`` to every tile that its block is part of."""
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    dealt = dealt.withColumn("partner", F.expr("explode(sequence(0, n_blocks - 1))"))
-    dealt = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    # Tiles are light in bytes and heavy in work, so their partitions must not be merged by size.
-    n_tasks, tile = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("group", "low", "high")
-    return dealt.drop("n_blocks", "partner").repartition(n_tasks, *tile).groupBy(*tile)
-
-
-def _candidate_forest(nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """Stored edges that connect the same nodes as all the candidate pairs that survive pruning."""
+def _bucket_members(nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """Stored members of the buckets of ``n_nodes`` > 1 that share a band, each with its ``signature``."""
     width = minhash.HASHES_PER_BAND * minhash.HASH_TYPE.itemsize
     bands = [F.xxhash64(F.lit(no), F.substring("signature", 1 + no * width, width)) for no in range(minhash.N_BANDS)]
-    entries = nodes.select("node", F.explode(F.array(*bands)).alias("group"))
+    entries = nodes.select("node", "signature", F.explode(F.array(*bands)).alias("group"))
     # Near copies meet in many bands. Of buckets with the same members, one is enough.
     buckets = stage(
         entries.groupBy("group")
@@ -148,32 +145,78 @@ def _candidate_forest(nodes: DataFrame, rule: Similarity) -> DataFrame:
         .where("n_nodes > 1")
         .groupBy("n_nodes", "least", "all")
         .agg(F.min("group").alias("group"))
-        .select("group", F.ceil(F.col("n_nodes") / rule.block_nodes).alias("n_blocks"))
+        .select("group", "n_nodes", F.when(F.col("n_nodes") > rule.block_nodes, F.col("least")).alias("hub"))
     )
     members = look_up(entries.where(might_be_in(buckets, ["group"])), buckets, on=["group"], row_id="node")
-    members = members.join(nodes.select("node", "signature"), "node")
+    return stage(members).withColumn("load", F.lit(1 / rule.block_nodes))
+
+
+def _neighbourhoods(nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """Stored members of the groups that candidate pairs connect if they survive pruning."""
     needed = minhash.matches_needed(rule.threshold, rule.tolerance)
-    return stage(_tiles(members).applyInArrow(lambda tile: _span_tile(tile, needed), "node bigint, other bigint"))
+
+    @F.arrow_udf("boolean")
+    def survives(signatures: pa.Array, of_hubs: pa.Array) -> pa.Array:
+        return pa.array(minhash.survive_in_pairs(minhash.as_matrix(signatures), minhash.as_matrix(of_hubs), needed))
+
+    in_buckets = _bucket_members(nodes, rule)
+    cores, tiles = divide(in_buckets, "signature", survives)
+    edges = tiles.applyInArrow(lambda tile: _span_tile(tile, needed), "node bigint, other bigint")
+    groups = connected_components(stage(edges.union(cores.where("node <> hub").select("node", "hub"))))
+
+    load = F.greatest(F.lit(1 / rule.block_nodes), F.col("n_shingles") / BLOCK_SHINGLES).alias("load")
+    members = stage(
+        nodes.join(groups.toDF("node", "group"), "node")
+        .join(in_buckets.groupBy("node").agg(F.sum("n_nodes").alias("n_met")), "node")
+        .select("node", "group", "n_copies", "n_met", load, "first.doc_id", "first.text_hash")
+    )
+    # The node that meets the most others in its buckets lies in their midst, as an original does among its copies.
+    hub = F.when(F.sum("load") > 1, F.max_by("node", F.struct("n_met", "node"))).alias("hub")
+    hubs = stage(members.groupBy("group").agg(hub).where("hub IS NOT NULL"))
+    return stage(look_up(members.drop("n_met"), hubs, on=["group"], row_id="node", how="left"))
 
 
-def _verified_links(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, rule: Similarity) -> DataFrame:
-    """Stored rows, per tile and linked node: a node of its class, and its ``n_links`` within the tile."""
-    members = nodes.join(neighbourhoods.toDF("node", "group"), "node")
-    members = stage(members.select("node", "group", "n_copies", "n_shingles", "first.doc_id", "first.text_hash"))
-    load = F.greatest(F.count("*") / rule.block_nodes, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks"))
-    members = stage(look_up(members, sizes, on=["group"], row_id="node"))
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     texts = texts.where(might_be_in(members, _ROW_KEY))
-    members = look_up(texts, members, on=_ROW_KEY, row_id="doc_id", nulls_match=True).dropDuplicates(["node"])
+    members = look_up(texts, members, on=_ROW_KEY, row_id="doc_id", nulls_match=True)
+    return stage(members.drop(*_ROW_KEY).dropDuplicates(["node"]))
+
+
+def _verified_links(members: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
+    """Stored rows, per linked node of a core or tile: a node of its class, and its ``n_links`` there.
+
+    Jaccard distance obeys the triangle inequality, so the nodes within half the allowed distance of a hub
+    are all linked to each other. Without ``count_links`` a link to the hub is enough for the core, and
+    ``n_links`` is merely positive.
+    """
+    least = (1 + rule.exact_threshold) / 2 if count_links else rule.exact_threshold
+    cores, tiles = divide(members, "text", _reaches(least, rule.shingle_words))
+    totals = cores.groupBy("group").agg(F.sum("n_copies").alias("n_rows"))
+    in_cores = look_up(cores, stage(totals), on=["group"], row_id="node")
+    in_cores = in_cores.selectExpr("node", "hub AS other", "n_rows - n_copies AS n_links").where("n_links > 0")
     needed = minhash.matches_needed(rule.threshold, rule.tolerance)
     schema = "node bigint, other bigint, n_links bigint"
-    return stage(_tiles(members).applyInArrow(lambda tile: _verify_tile(tile, needed, rule), schema))
+    return stage(tiles.applyInArrow(lambda tile: _verify_tile(tile, needed, rule, count_links), schema).union(in_cores))
+
+
+def _reaches(least: Fraction, width: int) -> Callable[[str, str], Column]:
+    """A test of whether a text and its hub's have an exact similarity of at least ``least``."""
+
+    @F.arrow_udf("boolean")
+    def reaches(texts: pa.Array, of_hubs: pa.Array) -> pa.Array:
+        hubs, verdicts = of_hubs.dictionary_encode(), []
+        hub_sets = list(minhash.shingle_sets(hubs.dictionary, width))
+        for own, hub_no in zip(minhash.shingle_sets(texts, width), hubs.indices.to_pylist()):
+            shared = len(np.intersect1d(own, hub_sets[hub_no], assume_unique=True))
+            verdicts.append(shared >= least * (len(own) + len(hub_sets[hub_no]) - shared))
+        return pa.array(verdicts, pa.bool_())
+
+    return reaches
 
 
 def _span_tile(tile: pa.Table, needed: Sequence[int]) -> pa.Table:
     """Tie each node to the least one that surviving pairs lead to. Connected nodes are not compared again."""
-    nodes = tile["node"].to_numpy()
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), minhash.HASH_TYPE).reshape(len(nodes), -1)
+    nodes, signatures = tile["node"].to_numpy(), minhash.as_matrix(tile["signature"])
     roots, unreached = nodes.copy(), np.argsort(nodes)
     while len(unreached) > 1:
         waiting, unreached = [unreached[0]], unreached[1:]
@@ -186,18 +229,23 @@ def _span_tile(tile: pa.Table, needed: Sequence[int]) -> pa.Table:
     return pa.table({"node": nodes[roots != nodes], "other": roots[roots != nodes]})
 
 
-def _verify_tile(tile: pa.Table, needed: Sequence[int], rule: Similarity) -> pa.Table:
-    """Verify the pairs between the tile's two blocks, or within its block if it has only one."""
+def _verify_tile(tile: pa.Table, needed: Sequence[int], rule: Similarity, count_links: bool) -> pa.Table:
+    """Verify the pairs between the tile's two blocks, or within its block if it has only one.
+
+    Without ``count_links``, nodes that are connected already are not compared.
+    """
     nodes, n_copies, blocks = (tile[name].to_numpy() for name in ("node", "n_copies", "block"))
     sets = list(minhash.shingle_sets(tile["text"].combine_chunks(), rule.shingle_words))
     signatures, sizes = np.stack([minhash.signature(one) for one in sets]), np.array([len(one) for one in sets])
     distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     sets, in_set = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
 
-    is_one_block, threshold = tile["low"][0] == tile["high"][0], Fraction(rule.threshold).limit_denominator()
+    is_one_block, threshold = tile["low"][0] == tile["high"][0], rule.exact_threshold
     roots, n_links = nodes.copy(), np.zeros_like(n_copies)
     for one in range(len(nodes)):
         partners = np.flatnonzero(nodes > nodes[one] if is_one_block else blocks > blocks[one])
+        if not count_links:
+            partners = partners[roots[partners] != roots[one]]
         partners = minhash.survivors(signatures, one, partners, needed)
         if not len(partners):
             continue

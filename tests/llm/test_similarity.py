@@ -76,6 +76,7 @@ def test_signatures_agree_like_coin_flips_and_only_distant_pairs_are_pruned(n_sh
     needed = minhash.matches_needed(0.8, 1e-6)
     kept = [minhash.survivors(signatures, one, np.array([one + 1]), needed) for one in range(0, 800, 2)]
     assert sum(map(len, kept)) == n_survivors
+    assert minhash.survive_in_pairs(signatures[::2], signatures[1::2], needed).sum() == n_survivors
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
@@ -100,6 +101,17 @@ def test_hot_groups_chains_and_odd_rows_against_all_pairs(spark):
     assert Counter(map(tuple, found)) == _all_pairs(rows)
 
 
+@pytest.mark.parametrize("most_edits", [1, 12])
+def test_a_crowd_of_near_copies_against_all_pairs(spark, most_edits):
+    original = prose("crowd", 300)
+    texts = [original, *(_edited(original, seed, 1 + seed % most_edits) for seed in range(100))]
+    rows = list(enumerate([*texts, *texts[::7], prose("apart", 300)]))
+    docs, rule, expected = documents(spark, rows), similarity.Similarity(block_nodes=16), _all_pairs(rows)
+    assert Counter(map(tuple, similarity.similarity_join(docs, rule).collect())) == expected
+    kept = similarity.drop_near_duplicates(docs, rule).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in expected})
+
+
 def test_one_row_of_each_class_stays(spark):
     original = prose("original", 200)
     rows = [(30, _edited(original, 1, 1)), (31, original), (None, original), *odd_rows(0)]
