@@ -7,8 +7,12 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
+from riskloom.features import LABEL
+from riskloom.ml import oversampling
+from riskloom.ml.splits import LabelCounts
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.session import small_frame, stage
+from tests.helpers import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -41,3 +45,11 @@ def test_the_search_shuffles_few_rows_per_point_at_any_size(spark, n_points):
     fifth = np.array([np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors])
     assert len(found) == 5 * n_points and np.mean(found.distance <= fifth[found.id] + 1e-9) >= 0.9
     assert n_points < totals["rows"] < 20 * n_points
+
+
+def test_a_synthetic_row_takes_a_vector_through_one_shuffle_only(spark):
+    points = _points(spark, np.random.default_rng(6).normal(size=(100, 4)))
+    encoded = points.selectExpr("id AS loan_id", f"1 AS {LABEL}", "vector")
+    synthetic = oversampling.synthetic_rows(encoded, LabelCounts(300, 100))
+    # One join per end. The first takes draws without vectors.
+    assert physical_plan(synthetic).count("Join") == 2 and synthetic.count() == 200
