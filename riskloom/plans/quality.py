@@ -11,10 +11,12 @@ from riskloom.features import FEATURE_SETS, LABEL, features_of
 from riskloom.functions.lending import is_historical
 from riskloom.functions.rules import breaks_check, employed_too_long, lacks_value, names_where, too_long
 from riskloom.ml.bundles import REQUIRED_METRICS
+from riskloom.operators.counting import count_keys
 from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.reshaping import union_all
 from riskloom.plans.views import GRADE_RATE, historical_rows, labelled_rows, with_borrower, with_reporting_columns
 from riskloom.schema import BOOK, MAX_AGE, PLACE
+from riskloom.session import map_concurrently
 from riskloom.sources.warehouse import Warehouse
 
 # The unique keys of the stored tables, and the keys of incoming data that end up in them.
@@ -80,7 +82,7 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Warehouse(spark, data_dir)
 
     def repeats(table: str, key: tuple[str, ...]) -> DataFrame:
-        counts = book.read(table).select(*key).dropna().groupBy(*key).agg(F.count("*").alias("n_rows"))
+        counts = count_keys(book.read(table).select(*key).dropna(), "n_rows")
         return counts.where("n_rows > 1").select(
             F.lit(table).alias("table_name"),
             F.lit("|".join(key)).alias("key_name"),
@@ -88,7 +90,7 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_rows",
         )
 
-    return union_all(repeats(*entry) for entry in UNIQUE_KEYS)
+    return union_all(map_concurrently(spark, lambda entry: repeats(*entry), UNIQUE_KEYS))
 
 
 def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
