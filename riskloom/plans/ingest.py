@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import LABEL
-from riskloom.functions.lending import application_ref, money_total
+from riskloom.functions.lending import application_ref, is_daily, money_total
 from riskloom.functions.rules import breaks_any_rule, names_where
 from riskloom.operators.joins import broadcast_if_small, look_up, narrowed_to
 from riskloom.operators.ordering import number_rows
@@ -112,9 +112,11 @@ def daily_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = No
     book = Warehouse.for_job(spark, data_dir, target_dir)
     upsert = prepare_feed(book, book.read("daily_applications"))
     book.publish(upsert.tables)
+    # Every upserted loan is a daily one, so the rest of the book stays out of the join.
     return (
-        book.read("loans")
+        daily_loans(book)
         .join(broadcast_if_small(upsert.loans.select(REF, "is_new")), REF, "left")
+        .unionByName(book.read("loans").where(~is_daily().eqNullSafe(True)), allowMissingColumns=True)
         .selectExpr(
             REF,
             "loan_id",

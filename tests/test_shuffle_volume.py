@@ -11,8 +11,9 @@ from riskloom.features import LABEL
 from riskloom.ml import oversampling
 from riskloom.ml.splits import LabelCounts
 from riskloom.operators.neighbours import nearest_neighbours
+from riskloom.plans import ingest
 from riskloom.session import small_frame, stage
-from tests.helpers import physical_plan
+from tests.helpers import deliver, loans, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -53,3 +54,10 @@ def test_a_synthetic_row_takes_a_vector_through_one_shuffle_only(spark):
     synthetic = oversampling.synthetic_rows(encoded, LabelCounts(300, 100))
     # One join per end. The first takes draws without vectors.
     assert physical_plan(synthetic).count("Join") == 2 and synthetic.count() == 200
+
+
+def test_loans_that_no_application_can_correct_are_shuffled_once(spark, tmp_path):
+    folder = deliver(tmp_path, customers=[{}], loans=loans(*[{}] * 2000), daily_applications=[{"arrival_id": 1}])
+    with _shuffled(spark) as totals:
+        outcomes = Counter(row.outcome for row in ingest.daily_ingest(spark, folder).collect())
+    assert outcomes == {"untouched": 2000, "inserted": 1} and 2000 < totals["rows"] < 2200
