@@ -27,9 +27,15 @@ def _shuffled(spark):
     finally:
         context.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        attempt = context.statusStore().lastStageAttempt(stage_id)
+    tracker, store, stage_ids = spark.sparkContext.statusTracker(), context.statusStore(), set()
+    for job_id in context.statusTracker().getJobIdsForTag(tag):
+        planned = set(tracker.getJobInfo(job_id).stageIds)
+        known = set(filter(tracker.getStageInfo, planned))
+        # A long session forgets skipped stages first. Only they may be missing, as they wrote nothing.
+        assert len(planned - known) <= store.job(job_id).numSkippedStages()
+        stage_ids |= known
+    for stage_id in stage_ids:
+        attempt = store.lastStageAttempt(stage_id)
         totals.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
 
 
